@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.storage import fingerprint, shared_dir
-from starmart.plans import analytics, dashboard, dimensions, facts, imports, reports
+from starmart.plans import analytics, approx, dashboard, dimensions, facts, imports, reports
 from starmart.plans.warehouse import Mart, Warehouse, sales_wide as wide_view
 from starmart.sources.raw import read_sources, read_table, source_signature
 
@@ -176,3 +176,106 @@ def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_total_by_buyer(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_total_by_buyer(mart(spark, source_dir))
+
+
+# -- dashboards --------------------------------------------------------------------------
+
+
+def sales_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.sales_over_time(mart(spark, source_dir))
+
+
+def category_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.category_share_by_state(mart(spark, source_dir))
+
+
+def order_value_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.order_value_by_payment(mart(spark, source_dir))
+
+
+def sales_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.sales_by_location(mart(spark, source_dir))
+
+
+def average_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.average_spend(mart(spark, source_dir))
+
+
+def category_sales_english(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.category_sales_english(mart(spark, source_dir), read_table(spark, source_dir, "category_names"))
+
+
+# -- analytics over typed sources ----------------------------------------------------------
+
+
+def order_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.order_stage_durations(typed_sources(spark, source_dir)["shop_orders"])
+
+
+def review_comment_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.review_comment_rates(typed_sources(spark, source_dir)["order_reviews"])
+
+
+def payment_item_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return analytics.payment_item_mismatch(t["shop_orders"], t["order_items"], t["order_payments"])
+
+
+def delivery_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return analytics.delivery_delay_by_state(t["shop_orders"], t["customers"])
+
+
+def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return analytics.seller_performance(t["order_items"], t["shop_orders"], t["order_reviews"])
+
+
+def freight_ratio_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return analytics.freight_ratio_by_category(t["order_items"], t["products"])
+
+
+def review_score_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return analytics.review_score_by_delivery(t["order_reviews"], t["shop_orders"])
+
+
+def repeat_buyer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return analytics.repeat_buyer_cohorts(t["shop_orders"], t["customers"])
+
+
+def payment_installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_installment_profile(typed_sources(spark, source_dir)["order_payments"])
+
+
+def seller_buyer_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return analytics.seller_buyer_state_flows(t["order_items"], t["shop_orders"], t["customers"], t["sellers"])
+
+
+def buyer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return analytics.buyer_rfm(t["shop_orders"], t["customers"], t["order_items"])
+
+
+def orders_missing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return analytics.orders_missing_lines(t["shop_orders"], t["order_items"], t["order_payments"])
+
+
+# -- approximate aggregates ----------------------------------------------------------------
+
+
+def approx_distinct_buyers_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return approx.approx_distinct_buyers_by_state_month(t["shop_orders"], t["customers"])
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(mart(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_products(read_table(spark, source_dir, "order_items"))

@@ -148,7 +148,7 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
         & F.col("order_estimated_delivery_date").isNotNull()
     )
     states = customers.select("customer_id", "customer_state").dropDuplicates(["customer_id"])
-    rows = delivered.join(states, "customer_id", "left").select(
+    rows = delivered.join(states, "customer_id", "inner").select(
         "customer_state",
         F.year("order_purchase_timestamp").alias("year"),
         F.month("order_purchase_timestamp").alias("month"),
@@ -386,3 +386,174 @@ __all__ = [
     "seller_performance",
     "validate_sources",
 ]
+
+
+# -- Reference SQL (DuckDB dialect) ------------------------------------------------------
+# Stated over the typed-source CTEs of ``starmart.plans.imports.TYPED_SOURCES_SQL``.
+
+
+def _typed_sql(body: str) -> str:
+    from starmart.plans.imports import TYPED_SOURCES_SQL
+
+    return f"WITH {TYPED_SOURCES_SQL} {body}"
+
+
+def _mean(total: str, n: str, p: int) -> str:
+    from starmart.plans.warehouse import _mean_2dp_sql
+
+    return _mean_2dp_sql(total, n, p)
+
+
+DEDUP_REVIEWS_RAW_SQL = """
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+  review_creation_date, review_answer_timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY
+    nullif(review_answer_timestamp, '') DESC NULLS LAST, order_id ASC NULLS LAST, review_score ASC NULLS LAST,
+    review_comment_title ASC NULLS LAST, review_comment_message ASC NULLS LAST,
+    review_creation_date ASC NULLS LAST) AS rn
+  FROM order_reviews)
+WHERE rn = 1"""
+
+
+def _median_sql(stage: str) -> str:
+    return f"""
+m_{stage} AS (
+  SELECT year, month, {stage} AS {stage}_hours_median FROM (
+    SELECT year, month, {stage}, row_number() OVER (PARTITION BY year, month ORDER BY {stage}) AS rn,
+      count(*) OVER (PARTITION BY year, month) AS n
+    FROM b WHERE {stage} IS NOT NULL)
+  WHERE rn = CAST(ceil(n / 2.0) AS BIGINT)
+)"""
+
+
+ORDER_STAGE_DURATIONS_SQL = _typed_sql(f""", b AS (
+  SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year, CAST(month(order_purchase_timestamp) AS INTEGER) AS month,
+    CAST(date_diff('second', order_purchase_timestamp, order_approved_at) AS DOUBLE) / 3600.0 AS approval,
+    CAST(date_diff('second', order_approved_at, order_delivered_carrier_date) AS DOUBLE) / 3600.0 AS carrier,
+    CAST(date_diff('second', order_delivered_carrier_date, order_delivered_customer_date) AS DOUBLE) / 3600.0 AS delivery
+  FROM t_orders WHERE order_purchase_timestamp IS NOT NULL
+), {_median_sql('approval')}, {_median_sql('carrier')}, {_median_sql('delivery')},
+months AS (SELECT year, month, CAST(count(*) AS BIGINT) AS orders FROM b GROUP BY year, month)
+SELECT months.year, months.month, orders, approval_hours_median, carrier_hours_median, delivery_hours_median
+FROM months LEFT JOIN m_approval USING (year, month) LEFT JOIN m_carrier USING (year, month)
+  LEFT JOIN m_delivery USING (year, month)""")
+
+DELIVERY_DELAY_BY_STATE_SQL = _typed_sql("""
+SELECT c.customer_state, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year,
+  CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month,
+  CAST(count(*) AS BIGINT) AS delivered_orders,
+  CAST(count(*) FILTER (WHERE CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE)) AS BIGINT) AS late_orders,
+  CAST(sum(date_diff('second', o.order_purchase_timestamp, o.order_delivered_customer_date)) AS DOUBLE)
+    / (CAST(count(*) AS DOUBLE) * 86400.0) AS mean_delivery_days
+FROM t_orders o JOIN customers c ON o.customer_id = c.customer_id
+WHERE o.order_purchase_timestamp IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL
+  AND o.order_estimated_delivery_date IS NOT NULL
+GROUP BY 1, 2, 3""")
+
+SELLER_PERFORMANCE_SQL = _typed_sql(f""", r AS (
+  SELECT order_id, {_mean('sum(review_score)', 'count(review_score)', 5)} AS score FROM t_reviews GROUP BY order_id
+), io AS (
+  SELECT i.*, o.order_delivered_carrier_date AS carrier FROM t_items i LEFT JOIN t_orders o USING (order_id)
+), so AS (
+  SELECT DISTINCT seller_id, order_id FROM t_items
+)
+SELECT s.seller_id, s.item_count, s.order_count, s.total_sales, s.total_freight,
+  (SELECT CAST(sum(r.score) AS DOUBLE) / CAST(count(r.score) AS DOUBLE)
+     FROM so JOIN r USING (order_id) WHERE so.seller_id IS NOT DISTINCT FROM s.seller_id AND r.score IS NOT NULL) AS mean_review_score,
+  s.late_ship_share
+FROM (
+  SELECT seller_id, CAST(count(*) AS BIGINT) AS item_count, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+    CAST(sum(price) AS DECIMAL(20,2)) AS total_sales, CAST(sum(freight_value) AS DECIMAL(20,2)) AS total_freight,
+    CASE WHEN count(carrier) > 0 THEN CAST(count(*) FILTER (WHERE carrier > shipping_limit_date) AS DOUBLE)
+      / CAST(count(carrier) AS DOUBLE) END AS late_ship_share
+  FROM io GROUP BY seller_id) s""")
+
+FREIGHT_RATIO_BY_CATEGORY_SQL = _typed_sql("""
+SELECT p.product_category_name, CAST(count(*) AS BIGINT) AS item_count,
+  CAST(sum(i.price) AS DECIMAL(20,2)) AS total_price, CAST(sum(i.freight_value) AS DECIMAL(20,2)) AS total_freight,
+  CASE WHEN sum(i.price) <> 0 THEN CAST(sum(i.freight_value) AS DOUBLE) / CAST(sum(i.price) AS DOUBLE) END AS freight_ratio
+FROM t_items i JOIN t_products p ON i.product_id = p.product_id
+GROUP BY p.product_category_name""")
+
+REVIEW_SCORE_BY_DELIVERY_SQL = _typed_sql(""", b AS (
+  SELECT r.review_score,
+    CASE WHEN o.order_delivered_customer_date IS NULL OR o.order_estimated_delivery_date IS NULL THEN 'not_delivered'
+         WHEN date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) <= 0 THEN 'on_time'
+         WHEN date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) <= 7 THEN 'late_1_7'
+         ELSE 'late_8_plus' END AS bucket
+  FROM t_reviews r JOIN t_orders o ON r.order_id = o.order_id
+  WHERE r.review_score IS NOT NULL
+)
+SELECT bucket, CAST(count(*) AS BIGINT) AS reviews,
+  CAST(sum(review_score) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS mean_score,
+  CAST(count(*) FILTER (WHERE review_score <= 2) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS low_share
+FROM b GROUP BY bucket""")
+
+PAYMENT_ITEM_MISMATCH_SQL = _typed_sql(""", x AS (
+  SELECT o.order_id,
+    CAST(coalesce((SELECT sum(i.price + i.freight_value) FROM t_items i WHERE i.order_id = o.order_id), 0) AS DECIMAL(22,2)) AS items_total,
+    CAST(coalesce((SELECT sum(p.payment_value) FROM t_payments p WHERE p.order_id = o.order_id), 0) AS DECIMAL(22,2)) AS paid_total,
+    coalesce((SELECT bool_or(p.payment_value IS NULL) FROM t_payments p WHERE p.order_id = o.order_id), FALSE) AS has_null_payment
+  FROM t_orders o
+)
+SELECT order_id, items_total, paid_total, CAST(paid_total - items_total AS DECIMAL(23,2)) AS difference, has_null_payment
+FROM x WHERE paid_total <> items_total OR has_null_payment""")
+
+PAYMENT_INSTALLMENT_PROFILE_SQL = _typed_sql(f"""
+SELECT payment_type, payment_installments, CAST(count(*) AS BIGINT) AS payments,
+  CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(sum(payment_value) AS DECIMAL(20,2)) AS total_value,
+  {_mean('sum(payment_value)', 'count(payment_value)', 14)} AS mean_value
+FROM t_payments GROUP BY payment_type, payment_installments""")
+
+ORDERS_MISSING_LINES_SQL = _typed_sql(""", x AS (
+  SELECT o.order_id, o.order_status,
+    NOT EXISTS (SELECT 1 FROM t_items i WHERE i.order_id = o.order_id) AS no_items,
+    NOT EXISTS (SELECT 1 FROM t_payments p WHERE p.order_id = o.order_id) AS no_payment,
+    o.order_purchase_timestamp IS NULL AS no_purchase_time
+  FROM t_orders o
+)
+SELECT * FROM x WHERE no_items OR no_payment OR no_purchase_time""")
+
+_BUYER_ORDERS_SQL = """
+bo AS (
+  SELECT o.order_id, c.customer_unique_id, o.order_purchase_timestamp
+  FROM t_orders o JOIN customers c ON o.customer_id = c.customer_id
+  WHERE o.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL
+)"""
+
+REPEAT_BUYER_COHORTS_SQL = _typed_sql(f""", {_BUYER_ORDERS_SQL}, pb AS (
+  SELECT customer_unique_id, min(order_purchase_timestamp) AS first, count(DISTINCT order_id) AS orders
+  FROM bo GROUP BY customer_unique_id
+)
+SELECT CAST(year(first) AS INTEGER) AS year, CAST(month(first) AS INTEGER) AS month,
+  CAST(count(*) AS BIGINT) AS buyers, CAST(count(*) FILTER (WHERE orders >= 2) AS BIGINT) AS repeat_buyers,
+  CAST(count(*) FILTER (WHERE orders >= 2) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS repeat_rate
+FROM pb GROUP BY 1, 2""")
+
+BUYER_RFM_SQL = _typed_sql(f""", {_BUYER_ORDERS_SQL}, ov AS (
+  SELECT order_id, sum(price) AS v FROM t_items GROUP BY order_id
+)
+SELECT bo.customer_unique_id,
+  CAST(date_diff('day', max(CAST(bo.order_purchase_timestamp AS DATE)),
+    (SELECT max(CAST(order_purchase_timestamp AS DATE)) FROM bo)) AS INTEGER) AS recency_days,
+  CAST(count(DISTINCT bo.order_id) AS BIGINT) AS frequency,
+  CAST(coalesce(sum(ov.v), 0) AS DECIMAL(20,2)) AS monetary
+FROM bo LEFT JOIN ov ON bo.order_id = ov.order_id
+GROUP BY bo.customer_unique_id""")
+
+SELLER_BUYER_STATE_FLOWS_SQL = _typed_sql("""
+SELECT s.seller_state, c.customer_state, CAST(count(*) AS BIGINT) AS item_count,
+  CAST(sum(i.price) AS DECIMAL(20,2)) AS total_sales,
+  CAST(sum(i.freight_value) AS DOUBLE) / CAST(count(i.freight_value) AS DOUBLE) AS mean_freight
+FROM t_items i LEFT JOIN t_orders o ON i.order_id = o.order_id
+  LEFT JOIN customers c ON o.customer_id = c.customer_id
+  LEFT JOIN sellers s ON i.seller_id = s.seller_id
+GROUP BY 1, 2""")
+
+REVIEW_COMMENT_RATES_SQL = _typed_sql("""
+SELECT review_score, CAST(count(*) AS BIGINT) AS reviews,
+  CAST(count(*) FILTER (WHERE trim(review_comment_title, ' ') <> '') AS BIGINT) AS with_title,
+  CAST(count(*) FILTER (WHERE trim(review_comment_message, ' ') <> '') AS BIGINT) AS with_message,
+  CAST(sum(length(review_comment_message)) FILTER (WHERE trim(review_comment_message, ' ') <> '') AS DOUBLE)
+    / CAST(count(*) FILTER (WHERE trim(review_comment_message, ' ') <> '') AS DOUBLE) AS mean_message_chars
+FROM t_reviews GROUP BY review_score""")

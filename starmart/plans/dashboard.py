@@ -166,3 +166,73 @@ def category_sales_english(mart: Mart, lookup: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("item_count"),
         F.count(F.lit(1)).alias("order_count"),
     )
+
+
+# -- Reference SQL (DuckDB dialect) ------------------------------------------------------
+# Each dashboard table grouped straight from the wide view of the first refresh.
+
+
+def _wide_sql(body: str) -> str:
+    from starmart.plans.imports import TYPED_SOURCES_SQL
+    from starmart.plans.warehouse import WAREHOUSE_SQL
+
+    return f"WITH {TYPED_SOURCES_SQL}, {WAREHOUSE_SQL} {body}"
+
+
+def _mean(total: str, n: str, p: int) -> str:
+    from starmart.plans.warehouse import _mean_2dp_sql
+
+    return _mean_2dp_sql(total, n, p)
+
+
+SALES_OVER_TIME_SQL = _wide_sql("""
+SELECT year, month, CAST(sum(sale_amount) AS DECIMAL(22,2)) AS total_sales,
+  CAST(sum(freight_amount) AS DECIMAL(22,2)) AS total_freight,
+  CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS item_count
+FROM w_wide GROUP BY year, month""")
+
+CATEGORY_SHARE_BY_STATE_SQL = _wide_sql(""", cells AS (
+  SELECT geolocation_state AS state, product_category_name AS category,
+    CAST(sum(sale_amount) AS DECIMAL(22,2)) AS total_sales
+  FROM w_wide GROUP BY 1, 2
+)
+SELECT state, category, total_sales,
+  CASE WHEN sum(total_sales) OVER (PARTITION BY state) <> 0
+    THEN CAST(total_sales AS DOUBLE) / CAST(sum(total_sales) OVER (PARTITION BY state) AS DOUBLE) END AS share
+FROM cells""")
+
+ORDER_VALUE_BY_PAYMENT_SQL = _wide_sql(f""", o AS (
+  SELECT order_id, payment_type, sum(sale_amount) AS v FROM w_wide GROUP BY order_id, payment_type
+)
+SELECT payment_type, CAST(count(*) AS BIGINT) AS order_count, {_mean('sum(v)', 'count(v)', 16)} AS avg_order_value,
+  CAST(sum(v) AS DECIMAL(22,2)) AS total_sales
+FROM o GROUP BY payment_type""")
+
+SALES_BY_LOCATION_SQL = _wide_sql("""
+SELECT geolocation_zip_code_prefix, geolocation_city, geolocation_state, geolocation_lat, geolocation_lng,
+  CAST(sum(sale_amount) AS DECIMAL(22,2)) AS total_sales, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count
+FROM w_wide WHERE geolocation_zip_code_prefix IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5""")
+
+AVERAGE_SPEND_SQL = _wide_sql(f"""
+SELECT CAST(sum(sale_amount) AS DECIMAL(22,2)) AS total_sales,
+  CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+  CAST(count(DISTINCT customer_unique_id) AS BIGINT) AS buyer_count,
+  {_mean('sum(sale_amount)', 'count(DISTINCT order_id)', 16)} AS avg_per_order,
+  {_mean('sum(sale_amount) FILTER (WHERE customer_unique_id IS NOT NULL)', 'count(DISTINCT customer_unique_id)', 16)}
+    AS avg_per_buyer
+FROM w_wide""")
+
+TRANSLATE_CATEGORIES_SQL = _wide_sql("""
+SELECT p.product_id, p.product_category_name,
+  CASE WHEN n.product_category_name IS NOT NULL THEN n.product_category_name_english
+       ELSE p.product_category_name END AS category_english
+FROM t_products p LEFT JOIN category_names n ON p.product_category_name = n.product_category_name""")
+
+CATEGORY_SALES_ENGLISH_SQL = _wide_sql("""
+SELECT CASE WHEN n.product_category_name IS NOT NULL THEN n.product_category_name_english
+            ELSE w.product_category_name END AS category_english,
+  CAST(sum(w.sale_amount) AS DECIMAL(22,2)) AS total_sales, CAST(count(*) AS BIGINT) AS item_count,
+  CAST(count(DISTINCT w.order_id) AS BIGINT) AS order_count
+FROM w_wide w LEFT JOIN category_names n ON w.product_category_name = n.product_category_name
+GROUP BY 1""")

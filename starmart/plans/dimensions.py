@@ -167,3 +167,18 @@ def dimension_quarantine(typed: dict[str, DataFrame]) -> DataFrame:
 def load_dimension(stored: DataFrame | None, snapshot: DataFrame, spec: DimSpec, run_ts) -> DataFrame:
     """Merge one snapshot into a stored dimension (SCD2); returns all versions."""
     return scd2_merge(stored, snapshot, spec, run_ts)
+
+
+# -- Reference SQL (DuckDB dialect) ------------------------------------------------------
+
+POSTAL_CENTROIDS_SQL = """
+SELECT geolocation_zip_code_prefix, min(geolocation_city) AS geolocation_city,
+  min(geolocation_state) AS geolocation_state, avg(geolocation_lat) AS geolocation_lat,
+  avg(geolocation_lng) AS geolocation_lng, CAST(count(*) AS BIGINT) AS point_count
+FROM geolocation
+WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_zip_code_prefix <> ''
+GROUP BY geolocation_zip_code_prefix"""
+
+MAX_INSTALLMENTS_BY_TYPE_SQL = """
+SELECT payment_type, max(payment_installments) AS max_installments, CAST(count(*) AS BIGINT) AS payment_count
+FROM order_payments GROUP BY payment_type"""

@@ -292,3 +292,109 @@ def latest_import(spark: SparkSession, store_root: str) -> dict[str, DataFrame]
     if commit is None:
         return None
     return {name: spark.read.parquet(f"{commit.path}/{name}") for name in SOURCE_TABLES}
+
+
+# -- Reference SQL (DuckDB dialect) ------------------------------------------------------
+# An independent statement of the typing rules over the raw tables registered as views
+# under their own names. Tests run it in DuckDB and compare with the Spark jobs. The
+# text is a chain of CTEs; queries append their final SELECT after it.
+
+
+def _ts_ok_sql(c: str) -> str:
+    return (
+        f"({c} IS NULL OR {c} = '' OR (regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')"
+        f" AND substr({c}, 12, 2) <= '23' AND substr({c}, 15, 2) <= '59' AND substr({c}, 18, 2) <= '59'"
+        f" AND TRY_CAST({c} AS TIMESTAMP) IS NOT NULL))"
+    )
+
+
+def _ts_sql(c: str) -> str:
+    return f"CASE WHEN {c} <> '' THEN TRY_CAST({c} AS TIMESTAMP) END"
+
+
+def _int_ok_sql(c: str) -> str:
+    return (
+        f"({c} IS NULL OR {c} = '' OR (regexp_full_match(trim({c}, ' '), '[+-]?\\d+')"
+        f" AND TRY_CAST(trim({c}, ' ') AS INTEGER) IS NOT NULL))"
+    )
+
+
+def _int_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?\\d+') THEN TRY_CAST(trim({c}, ' ') AS INTEGER) END"
+
+
+def _strip_sql(c: str) -> str:
+    return f"regexp_replace({c}, '[^\\x00-\\x7F]+', '', 'g')"
+
+
+TYPED_SOURCES_SQL = f"""
+t_orders AS (
+  SELECT order_id, customer_id, order_status,
+    {', '.join(f'{_ts_sql(c)} AS {c}' for c in ORDER_TIME_COLUMNS)}
+  FROM shop_orders o
+  WHERE {' AND '.join(_ts_ok_sql(c) for c in ORDER_TIME_COLUMNS)}
+    AND (o.customer_id IS NULL OR EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id))
+),
+t_products AS (
+  SELECT product_id, product_category_name,
+    {', '.join(f'{_int_sql(c)} AS {c}' for c in PRODUCT_MEASURES)}
+  FROM products
+  WHERE {' AND '.join(_int_ok_sql(c) for c in PRODUCT_MEASURES)}
+),
+t_items AS (
+  SELECT i.* FROM order_items i
+  WHERE (i.order_id IS NULL OR EXISTS (SELECT 1 FROM t_orders o WHERE o.order_id = i.order_id))
+    AND (i.product_id IS NULL OR EXISTS (SELECT 1 FROM t_products p WHERE p.product_id = i.product_id))
+    AND (i.seller_id IS NULL OR EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = i.seller_id))
+),
+t_payments AS (
+  SELECT p.* FROM order_payments p
+  WHERE p.order_id IS NULL OR EXISTS (SELECT 1 FROM t_orders o WHERE o.order_id = p.order_id)
+),
+t_reviews_clean AS (
+  SELECT {', '.join(f'{_strip_sql(c)} AS {c}' for c in REVIEW_TEXT_COLUMNS)} FROM order_reviews
+),
+t_reviews_all AS (
+  SELECT review_id, order_id, {_int_sql('review_score')} AS review_score,
+    review_comment_title, review_comment_message,
+    {_ts_sql('review_creation_date')} AS review_creation_date,
+    {_ts_sql('review_answer_timestamp')} AS review_answer_timestamp
+  FROM t_reviews_clean r
+  WHERE {_int_ok_sql('review_score')} AND {_ts_ok_sql('review_creation_date')}
+    AND {_ts_ok_sql('review_answer_timestamp')}
+    AND (r.order_id IS NULL OR EXISTS (SELECT 1 FROM t_orders o WHERE o.order_id = r.order_id))
+),
+t_reviews AS (
+  SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+    review_creation_date, review_answer_timestamp
+  FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY
+      review_answer_timestamp DESC NULLS LAST, order_id ASC NULLS LAST, review_score ASC NULLS LAST,
+      review_comment_title ASC NULLS LAST, review_comment_message ASC NULLS LAST,
+      review_creation_date ASC NULLS LAST) AS rn
+    FROM t_reviews_all)
+  WHERE rn = 1
+)
+"""
+
+IMPORT_ORDERS_TYPED_SQL = f"WITH {TYPED_SOURCES_SQL} SELECT * FROM t_orders"
+IMPORT_PRODUCTS_TYPED_SQL = f"WITH {TYPED_SOURCES_SQL} SELECT * FROM t_products"
+IMPORT_REVIEWS_TYPED_SQL = f"WITH {TYPED_SOURCES_SQL} SELECT * FROM t_reviews"
+IMPORT_SOURCES_SQL = f"""WITH {TYPED_SOURCES_SQL},
+counts(table_name, rows_read, rows_loaded, rejected_or_dropped) AS (
+  SELECT 'geolocation', (SELECT count(*) FROM geolocation), (SELECT count(*) FROM geolocation), 0
+  UNION ALL SELECT 'sellers', (SELECT count(*) FROM sellers), (SELECT count(*) FROM sellers), 0
+  UNION ALL SELECT 'customers', (SELECT count(*) FROM customers), (SELECT count(*) FROM customers), 0
+  UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders), (SELECT count(*) FROM t_orders),
+    (SELECT count(*) FROM shop_orders) - (SELECT count(*) FROM t_orders)
+  UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items), (SELECT count(*) FROM t_items),
+    (SELECT count(*) FROM order_items) - (SELECT count(*) FROM t_items)
+  UNION ALL SELECT 'order_payments', (SELECT count(*) FROM order_payments), (SELECT count(*) FROM t_payments),
+    (SELECT count(*) FROM order_payments) - (SELECT count(*) FROM t_payments)
+  UNION ALL SELECT 'order_reviews', (SELECT count(*) FROM order_reviews), (SELECT count(*) FROM t_reviews),
+    (SELECT count(*) FROM order_reviews) - (SELECT count(*) FROM t_reviews_all)
+  UNION ALL SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM t_products),
+    (SELECT count(*) FROM products) - (SELECT count(*) FROM t_products)
+)
+SELECT table_name, CAST(rows_read AS BIGINT) AS rows_read, CAST(rows_loaded AS BIGINT) AS rows_loaded,
+  CAST(rejected_or_dropped AS BIGINT) AS rows_rejected
+FROM counts"""

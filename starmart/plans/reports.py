@@ -240,3 +240,83 @@ def published_report(spark, out_root: str, name: str) -> DataFrame:
     if not latest:
         raise ValueError(f"report {name} was never published under {out_root}")
     return spark.read.parquet(latest[0].path)
+
+
+# -- Reference SQL (DuckDB dialect) ------------------------------------------------------
+# Each report over the first refresh at 2024-01-01, stated directly on joined facts (no
+# pre-aggregation), for tests to compare with the jobs above.
+
+
+def _mart_sql(body: str) -> str:
+    from starmart.plans.imports import TYPED_SOURCES_SQL
+    from starmart.plans.warehouse import WAREHOUSE_SQL
+
+    return f"WITH {TYPED_SOURCES_SQL}, {WAREHOUSE_SQL} {body}"
+
+
+SALES_ROLLUP_SQL = _mart_sql("""
+SELECT d.year, d.month, l.geolocation_state AS state,
+  CAST(grouping(d.year, d.month, l.geolocation_state) AS INTEGER) AS grouping_id,
+  CAST(sum(f.sale_amount) AS DECIMAL(22,2)) AS total_sales
+FROM w_fact f JOIN w_date d ON f.date_sk = d.date_sk JOIN w_location l ON f.location_sk = l.location_sk
+GROUP BY ROLLUP (d.year, d.month, l.geolocation_state)
+ORDER BY 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST, 4""")
+
+SALES_CUBE_SQL = _mart_sql("""
+SELECT p.product_category_name AS category, l.geolocation_state AS state, d.year,
+  CAST(grouping(p.product_category_name, l.geolocation_state, d.year) AS INTEGER) AS grouping_id,
+  CAST(sum(f.sale_amount) AS DECIMAL(22,2)) AS total_sales
+FROM w_fact f JOIN w_product p ON f.product_sk = p.product_sk
+  JOIN w_location l ON f.location_sk = l.location_sk JOIN w_date d ON f.date_sk = d.date_sk
+GROUP BY CUBE (p.product_category_name, l.geolocation_state, d.year)
+ORDER BY 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST, 4""")
+
+_BUYERS_SQL = """
+b AS (
+  SELECT c.customer_unique_id, sum(f.sale_amount) AS total, count(DISTINCT f.order_id) AS orders
+  FROM w_fact f JOIN w_customer c ON f.customer_sk = c.customer_sk GROUP BY c.customer_unique_id
+)"""
+
+TOP_CUSTOMERS_SQL = _mart_sql(f""", {_BUYERS_SQL}
+SELECT customer_unique_id, CAST(total AS DECIMAL(22,2)) AS total_sales,
+  CAST(rank() OVER (ORDER BY total DESC NULLS FIRST) AS INTEGER) AS sales_rank
+FROM b ORDER BY total DESC NULLS FIRST, customer_unique_id ASC NULLS LAST LIMIT 10""")
+
+SALES_TOTAL_BY_BUYER_SQL = _mart_sql(f""", {_BUYERS_SQL}
+SELECT customer_unique_id, CAST(total AS DECIMAL(22,2)) AS total_sales, CAST(orders AS BIGINT) AS order_count,
+  CAST(rank() OVER (ORDER BY total DESC NULLS FIRST) AS INTEGER) AS sales_rank
+FROM b""")
+
+STATE_CATEGORY_RANKING_SQL = _mart_sql(""", cells AS (
+  SELECT l.geolocation_state AS state, p.product_category_name AS category, d.year, d.month,
+    CAST(sum(f.sale_amount) AS DECIMAL(22,2)) AS total_sales
+  FROM w_fact f JOIN w_location l ON f.location_sk = l.location_sk
+    JOIN w_product p ON f.product_sk = p.product_sk JOIN w_date d ON f.date_sk = d.date_sk
+  GROUP BY 1, 2, 3, 4
+)
+SELECT state, category, year, month, total_sales,
+  CAST(dense_rank() OVER (PARTITION BY state ORDER BY total_sales DESC NULLS FIRST) AS INTEGER) AS state_rank,
+  CAST(first_value(month) OVER (PARTITION BY state ORDER BY total_sales DESC NULLS FIRST, category ASC NULLS LAST,
+    year ASC NULLS LAST, month ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS INTEGER)
+    AS best_month
+FROM cells
+ORDER BY state NULLS LAST, state_rank, category NULLS LAST, year NULLS LAST, month NULLS LAST""")
+
+
+def _monthly_trend_sql() -> str:
+    from starmart.plans.warehouse import _mean_2dp_sql
+
+    mean = _mean_2dp_sql("sum(f.sale_amount)", "count(f.sale_amount)", 16)
+    return _mart_sql(f""", m AS (
+  SELECT d.year, d.month, {mean} AS avg_sale
+  FROM w_fact f JOIN w_date d ON f.date_sk = d.date_sk GROUP BY d.year, d.month
+)
+SELECT CAST(row_number() OVER w AS INTEGER) AS row_id, year, month, avg_sale,
+  CAST(lag(avg_sale) OVER w AS DECIMAL(16,2)) AS prev_avg,
+  CAST(lead(avg_sale) OVER w AS DECIMAL(16,2)) AS next_avg,
+  CAST(avg_sale - lag(avg_sale) OVER w AS DECIMAL(17,2)) AS avg_change
+FROM m WINDOW w AS (ORDER BY year, month)
+ORDER BY row_id""")
+
+
+MONTHLY_TREND_SQL = _monthly_trend_sql()

@@ -246,3 +246,129 @@ def publish_view(mart: Mart, name: str = "sales_wide") -> DataFrame:
     wide = sales_wide(mart)
     wide.createOrReplaceTempView(name)
     return wide
+
+
+# -- Reference SQL (DuckDB dialect) ------------------------------------------------------
+# The first refresh of an empty warehouse at 2024-01-01 00:00:00, stated independently:
+# keys are row numbers in natural-key order, exactly as the key assignment defines them.
+# Append after the typed-source CTEs of ``starmart.plans.imports.TYPED_SOURCES_SQL``.
+
+_RUN = "TIMESTAMP '2024-01-01 00:00:00'"
+_AUDIT = f"{_RUN} AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to, TRUE AS is_current, {_RUN} AS created_at, {_RUN} AS updated_at"
+
+
+def _mean_2dp_sql(total: str, n: str, precision: int) -> str:
+    """Exact mean rounded half away from zero via integer cents (non-negative sums)."""
+    cents = f"CAST(({total}) * 100 AS HUGEINT)"
+    return f"CASE WHEN ({n}) > 0 THEN CAST(((2 * {cents} + ({n})) // (2 * ({n}))) * 0.01 AS DECIMAL({precision},2)) END"
+
+
+WAREHOUSE_SQL = f"""
+w_customer AS (
+  SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_sk, *, {_AUDIT}
+  FROM (SELECT DISTINCT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state
+        FROM customers WHERE customer_zip_code_prefix IS NULL OR length(customer_zip_code_prefix) <= 10)
+),
+w_product AS (
+  SELECT CAST(row_number() OVER (ORDER BY product_id) AS BIGINT) AS product_sk, *, {_AUDIT} FROM t_products
+),
+w_seller AS (
+  SELECT CAST(row_number() OVER (ORDER BY seller_id) AS BIGINT) AS seller_sk, *, {_AUDIT}
+  FROM (SELECT DISTINCT seller_id, seller_zip_code_prefix, seller_city, seller_state FROM sellers
+        WHERE seller_zip_code_prefix IS NULL OR length(seller_zip_code_prefix) <= 10)
+),
+w_date AS (
+  SELECT CAST(row_number() OVER (ORDER BY date) AS BIGINT) AS date_sk, date,
+    CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day,
+    rpad(dayname(date), 9, ' ') AS day_name, rpad(monthname(date), 9, ' ') AS month_name,
+    CAST(quarter(date) AS INTEGER) AS quarter, {_AUDIT}
+  FROM (SELECT DISTINCT CAST(order_purchase_timestamp AS DATE) AS date FROM t_orders
+        WHERE order_purchase_timestamp IS NOT NULL) d
+  WHERE date BETWEEN DATE '2010-01-01' AND DATE '2040-02-13'
+),
+w_location AS (
+  SELECT CAST(row_number() OVER (ORDER BY geolocation_zip_code_prefix) AS BIGINT) AS location_sk, *, {_AUDIT}
+  FROM (SELECT geolocation_zip_code_prefix, min(geolocation_city) AS geolocation_city,
+          min(geolocation_state) AS geolocation_state, avg(geolocation_lat) AS geolocation_lat,
+          avg(geolocation_lng) AS geolocation_lng
+        FROM geolocation
+        WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_zip_code_prefix <> ''
+          AND length(geolocation_zip_code_prefix) <= 10
+        GROUP BY geolocation_zip_code_prefix)
+),
+w_payment AS (
+  SELECT CAST(row_number() OVER (ORDER BY payment_type NULLS FIRST) AS BIGINT) AS payment_sk, *, {_AUDIT}
+  FROM (SELECT payment_type, max(payment_installments) AS max_installments FROM t_payments GROUP BY payment_type)
+),
+w_dominant AS (
+  SELECT order_id, payment_type, max_installments FROM (
+    SELECT order_id, payment_type,
+      max(payment_installments) OVER (PARTITION BY order_id) AS max_installments,
+      row_number() OVER (PARTITION BY order_id ORDER BY payment_value DESC NULLS FIRST, payment_sequential) AS rn
+    FROM t_payments) WHERE rn = 1
+),
+w_review AS (
+  SELECT order_id, {_mean_2dp_sql('sum(review_score)', 'count(review_score)', 5)} AS avg_review_score
+  FROM t_reviews GROUP BY order_id
+),
+w_fact AS (
+  SELECT CAST(row_number() OVER (ORDER BY i.order_id, i.order_item_id) AS BIGINT) AS sale_sk,
+    dc.customer_sk, dp.product_sk, ds.seller_sk, dd.date_sk, dl.location_sk, dpg.payment_sk,
+    i.order_id, i.order_item_id, 1 AS item_count,
+    CAST(i.price AS DECIMAL(12,2)) AS sale_amount, CAST(i.freight_value AS DECIMAL(12,2)) AS freight_amount,
+    r.avg_review_score, {_RUN} AS loaded_at
+  FROM t_items i
+  JOIN t_orders o ON i.order_id = o.order_id
+  LEFT JOIN customers c ON o.customer_id = c.customer_id
+  LEFT JOIN w_dominant pb ON i.order_id = pb.order_id
+  LEFT JOIN w_review r ON i.order_id = r.order_id
+  LEFT JOIN w_customer dc ON o.customer_id = dc.customer_id
+  LEFT JOIN w_product dp ON i.product_id = dp.product_id
+  LEFT JOIN w_seller ds ON i.seller_id = ds.seller_id
+  LEFT JOIN w_date dd ON CAST(o.order_purchase_timestamp AS DATE) = dd.date
+  LEFT JOIN w_location dl ON c.customer_zip_code_prefix = dl.geolocation_zip_code_prefix
+  LEFT JOIN w_payment dpg ON pb.payment_type = dpg.payment_type
+),
+w_wide AS (
+  SELECT f.sale_sk, f.order_id, f.order_item_id, f.item_count, f.sale_amount, f.freight_amount,
+    f.avg_review_score, f.loaded_at, d.date AS purchase_date, d.year, d.month, d.day,
+    c.customer_id, c.customer_unique_id, c.customer_city, c.customer_state, c.customer_zip_code_prefix,
+    p.product_id, p.product_category_name, p.product_name_length,
+    s.seller_id, s.seller_city, s.seller_state,
+    l.geolocation_city, l.geolocation_state, l.geolocation_zip_code_prefix, l.geolocation_lat, l.geolocation_lng,
+    pg.payment_type, pg.max_installments
+  FROM w_fact f
+  LEFT JOIN w_date d ON f.date_sk = d.date_sk
+  LEFT JOIN w_customer c ON f.customer_sk = c.customer_sk
+  LEFT JOIN w_product p ON f.product_sk = p.product_sk
+  LEFT JOIN w_seller s ON f.seller_sk = s.seller_sk
+  LEFT JOIN w_location l ON f.location_sk = l.location_sk
+  LEFT JOIN w_payment pg ON f.payment_sk = pg.payment_sk
+)
+"""
+
+
+def _warehouse_query(body: str) -> str:
+    from starmart.plans.imports import TYPED_SOURCES_SQL
+
+    return f"WITH {TYPED_SOURCES_SQL}, {WAREHOUSE_SQL} {body}"
+
+
+LOAD_DIM_CUSTOMER_SQL = _warehouse_query("SELECT * FROM w_customer")
+LOAD_DIM_PRODUCT_SQL = _warehouse_query("SELECT * FROM w_product")
+LOAD_DIM_SELLER_SQL = _warehouse_query("SELECT * FROM w_seller")
+LOAD_DIM_DATE_SQL = _warehouse_query("SELECT * FROM w_date")
+LOAD_DIM_LOCATION_SQL = _warehouse_query("SELECT * FROM w_location")
+LOAD_DIM_PAYMENT_SQL = _warehouse_query("SELECT * FROM w_payment")
+LOAD_FACT_SALES_SQL = _warehouse_query("SELECT * FROM w_fact")
+SALES_WIDE_SQL = _warehouse_query("SELECT * FROM w_wide")
+REFRESH_WAREHOUSE_SQL = _warehouse_query("""
+SELECT 'dim_customer' AS table_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS current_rows FROM w_customer
+UNION ALL SELECT 'dim_product', count(*), count(*) FROM w_product
+UNION ALL SELECT 'dim_seller', count(*), count(*) FROM w_seller
+UNION ALL SELECT 'dim_date', count(*), count(*) FROM w_date
+UNION ALL SELECT 'dim_location', count(*), count(*) FROM w_location
+UNION ALL SELECT 'dim_payment', count(*), count(*) FROM w_payment
+UNION ALL SELECT 'fact_sales', count(*), CAST(NULL AS BIGINT) FROM w_fact""")
+DOMINANT_PAYMENT_SQL = _warehouse_query("SELECT * FROM w_dominant")
+REVIEW_SCORE_BY_ORDER_SQL = _warehouse_query("SELECT * FROM w_review")
