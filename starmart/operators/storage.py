@@ -20,6 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
 _LOG = "_log"
+_LOG_SCHEMA = "run_id string, run_ts string, kind string, path string, extra string, seq int"
+
+
+def run_parallel(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent driver-side steps (each submits its own Spark jobs) concurrently.
+
+    Spark schedules jobs from several threads side by side, so small
+    independent writes share the cluster instead of queueing one after
+    another. Returns each task's result under its name; the first failure is
+    raised after all tasks finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -85,20 +103,28 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cache: list[Commit] | None = None
 
     # -- log -------------------------------------------------------------
-    def commits(self) -> list[Commit]:
+    def commits(self, refresh: bool = False) -> list[Commit]:
+        """Committed records in commit order (read once per store object, then cached)."""
+        if self._cache is not None and not refresh:
+            return list(self._cache)
         try:
-            log = self.spark.read.json(f"{self.root}/{_LOG}")
+            log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/{_LOG}")
+            rows = log.collect()
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return []
-            raise
-        if "run_id" not in log.columns:
-            return []
-        rows = log.select("seq", "run_id", "run_ts", "kind", "path", "extra").collect()
-        out = [Commit(int(r.seq), r.run_id, r.run_ts, r.kind, r.path, json.loads(r.extra or "{}")) for r in rows]
-        return sorted(out, key=lambda c: c.seq)
+                rows = []
+            else:
+                raise
+        out = [
+            Commit(int(r.seq), r.run_id, r.run_ts, r.kind, r.path, json.loads(r.extra or "{}"))
+            for r in rows
+            if r.run_id is not None
+        ]
+        self._cache = sorted(out, key=lambda c: c.seq)
+        return list(self._cache)
 
     def latest(self, kind: str | None = None) -> Commit | None:
         cs = [c for c in self.commits() if kind is None or c.kind == kind]
@@ -110,7 +136,7 @@ class VersionedStore:
         return run_id, f"{self.root}/runs/{run_id}"
 
     def commit(self, run_id: str, run_ts: str, kind: str, path: str, extra: dict | None = None) -> Commit:
-        prior = self.commits()
+        prior = self.commits(refresh=True)
         seq = (prior[-1].seq + 1) if prior else 1
         extra = {k: str(v) for k, v in (extra or {}).items()}
         row = self.spark.createDataFrame(
@@ -118,4 +144,6 @@ class VersionedStore:
             "run_id string, run_ts string, kind string, path string, extra string",
         )
         row.coalesce(1).write.mode("error").json(f"{self.root}/{_LOG}/seq={seq:08d}")
-        return Commit(seq, run_id, run_ts, kind, path, extra)
+        commit = Commit(seq, run_id, run_ts, kind, path, extra)
+        self._cache = prior + [commit]
+        return commit

@@ -29,7 +29,7 @@ from starmart.functions.columns import (
 )
 from starmart.operators.dedup import dedup_by_key
 from starmart.operators.quality import row_key
-from starmart.operators.storage import VersionedStore
+from starmart.operators.storage import VersionedStore, run_parallel
 from starmart.schemas import (
     ORDER_TIME_COLUMNS,
     PRIMARY_KEYS,
@@ -238,26 +238,43 @@ def import_sources(spark: SparkSession, raw: dict[str, DataFrame], store_root: s
     """
     store = VersionedStore(spark, store_root)
     run_id, run_dir = store.begin("import", "import")
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return _write(df, f"{run_dir}/{name}")
+
+    # Tables are written in waves: each wave only reads tables written before it.
     out: dict[str, DataFrame] = {}
-    for name in ("geolocation", "sellers", "customers"):
-        out[name] = _write(raw[name], f"{run_dir}/{name}")
-    orders = type_orders(raw["shop_orders"], out["customers"])
-    out["shop_orders"] = _write(orders.accepted, f"{run_dir}/shop_orders")
     products = type_products(raw["products"])
-    out["products"] = _write(products.accepted, f"{run_dir}/products")
+    out.update(
+        run_parallel(
+            {
+                **{name: (lambda n=name: write(n, raw[n])) for name in ("geolocation", "sellers", "customers")},
+                "products": lambda: write("products", products.accepted),
+            }
+        )
+    )
+    orders = type_orders(raw["shop_orders"], out["customers"])
+    out["shop_orders"] = write("shop_orders", orders.accepted)
     items = type_items(raw["order_items"], out["shop_orders"], out["products"], out["sellers"])
     payments = type_payments(raw["order_payments"], out["shop_orders"])
     reviews = type_reviews(raw["order_reviews"], out["shop_orders"])
-    out["order_items"] = _write(items.accepted, f"{run_dir}/order_items")
-    out["order_payments"] = _write(payments.accepted, f"{run_dir}/order_payments")
-    out["order_reviews"] = _write(dedup_reviews(reviews.accepted), f"{run_dir}/order_reviews")
     quarantine = (
         orders.rejected.unionByName(products.rejected)
         .unionByName(items.rejected)
         .unionByName(payments.rejected)
         .unionByName(reviews.rejected)
     )
-    quarantine = _write(quarantine, f"{run_dir}/quarantine")
+    out.update(
+        run_parallel(
+            {
+                "order_items": lambda: write("order_items", items.accepted),
+                "order_payments": lambda: write("order_payments", payments.accepted),
+                "order_reviews": lambda: write("order_reviews", dedup_reviews(reviews.accepted)),
+                "quarantine": lambda: write("quarantine", quarantine),
+            }
+        )
+    )
+    quarantine = out.pop("quarantine")
     store.commit(run_id, "import", "import", run_dir)
     return import_counts(raw, out, quarantine), run_dir
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import run_time_text
-from starmart.operators.storage import VersionedStore, read_parquet_or_none
+from starmart.operators.storage import VersionedStore, read_parquet_or_none, run_parallel
 from starmart.plans.dimensions import dimension_quarantine, load_dimension, snapshots
 from starmart.plans.facts import new_facts
 from starmart.schemas import CALENDAR_START, DIMENSIONS, FACT_COLUMNS, SOURCE_TABLES
@@ -110,26 +110,32 @@ class Warehouse:
         run_id, run_dir = self.store.begin(ts, "refresh")
         notify = on_table_written or (lambda _name: None)
 
-        staged = {}
-        for name in SOURCE_TABLES:
+        def stage(name: str) -> DataFrame:
             typed[name].write.mode("overwrite").parquet(f"{run_dir}/staging/{name}")
-            staged[name] = spark.read.parquet(f"{run_dir}/staging/{name}")
+            return spark.read.parquet(f"{run_dir}/staging/{name}")
+
+        staged = run_parallel({name: (lambda n=name: stage(n)) for name in SOURCE_TABLES})
 
         previous = self.dims()
         snaps = snapshots(staged, calendar_start)
-        dims: dict[str, DataFrame] = {}
-        counts: dict[str, tuple[int, int]] = {}
-        for spec in DIMENSIONS:
+
+        def load(spec) -> tuple[DataFrame, tuple[int, int]]:
             merged = load_dimension(previous[spec.name] if previous else None, snaps[spec.name], spec, ts)
             path = f"{run_dir}/{spec.name}"
             merged.write.mode("overwrite").parquet(path)
-            dims[spec.name] = spark.read.parquet(path)
-            row = dims[spec.name].agg(
-                F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_current"), 1)).alias("c")
-            ).first()
-            counts[spec.name] = (int(row.n), int(row.c))
+            stored = spark.read.parquet(path)
+            row = stored.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_current"), 1)).alias("c")).first()
             notify(spec.name)
-        dimension_quarantine(staged).write.mode("overwrite").parquet(f"{run_dir}/quarantine")
+            return stored, (int(row.n), int(row.c))
+
+        # The six dimensions depend only on staging, so they load side by side.
+        tasks = {spec.name: (lambda s=spec: load(s)) for spec in DIMENSIONS}
+        tasks["quarantine"] = lambda: dimension_quarantine(staged).write.mode("overwrite").parquet(
+            f"{run_dir}/quarantine"
+        )
+        results = run_parallel(tasks)
+        dims = {spec.name: results[spec.name][0] for spec in DIMENSIONS}
+        counts = {spec.name: results[spec.name][1] for spec in DIMENSIONS}
 
         stored = self.fact()
         sizes = {name: c[1] for name, c in counts.items()}
