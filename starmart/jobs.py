@@ -10,12 +10,18 @@ use; later jobs over the same inputs read them instead of rebuilding.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.storage import fingerprint, shared_dir
-from starmart.plans import analytics, approx, dashboard, dimensions, facts, imports, reports
+from starmart.plans import analytics, approx, dashboard, dimensions, facts, imports, replay, reports
+from starmart.plans.dimension_table import DimensionTable
 from starmart.plans.warehouse import Mart, Warehouse, sales_wide as wide_view
+from starmart.schemas import DIM_CUSTOMER, REVIEW_TEXT_COLUMNS
+from starmart.sources import csv
 from starmart.sources.raw import read_sources, read_table, source_signature
+from starmart.streaming import streams
 
 DEFAULT_RUN = "2024-01-01 00:00:00"
 
@@ -279,3 +285,126 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_top_products(read_table(spark, source_dir, "order_items"))
+
+
+# -- CSV extracts ---------------------------------------------------------------------------
+
+
+def scratch_dir(spark: SparkSession, kind: str) -> str:
+    """A fresh folder under the shared folder for one job's outputs."""
+    return f"{home(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def csv_round_trip_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the raw reviews as CSV and read the extract back, cell for cell."""
+    path = f"{scratch_dir(spark, 'exports')}/order_reviews"
+    csv.csv_write(read_table(spark, source_dir, "order_reviews"), path)
+    return csv.csv_read_multiline(spark, path, REVIEW_TEXT_COLUMNS)
+
+
+def clean_review_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite the review extract with every character above code point 127 removed; read it back."""
+    path = f"{scratch_dir(spark, 'exports')}/order_reviews_ascii"
+    csv.csv_write(csv.clean_ascii(read_table(spark, source_dir, "order_reviews")), path)
+    return csv.csv_read_multiline(spark, path, REVIEW_TEXT_COLUMNS)
+
+
+# -- multi-run warehouse jobs ------------------------------------------------------------------
+
+
+def refresh_warehouse_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a new warehouse, then rerun it on the same sources a month later; final counts."""
+    typed = typed_sources(spark, source_dir)
+    wh = Warehouse(spark, scratch_dir(spark, "marts"))
+    wh.refresh(typed, DEFAULT_RUN)
+    return wh.refresh(typed, "2024-02-01 00:00:00")
+
+
+def monthly_incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill a new warehouse month by month; the resulting fact."""
+    wh = replay.replay_monthly(typed_sources(spark, source_dir), Warehouse(spark, scratch_dir(spark, "marts")))
+    return wh.fact().select("order_id", "order_item_id", "sale_amount", "freight_amount", "loaded_at")
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the five reports, unlimited, each to its own folder; rows written per report."""
+    root = f"{home(spark)}/reports/{fingerprint(source_signature(spark, source_dir), DEFAULT_RUN)}"
+    return reports.publish_reports(mart(spark, source_dir), root)
+
+
+# -- streams -------------------------------------------------------------------------------
+
+
+def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream order items into the fact table (dimensions loaded at the default run time)."""
+    base = scratch_dir(spark, "streams")
+    m = mart(spark, source_dir)
+    query = streams.start_fact_append(
+        streams.read_table_stream(spark, source_dir, "order_items"),
+        typed_sources(spark, source_dir),
+        m.dims,
+        f"{base}/fact",
+        f"{base}/checkpoint",
+    )
+    streams.run_to_end(query)
+    return streams.read_stream_facts(spark, f"{base}/fact")
+
+
+def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = scratch_dir(spark, "streams")
+    query = streams.start_monthly_sales(
+        streams.read_table_stream(spark, source_dir, "order_items"),
+        typed_sources(spark, source_dir)["shop_orders"],
+        f"{base}/monthly",
+        f"{base}/checkpoint",
+    )
+    streams.run_to_end(query)
+    return streams.read_latest_version(
+        spark,
+        f"{base}/monthly",
+        "year int, month int, total_price decimal(20,2), total_freight decimal(20,2), item_count bigint",
+    )
+
+
+def stream_review_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = scratch_dir(spark, "streams")
+    query = streams.start_review_latest(
+        streams.read_table_stream(spark, source_dir, "order_reviews"), f"{base}/reviews", f"{base}/checkpoint"
+    )
+    streams.run_to_end(query)
+    return streams.read_latest_reviews(spark, f"{base}/reviews")
+
+
+def stream_customer_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = scratch_dir(spark, "streams")
+    table = DimensionTable(spark, f"{base}/dim_customer", DIM_CUSTOMER)
+    query = streams.start_customer_dim_upsert(
+        streams.read_table_stream(spark, source_dir, "customers"), table, f"{base}/checkpoint"
+    )
+    streams.run_to_end(query)
+    return table.current().select(
+        "customer_sk",
+        "customer_id",
+        "customer_unique_id",
+        "customer_zip_code_prefix",
+        "customer_city",
+        "customer_state",
+        "valid_from",
+        "valid_to",
+        "is_current",
+    )
+
+
+def stream_daily_orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = scratch_dir(spark, "streams")
+    query = streams.start_daily_orders_by_status(
+        streams.read_table_stream(spark, source_dir, "shop_orders"),
+        read_table(spark, source_dir, "customers"),
+        f"{base}/daily",
+        f"{base}/quarantine",
+        f"{base}/checkpoint",
+    )
+    streams.run_to_end(query)
+    return streams.read_latest_version(
+        spark, f"{base}/daily", "purchase_date date, order_status string, order_count bigint"
+    )

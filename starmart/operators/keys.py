@@ -42,6 +42,13 @@ def positional_index(
     Ties in ``order_by`` get distinct, arbitrary positions; pass a unique
     ordering for reproducible results.
     """
+    return positional_index_counted(df, order_by, index_col, start)[0]
+
+
+def positional_index_counted(
+    df: DataFrame, order_by: Sequence[str | Column], index_col: str, start: int = 0
+) -> tuple[DataFrame, int]:
+    """``positional_index`` plus the number of rows numbered (known from the partition counts)."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order = _order_columns(order_by)
@@ -49,7 +56,7 @@ def positional_index(
     pid = F.spark_partition_id()
     counts = {r["pid"]: r["n"] for r in ranged.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        return ranged.withColumn(index_col, F.lit(None).cast("bigint"))
+        return ranged.withColumn(index_col, F.lit(None).cast("bigint")), 0
     nparts = max(counts) + 1
     offsets, running = [], start
     for p in range(nparts):
@@ -57,7 +64,7 @@ def positional_index(
         running += counts.get(p, 0)
     offset_of = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pid + 1)
     position = F.monotonically_increasing_id() - pid.cast("bigint") * F.lit(_PARTITION_SHIFT)
-    return ranged.withColumn(index_col, offset_of + position + F.lit(1))
+    return ranged.withColumn(index_col, offset_of + position + F.lit(1)), running - start
 
 
 def assign_surrogate_keys(new_rows: DataFrame, key: str | Sequence[str], sk_col: str, start: int) -> DataFrame:
@@ -67,6 +74,14 @@ def assign_surrogate_keys(new_rows: DataFrame, key: str | Sequence[str], sk_col:
     return out.select(sk_col, *[c for c in new_rows.columns if c != sk_col])
 
 
+def assign_surrogate_keys_counted(
+    new_rows: DataFrame, key: str | Sequence[str], sk_col: str, start: int
+) -> tuple[DataFrame, int]:
+    keys = [key] if isinstance(key, str) else list(key)
+    out, n = positional_index_counted(new_rows, keys, sk_col, start)
+    return out.select(sk_col, *[c for c in new_rows.columns if c != sk_col]), n
+
+
 def max_key(df: DataFrame | None, sk_col: str) -> int:
     """Highest stored key, 0 for an empty or missing table."""
     if df is None:

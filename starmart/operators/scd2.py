@@ -61,10 +61,13 @@ def open_versions(source: DataFrame, spec: DimSpec, run_ts) -> DataFrame:
     )
 
 
-def scd2_merge(dim: DataFrame | None, source: DataFrame, spec: DimSpec, run_ts) -> DataFrame:
+def scd2_merge(
+    dim: DataFrame | None, source: DataFrame, spec: DimSpec, run_ts, start: int | None = None
+) -> DataFrame:
     """Merge a snapshot (one row per natural key) into a dimension; returns every version.
 
-    ``dim`` is the stored dimension (or None when empty). The result has the
+    ``dim`` is the stored dimension (or None when empty); ``start`` is its
+    highest key when the caller already knows it. The result has the
     columns of ``spec.all_columns``: carried-over history, untouched and
     newly closed versions, and new versions with keys above the highest
     stored key, numbered in natural-key order.
@@ -77,7 +80,8 @@ def scd2_merge(dim: DataFrame | None, source: DataFrame, spec: DimSpec, run_ts)
 
     ts = run_time(run_ts)
     dim = dim.select(*spec.all_columns)
-    start = max_key(dim, spec.sk)
+    if start is None:
+        start = max_key(dim, spec.sk)
     history = dim.where(~F.col("is_current"))
     current = dim.where(F.col("is_current"))
     src = source.select(*[F.col(c).alias(_SRC + c) for c in source.columns], F.lit(True).alias(_SRC + "present"))

@@ -64,9 +64,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """Read a stored table, or None when nothing was written there yet.
+
+    Passing the known schema skips the footer-reading job of schema inference.
+    """
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema else spark.read
+        df = reader.parquet(path)
+        if schema:
+            df.inputFiles()  # a missing folder surfaces here rather than at the first action
+        return df
     except AnalysisException as exc:  # missing folder: nothing stored yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None

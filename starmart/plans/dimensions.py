@@ -164,9 +164,11 @@ def dimension_quarantine(typed: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def load_dimension(stored: DataFrame | None, snapshot: DataFrame, spec: DimSpec, run_ts) -> DataFrame:
+def load_dimension(
+    stored: DataFrame | None, snapshot: DataFrame, spec: DimSpec, run_ts, start: int | None = None
+) -> DataFrame:
     """Merge one snapshot into a stored dimension (SCD2); returns all versions."""
-    return scd2_merge(stored, snapshot, spec, run_ts)
+    return scd2_merge(stored, snapshot, spec, run_ts, start)
 
 
 # -- Reference SQL (DuckDB dialect) ------------------------------------------------------

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import exact_mean_2dp, run_time
 from starmart.operators.dedup import insert_if_absent
-from starmart.operators.keys import positional_index
+from starmart.operators.keys import positional_index_counted
 from starmart.operators.joins import lookup
 from starmart.schemas import FACT_COLUMNS, FACT_KEY
 
@@ -91,12 +91,25 @@ def new_facts(
     run_ts,
     stored: DataFrame | None,
     sizes: dict[str, int] | None = None,
+    start: int | None = None,
 ) -> DataFrame:
     """Facts for items not stored yet, keyed above the highest stored ``sale_sk``.
 
     ``sale_sk`` numbers the new facts in (order_id, order_item_id) order, so a
     rerun of the same load produces the same keys.
     """
+    return new_facts_counted(typed, dims, run_ts, stored, sizes, start)[0]
+
+
+def new_facts_counted(
+    typed: dict[str, DataFrame],
+    dims: dict[str, DataFrame],
+    run_ts,
+    stored: DataFrame | None,
+    sizes: dict[str, int] | None = None,
+    start: int | None = None,
+) -> tuple[DataFrame, int]:
+    """``new_facts`` plus the number of new facts."""
     stored_keys = stored.select(*FACT_KEY) if stored is not None else None
     base = fact_base(typed, stored_keys)
     keyed = lookup_keys(base, dims, sizes)
@@ -115,9 +128,11 @@ def new_facts(
         F.col("avg_review_score").cast("decimal(5,2)").alias("avg_review_score"),
         run_time(run_ts).alias("loaded_at"),
     )
-    start = 0
-    if stored is not None:
-        top = stored.agg(F.max("sale_sk")).first()[0]
-        start = int(top) if top is not None else 0
-    numbered = positional_index(facts, [F.col("order_id").asc(), F.col("order_item_id").asc()], "sale_sk", start)
-    return numbered.select(*FACT_COLUMNS)
+    if start is None:
+        start = 0
+        if stored is not None:
+            top = stored.agg(F.max("sale_sk")).first()[0]
+            start = int(top) if top is not None else 0
+    order = [F.col("order_id").asc(), F.col("order_item_id").asc()]
+    numbered, n = positional_index_counted(facts, order, "sale_sk", start)
+    return numbered.select(*FACT_COLUMNS), n

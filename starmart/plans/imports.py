@@ -226,7 +226,7 @@ def type_sources(raw: dict[str, DataFrame]) -> TypedSources:
 
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def import_sources(spark: SparkSession, raw: dict[str, DataFrame], store_root: str) -> tuple[DataFrame, str]:
@@ -308,7 +308,7 @@ def latest_import(spark: SparkSession, store_root: str) -> dict[str, DataFrame]
     commit = VersionedStore(spark, store_root).latest("import")
     if commit is None:
         return None
-    return {name: spark.read.parquet(f"{commit.path}/{name}") for name in SOURCE_TABLES}
+    return {name: spark.read.schema(TYPED_SCHEMAS[name]).parquet(f"{commit.path}/{name}") for name in SOURCE_TABLES}
 
 
 # -- Reference SQL (DuckDB dialect) ------------------------------------------------------

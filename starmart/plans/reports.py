@@ -320,3 +320,19 @@ ORDER BY row_id""")
 
 
 MONTHLY_TREND_SQL = _monthly_trend_sql()
+
+
+def _publish_reports_sql() -> str:
+    parts = [
+        ("sales_rollup", SALES_ROLLUP_SQL),
+        ("sales_cube", SALES_CUBE_SQL),
+        ("top_customers", TOP_CUSTOMERS_SQL),
+        ("state_category_ranking", STATE_CATEGORY_RANKING_SQL),
+        ("monthly_trend", MONTHLY_TREND_SQL),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS report_name, CAST(count(*) AS BIGINT) AS rows FROM ({sql})" for name, sql in parts
+    )
+
+
+PUBLISH_REPORTS_SQL = _publish_reports_sql()

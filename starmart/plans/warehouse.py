@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import run_time_text
 from starmart.operators.storage import VersionedStore, read_parquet_or_none, run_parallel
 from starmart.plans.dimensions import dimension_quarantine, load_dimension, snapshots
-from starmart.plans.facts import new_facts
-from starmart.schemas import CALENDAR_START, DIMENSIONS, FACT_COLUMNS, SOURCE_TABLES
+from starmart.plans.facts import new_facts_counted
+from starmart.schemas import CALENDAR_START, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SOURCE_TABLES, dim_schema
 
 WAREHOUSE_TABLES = tuple(d.name for d in DIMENSIONS) + ("fact_sales",)
 SUMMARY_SCHEMA = "table_name string, rows bigint, current_rows bigint"
@@ -67,13 +67,15 @@ class Warehouse:
         runs = self._refreshes()
         if not runs:
             return None
-        return {d.name: self.spark.read.parquet(f"{runs[-1].path}/{d.name}") for d in DIMENSIONS}
+        return {
+            d.name: self.spark.read.schema(dim_schema(d)).parquet(f"{runs[-1].path}/{d.name}") for d in DIMENSIONS
+        }
 
     def fact(self) -> DataFrame | None:
         loads = [c.run_id for c in self._refreshes()]
         if not loads:
             return None
-        stored = read_parquet_or_none(self.spark, f"{self.root}/fact_sales")
+        stored = read_parquet_or_none(self.spark, f"{self.root}/fact_sales", FACT_SCHEMA + ", load_id string")
         if stored is None:
             return None
         return stored.where(F.col("load_id").isin(*loads)).select(*FACT_COLUMNS)
@@ -84,7 +86,7 @@ class Warehouse:
             raise ValueError(f"no committed refresh under {self.root}")
         fact = self.fact()
         if fact is None:
-            fact = self.spark.createDataFrame([], _fact_schema(self.spark))
+            fact = self.spark.createDataFrame([], FACT_SCHEMA)
         return Mart(dims, fact, self.last_run_ts())
 
     def quarantine(self) -> DataFrame | None:
@@ -112,21 +114,27 @@ class Warehouse:
 
         def stage(name: str) -> DataFrame:
             typed[name].write.mode("overwrite").parquet(f"{run_dir}/staging/{name}")
-            return spark.read.parquet(f"{run_dir}/staging/{name}")
+            return spark.read.schema(typed[name].schema).parquet(f"{run_dir}/staging/{name}")
 
         staged = run_parallel({name: (lambda n=name: stage(n)) for name in SOURCE_TABLES})
 
         previous = self.dims()
+        last = self._refreshes()[-1].extra if previous else {}
         snaps = snapshots(staged, calendar_start)
 
-        def load(spec) -> tuple[DataFrame, tuple[int, int]]:
-            merged = load_dimension(previous[spec.name] if previous else None, snaps[spec.name], spec, ts)
+        def load(spec) -> tuple[DataFrame, tuple[int, int, int]]:
+            start = int(last[f"{spec.name}_max_sk"]) if f"{spec.name}_max_sk" in last else None
+            merged = load_dimension(previous[spec.name] if previous else None, snaps[spec.name], spec, ts, start)
             path = f"{run_dir}/{spec.name}"
             merged.write.mode("overwrite").parquet(path)
-            stored = spark.read.parquet(path)
-            row = stored.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_current"), 1)).alias("c")).first()
+            stored = spark.read.schema(dim_schema(spec)).parquet(path)
+            row = stored.agg(
+                F.count(F.lit(1)).alias("n"),
+                F.count(F.when(F.col("is_current"), 1)).alias("c"),
+                F.coalesce(F.max(spec.sk), F.lit(0)).alias("m"),
+            ).first()
             notify(spec.name)
-            return stored, (int(row.n), int(row.c))
+            return stored, (int(row.n), int(row.c), int(row.m))
 
         # The six dimensions depend only on staging, so they load side by side.
         tasks = {spec.name: (lambda s=spec: load(s)) for spec in DIMENSIONS}
@@ -139,16 +147,18 @@ class Warehouse:
 
         stored = self.fact()
         sizes = {name: c[1] for name, c in counts.items()}
-        facts = new_facts(staged, dims, ts, stored, sizes)
+        stored_count = int(last.get("fact_sales_rows", 0))
+        max_sale = int(last.get("max_sale_sk", 0))
+        facts, new_count = new_facts_counted(staged, dims, ts, stored, sizes, max_sale)
         facts.write.mode("overwrite").parquet(f"{self.root}/fact_sales/load_id={run_id}")
         notify("fact_sales")
-        new_count = spark.read.parquet(f"{self.root}/fact_sales/load_id={run_id}").count()
-        stored_count = stored.count() if stored is not None else 0
 
         extra = {f"{n}_rows": c[0] for n, c in counts.items()}
         extra.update({f"{n}_current": c[1] for n, c in counts.items()})
+        extra.update({f"{n}_max_sk": c[2] for n, c in counts.items()})
         extra["fact_sales_rows"] = stored_count + new_count
         extra["fact_sales_new"] = new_count
+        extra["max_sale_sk"] = max_sale + new_count
         self.store.commit(run_id, ts, "refresh", run_dir, extra)
 
         publish_view(self.mart())
@@ -166,15 +176,6 @@ class Warehouse:
         return self.spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def _fact_schema(spark: SparkSession) -> str:
-    return (
-        "sale_sk bigint, customer_sk bigint, product_sk bigint, seller_sk bigint, date_sk bigint,"
-        " location_sk bigint, payment_sk bigint, order_id string, order_item_id int, item_count int,"
-        " sale_amount decimal(12,2), freight_amount decimal(12,2), avg_review_score decimal(5,2),"
-        " loaded_at timestamp_ntz"
-    )
-
-
 def sales_wide(mart: Mart) -> DataFrame:
     """Every fact with the attributes of the dimension rows its keys name (current or not).
 

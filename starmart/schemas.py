@@ -262,3 +262,40 @@ FACT_KEY = ("order_id", "order_item_id")
 # i.e. up to 2040-02-13 inclusive.
 CALENDAR_START = "2010-01-01"
 CALENDAR_DAYS = 11000
+
+
+_DIM_TYPES = {
+    "customer_sk": "bigint",
+    "product_sk": "bigint",
+    "seller_sk": "bigint",
+    "date_sk": "bigint",
+    "location_sk": "bigint",
+    "payment_sk": "bigint",
+    "date": "date",
+    "year": "int",
+    "month": "int",
+    "day": "int",
+    "quarter": "int",
+    "max_installments": "int",
+    "geolocation_lat": "double",
+    "geolocation_lng": "double",
+    "valid_from": "timestamp_ntz",
+    "valid_to": "timestamp_ntz",
+    "is_current": "boolean",
+    "created_at": "timestamp_ntz",
+    "updated_at": "timestamp_ntz",
+    **{m: "int" for m in PRODUCT_MEASURES},
+}
+
+
+def dim_schema(spec: DimSpec) -> str:
+    """DDL schema of a stored dimension (attributes are text unless listed otherwise)."""
+    return ", ".join(f"{c} {_DIM_TYPES.get(c, 'string')}" for c in spec.all_columns)
+
+
+FACT_SCHEMA = (
+    "sale_sk bigint, customer_sk bigint, product_sk bigint, seller_sk bigint, date_sk bigint,"
+    " location_sk bigint, payment_sk bigint, order_id string, order_item_id int, item_count int,"
+    " sale_amount decimal(12,2), freight_amount decimal(12,2), avg_review_score decimal(5,2),"
+    " loaded_at timestamp_ntz"
+)

@@ -117,3 +117,25 @@ def csv_clean_ascii(spark: SparkSession, src: str, dst: str, columns) -> DataFra
     """
     csv_write(clean_ascii(csv_read_multiline(spark, src, columns)), dst)
     return csv_read_multiline(spark, dst, columns)
+
+
+# -- Reference SQL (DuckDB dialect) ------------------------------------------------------
+# What the review extract jobs must read back: the raw rows unchanged, or cleaned.
+
+CSV_ROUND_TRIP_REVIEWS_SQL = "SELECT * FROM order_reviews"
+CLEAN_REVIEW_FILE_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"regexp_replace({c}, '[^\\x00-\\x7F]+', '', 'g') AS {c}"
+        for c in (
+            "review_id",
+            "order_id",
+            "review_score",
+            "review_comment_title",
+            "review_comment_message",
+            "review_creation_date",
+            "review_answer_timestamp",
+        )
+    )
+    + " FROM order_reviews"
+)
