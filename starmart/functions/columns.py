@@ -12,10 +12,11 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Texts accepted as timestamps: exactly "YYYY-MM-DD HH:MM:SS".
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Texts accepted as timestamps: exactly "YYYY-MM-DD HH:MM:SS". The end anchor is \z because
+# Java's $ also matches before a trailing line break.
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Texts accepted as integers once outer spaces are trimmed: optional sign, digits.
-INTEGER_TEXT = r"^[+-]?\d+$"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -108,12 +109,6 @@ def round_money(c: Column, precision: int = 17) -> Column:
     return F.round(c, 2).cast(f"decimal({precision},2)")
 
 
-def hours_between(later: Column, earlier: Column) -> Column:
-    """Signed hours between two wall-clock timestamps, as a double."""
-    seconds = F.unix_timestamp(later.cast("timestamp")) - F.unix_timestamp(earlier.cast("timestamp"))
-    return seconds.cast("double") / 3600.0
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Signed seconds between two timestamp_ntz values, zone-independent."""
     delta = later - earlier  # day-time interval

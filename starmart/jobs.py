@@ -26,12 +26,26 @@ from starmart.streaming import streams
 DEFAULT_RUN = "2024-01-01 00:00:00"
 
 
+def _code_fingerprint() -> str:
+    """Hash of this package's source, so stored outputs of older code are never reused."""
+    import hashlib
+    from pathlib import Path
+
+    h = hashlib.sha256()
+    for path in sorted(Path(__file__).parent.rglob("*.py")):
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def home(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/starmart"
 
 
 def import_root(spark: SparkSession, source_dir: str) -> str:
-    return f"{home(spark)}/imports/{fingerprint(source_signature(spark, source_dir))}"
+    return f"{home(spark)}/imports/{fingerprint(source_signature(spark, source_dir), CODE_FINGERPRINT)}"
 
 
 def typed_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -46,7 +60,7 @@ def typed_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def warehouse_for(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RUN) -> Warehouse:
     """The warehouse built by one refresh at ``run_ts`` on an empty warehouse, built on first use."""
-    root = f"{home(spark)}/marts/{fingerprint(source_signature(spark, source_dir), run_ts)}"
+    root = f"{home(spark)}/marts/{fingerprint(source_signature(spark, source_dir), run_ts, CODE_FINGERPRINT)}"
     wh = Warehouse(spark, root)
     if not wh.committed():
         wh.refresh(typed_sources(spark, source_dir), run_ts)
@@ -328,7 +342,7 @@ def monthly_incremental_replay(spark: SparkSession, source_dir: str) -> DataFram
 
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the five reports, unlimited, each to its own folder; rows written per report."""
-    root = f"{home(spark)}/reports/{fingerprint(source_signature(spark, source_dir), DEFAULT_RUN)}"
+    root = f"{home(spark)}/reports/{fingerprint(source_signature(spark, source_dir), DEFAULT_RUN, CODE_FINGERPRINT)}"
     return reports.publish_reports(mart(spark, source_dir), root)
 
 
