@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.storage import fingerprint, shared_dir
-from starmart.plans import analytics, approx, dashboard, dimensions, facts, imports, replay, reports
+from starmart.plans import analytics, approx, dashboard, dimensions, facts, imports, insights, replay, reports
 from starmart.plans.dimension_table import DimensionTable
 from starmart.plans.warehouse import Mart, Warehouse, sales_wide as wide_view
 from starmart.schemas import DIM_CUSTOMER, REVIEW_TEXT_COLUMNS
@@ -422,3 +422,21 @@ def stream_daily_orders_by_status(spark: SparkSession, source_dir: str) -> DataF
     return streams.read_latest_version(
         spark, f"{base}/daily", "purchase_date date, order_status string, order_count bigint"
     )
+
+
+# -- planning insights -------------------------------------------------------------------------
+
+
+def demand_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return insights.demand_forecast_by_category(t["order_items"], t["shop_orders"], t["products"])
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return insights.customer_segments(t["shop_orders"], t["customers"], t["order_items"])
+
+
+def price_adjustment_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = typed_sources(spark, source_dir)
+    return insights.price_adjustment_suggestions(t["order_items"], t["products"], t["shop_orders"])
