@@ -22,14 +22,16 @@ def dedup_by_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
-def insert_if_absent(stored: DataFrame | None, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def insert_if_absent(
+    stored: DataFrame | None, rows: DataFrame, key: Sequence[str], dedup: bool = True
+) -> DataFrame:
     """Rows whose key is neither stored nor repeated earlier in the batch.
 
     Never updates: a stored key keeps its stored row. Repeats inside the
     batch collapse to one arbitrary row per key (the sources promise that
-    such repeats are copies).
+    such repeats are copies); ``dedup=False`` leaves that to the caller.
     """
-    fresh = rows.dropDuplicates(list(key))
+    fresh = rows.dropDuplicates(list(key)) if dedup else rows
     if stored is None:
         return fresh
     return fresh.join(stored.select(*key), list(key), "left_anti")

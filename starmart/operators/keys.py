@@ -46,13 +46,25 @@ def positional_index(
 
 
 def positional_index_counted(
-    df: DataFrame, order_by: Sequence[str | Column], index_col: str, start: int = 0
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    index_col: str,
+    start: int = 0,
+    distinct_on: Sequence[str] | None = None,
 ) -> tuple[DataFrame, int]:
-    """``positional_index`` plus the number of rows numbered (known from the partition counts)."""
+    """``positional_index`` plus the number of rows numbered (known from the partition counts).
+
+    ``distinct_on`` (the leading ``order_by`` columns) first keeps one row per
+    such key; the range partitioning already clusters equal keys, so this
+    costs no extra shuffle.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order = _order_columns(order_by)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = df.repartitionByRange(*order)
+    if distinct_on:
+        ranged = ranged.dropDuplicates(list(distinct_on))
+    ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     pid = F.spark_partition_id()
     counts = {r["pid"]: r["n"] for r in ranged.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:

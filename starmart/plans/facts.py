@@ -53,14 +53,18 @@ def review_score_by_order(reviews: DataFrame) -> DataFrame:
     )
 
 
-def fact_base(typed: dict[str, DataFrame], stored_keys: DataFrame | None) -> DataFrame:
-    """New order items with everything needed to look up keys and measures."""
+def fact_base(typed: dict[str, DataFrame], stored_keys: DataFrame | None, dedup: bool = True) -> DataFrame:
+    """New order items with everything needed to look up keys and measures.
+
+    ``dedup=False`` leaves repeats of a business key inside the batch for the
+    caller to drop where the data is already clustered by that key.
+    """
     orders = typed["shop_orders"].select(
         "order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("purchase_date")
     )
     items = typed["order_items"].select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     base = items.join(orders, "order_id", "inner")
-    base = insert_if_absent(stored_keys, base, FACT_KEY)
+    base = insert_if_absent(stored_keys, base, FACT_KEY, dedup=dedup)
     base = base.join(dominant_payment(typed["order_payments"]).select("order_id", "payment_type"), "order_id", "left")
     base = base.join(review_score_by_order(typed["order_reviews"]), "order_id", "left")
     customers = typed["customers"].select("customer_id", "customer_zip_code_prefix").dropDuplicates(["customer_id"])
@@ -111,7 +115,7 @@ def new_facts_counted(
 ) -> tuple[DataFrame, int]:
     """``new_facts`` plus the number of new facts."""
     stored_keys = stored.select(*FACT_KEY) if stored is not None else None
-    base = fact_base(typed, stored_keys)
+    base = fact_base(typed, stored_keys, dedup=False)
     keyed = lookup_keys(base, dims, sizes)
     facts = keyed.select(
         "customer_sk",
@@ -134,5 +138,5 @@ def new_facts_counted(
             top = stored.agg(F.max("sale_sk")).first()[0]
             start = int(top) if top is not None else 0
     order = [F.col("order_id").asc(), F.col("order_item_id").asc()]
-    numbered, n = positional_index_counted(facts, order, "sale_sk", start)
+    numbered, n = positional_index_counted(facts, order, "sale_sk", start, distinct_on=FACT_KEY)
     return numbered.select(*FACT_COLUMNS), n
