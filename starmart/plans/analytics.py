@@ -557,3 +557,68 @@ SELECT review_score, CAST(count(*) AS BIGINT) AS reviews,
   CAST(sum(length(review_comment_message)) FILTER (WHERE trim(review_comment_message, ' ') <> '') AS DOUBLE)
     / CAST(count(*) FILTER (WHERE trim(review_comment_message, ' ') <> '') AS DOUBLE) AS mean_message_chars
 FROM t_reviews GROUP BY review_score""")
+
+
+def _validate_sources_sql() -> str:
+    from starmart.plans.imports import _int_ok_sql, _strip_sql, _ts_ok_sql
+
+    keys = {
+        "sellers": ["seller_id"],
+        "customers": ["customer_id"],
+        "shop_orders": ["order_id"],
+        "order_items": ["order_id", "order_item_id"],
+        "order_payments": ["order_id", "payment_sequential"],
+        "order_reviews": ["review_id"],
+        "products": ["product_id"],
+    }
+
+    def rk(cols):
+        if len(cols) == 1:
+            return f"CAST({cols[0]} AS VARCHAR)"
+        return "concat_ws('|', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols) + ")"
+
+    parts = []
+    for t, cols in keys.items():
+        for c in cols:
+            parts.append(f"SELECT '{t}', 'not_null', '{c}', {rk(cols)}, CAST(NULL AS VARCHAR) FROM {t} WHERE {c} IS NULL")
+    for t, cols in keys.items():
+        if t == "order_reviews":
+            continue
+        nn = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        parts.append(
+            f"SELECT '{t}', 'unique', '{'|'.join(cols)}', {rk(cols)}, {rk(cols)} FROM {t} WHERE {nn}"
+            f" GROUP BY {', '.join(cols)} HAVING count(*) > 1"
+        )
+    for c in ORDER_TIME_COLUMNS:
+        parts.append(f"SELECT 'shop_orders', 'type', '{c}', order_id, {c} FROM shop_orders WHERE NOT {_ts_ok_sql(c)}")
+    for c in PRODUCT_MEASURES:
+        parts.append(f"SELECT 'products', 'type', '{c}', product_id, {c} FROM products WHERE NOT {_int_ok_sql(c)}")
+    for c, ok in (
+        ("review_score", _int_ok_sql),
+        ("review_creation_date", _ts_ok_sql),
+        ("review_answer_timestamp", _ts_ok_sql),
+    ):
+        parts.append(
+            f"SELECT 'order_reviews', 'type', '{c}', review_id, {c} FROM order_reviews WHERE NOT {ok(_strip_sql(c))}"
+        )
+    widths = {
+        "geolocation": (["geolocation_zip_code_prefix"], [("geolocation_zip_code_prefix", 10), ("geolocation_state", 2)]),
+        "sellers": (["seller_id"], [("seller_zip_code_prefix", 10), ("seller_state", 2)]),
+        "customers": (["customer_id"], [("customer_zip_code_prefix", 10), ("customer_state", 2)]),
+    }
+    for t, (cols, checks) in widths.items():
+        for c, w in checks:
+            parts.append(f"SELECT '{t}', 'width', '{c}', {rk(cols)}, {c} FROM {t} WHERE length({c}) > {w}")
+    for child, column, parent, parent_col in REFERENCES:
+        parts.append(
+            f"SELECT '{child}', 'foreign_key', '{column}', {rk(keys[child])}, {column} FROM {child} x"
+            f" WHERE {column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_col} = x.{column})"
+        )
+    body = "\nUNION ALL ".join(parts)
+    return f"""SELECT table_name, check_name, column_name, row_key, any_value(value) AS value FROM (
+{body}
+) v(table_name, check_name, column_name, row_key, value)
+GROUP BY table_name, check_name, column_name, row_key"""
+
+
+VALIDATE_SOURCES_SQL = _validate_sources_sql()

@@ -59,6 +59,7 @@ CASES = {
     "seller_buyer_state_flows": analytics.SELLER_BUYER_STATE_FLOWS_SQL,
     "review_comment_rates": analytics.REVIEW_COMMENT_RATES_SQL,
     "import_sources": imports.IMPORT_SOURCES_SQL,
+    "validate_sources": analytics.VALIDATE_SOURCES_SQL,
 }
 
 TABLE_SETS = ("sf0.01", "odd")

@@ -257,3 +257,25 @@ def test_report_plans_stay_in_the_jvm(spark, scratch):
         plan = report(mart)._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, f"{name} plans {bad}"
+
+
+def test_validation_lists_each_violation_once(spark):
+    from starmart.plans.analytics import validate_sources
+
+    raw = sources(
+        spark,
+        customers=[("c1", "u1", "01000-123456", "x", "SPX"), ("c1", "u1", "01000-123456", "x", "SPX")],
+        shop_orders=[order("o1", purchase="2018-13-01 10:00:00"), order("o2", customer="ghost"), order(None)],
+        order_items=[item("o9", 1)],
+        products=[("p1", "", "2600.0", "1", "1", "1", "1", "1", "1")],
+    )
+    got = {(r.table_name, r.check_name, r.column_name, r.row_key, r.value) for r in validate_sources(raw).collect()}
+    assert ("customers", "unique", "customer_id", "c1", "c1") in got
+    assert ("customers", "width", "customer_zip_code_prefix", "c1", "01000-123456") in got
+    assert ("customers", "width", "customer_state", "c1", "SPX") in got
+    assert ("shop_orders", "type", "order_purchase_timestamp", "o1", "2018-13-01 10:00:00") in got
+    assert ("shop_orders", "foreign_key", "customer_id", "o2", "ghost") in got
+    assert ("shop_orders", "not_null", "order_id", None, None) in got
+    assert ("order_items", "foreign_key", "order_id", "o9|1", "o9") in got
+    assert ("products", "type", "product_name_length", "p1", "2600.0") in got
+    assert len(got) == 8
