@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.storage import fingerprint, shared_dir
+from starmart.operators.storage import CommitConflict, fingerprint, shared_dir
 from starmart.plans import analytics, approx, dashboard, dimensions, facts, imports, insights, replay, reports
 from starmart.plans.dimension_table import DimensionTable
 from starmart.plans.warehouse import Mart, Warehouse, sales_wide as wide_view
@@ -63,7 +63,11 @@ def warehouse_for(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RU
     root = f"{home(spark)}/marts/{fingerprint(source_signature(spark, source_dir), run_ts, CODE_FINGERPRINT)}"
     wh = Warehouse(spark, root)
     if not wh.committed():
-        wh.refresh(typed_sources(spark, source_dir), run_ts)
+        try:
+            wh.refresh(typed_sources(spark, source_dir), run_ts)
+        except CommitConflict:
+            # Another job built the same warehouse first; use its committed result.
+            wh = Warehouse(spark, root)
     return wh
 
 

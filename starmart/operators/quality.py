@@ -46,8 +46,8 @@ def check_width(df: DataFrame, column: str, width: int) -> DataFrame:
     return df.where(F.length(F.col(column)) > width)
 
 
-def check_parses(df: DataFrame, column: str, ok: Column) -> DataFrame:
-    """Rows whose non-blank text does not parse (``ok`` is the parse test)."""
+def check_parses(df: DataFrame, ok: Column) -> DataFrame:
+    """Rows whose non-blank text does not parse (``ok`` is the parse test for one column)."""
     return df.where(~ok)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import run_time
-from starmart.operators.keys import assign_surrogate_keys, max_key
+from starmart.operators.keys import assign_surrogate_keys_counted, max_key
 from starmart.schemas import DimSpec
 
 _SRC = "__s_"
@@ -66,7 +66,19 @@ def scd2_merge(
 ) -> DataFrame:
     """Merge a snapshot (one row per natural key) into a dimension; returns every version.
 
-    ``dim`` is the stored dimension (or None when empty); ``start`` is its
+    See ``scd2_merge_counted``.
+    """
+    return scd2_merge_counted(dim, source, spec, run_ts, start)[0]
+
+
+def scd2_merge_counted(
+    dim: DataFrame | None, source: DataFrame, spec: DimSpec, run_ts, start: int | None = None
+) -> tuple[DataFrame, int]:
+    """Merge a snapshot into a dimension; returns every version and the number of versions opened.
+
+    Every closed version comes with a newly opened one, so zero opened
+    versions means the dimension is unchanged. ``dim`` is the stored
+    dimension (or None when empty); ``start`` is its
     highest key when the caller already knows it. The result has the
     columns of ``spec.all_columns``: carried-over history, untouched and
     newly closed versions, and new versions with keys above the highest
@@ -74,9 +86,8 @@ def scd2_merge(
     """
     source = source.select(spec.key, *spec.attributes)
     if dim is None:
-        return assign_surrogate_keys(open_versions(source, spec, run_ts), spec.key, spec.sk, 0).select(
-            *spec.all_columns
-        )
+        keyed, n = assign_surrogate_keys_counted(open_versions(source, spec, run_ts), spec.key, spec.sk, 0)
+        return keyed.select(*spec.all_columns), n
 
     ts = run_time(run_ts)
     dim = dim.select(*spec.all_columns)
@@ -107,9 +118,10 @@ def scd2_merge(
     opened = classified.where(F.col("__in_src") & (~F.col("__in_dim") | F.col("__changed"))).select(
         *[F.col(_SRC + c).alias(c) for c in (spec.key, *spec.attributes)]
     )
-    opened = assign_surrogate_keys(open_versions(opened, spec, run_ts), spec.key, spec.sk, start)
-    return (
+    opened, n = assign_surrogate_keys_counted(open_versions(opened, spec, run_ts), spec.key, spec.sk, start)
+    merged = (
         history.unionByName(kept_or_closed)
         .unionByName(opened.select(*spec.all_columns))
         .select(*spec.all_columns)
     )
+    return merged, n

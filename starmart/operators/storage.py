@@ -43,9 +43,10 @@ def run_parallel(tasks: dict, max_workers: int = 8) -> dict:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data: ``spark.checkpoint.dir``.
 
-    The setting is read from the session. Only when it is unset (local runs
-    and tests) is a private folder created and registered as the checkpoint
-    directory, so that ``DataFrame.checkpoint`` works everywhere.
+    The setting is read from the session. Only when it is unset in local mode
+    (a single machine, as in tests) is a private folder created and
+    registered, so that ``DataFrame.checkpoint`` works; on a cluster an unset
+    setting is an error, since executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
@@ -53,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="starmart-")
         spark.conf.set("spark.checkpoint.dir", base)
     if not sc.getCheckpointDir():
@@ -89,6 +92,10 @@ def fingerprint(*parts: object) -> str:
     return h.hexdigest()[:16]
 
 
+class CommitConflict(RuntimeError):
+    """Another run committed first; this run's output is stale and stays unreferenced."""
+
+
 @dataclass
 class Commit:
     seq: int
@@ -143,15 +150,46 @@ class VersionedStore:
         run_id = f"{kind}-{stamp}-{uuid.uuid4().hex[:8]}"
         return run_id, f"{self.root}/runs/{run_id}"
 
-    def commit(self, run_id: str, run_ts: str, kind: str, path: str, extra: dict | None = None) -> Commit:
-        prior = self.commits(refresh=True)
-        seq = (prior[-1].seq + 1) if prior else 1
+    def head(self) -> int:
+        """Sequence number of the newest commit (0 when none)."""
+        cs = self.commits()
+        return cs[-1].seq if cs else 0
+
+    def commit(
+        self,
+        run_id: str,
+        run_ts: str,
+        kind: str,
+        path: str,
+        extra: dict | None = None,
+        based_on: int | None = None,
+    ) -> Commit:
+        """Append a commit record.
+
+        With ``based_on`` (the head the run started from), the commit succeeds
+        only if no other commit landed since; otherwise ``CommitConflict`` is
+        raised. Without it, the record takes the next free sequence number.
+        """
         extra = {k: str(v) for k, v in (extra or {}).items()}
         row = self.spark.createDataFrame(
             [(run_id, run_ts, kind, path, json.dumps(extra, sort_keys=True))],
             "run_id string, run_ts string, kind string, path string, extra string",
-        )
-        row.coalesce(1).write.mode("error").json(f"{self.root}/{_LOG}/seq={seq:08d}")
-        commit = Commit(seq, run_id, run_ts, kind, path, extra)
-        self._cache = prior + [commit]
-        return commit
+        ).coalesce(1)
+        for _attempt in range(5):
+            prior = self.commits(refresh=True)
+            head = prior[-1].seq if prior else 0
+            if based_on is not None and head != based_on:
+                raise CommitConflict(f"{self.root}: expected head {based_on}, found {head}")
+            seq = head + 1
+            try:
+                row.write.mode("error").json(f"{self.root}/{_LOG}/seq={seq:08d}")
+            except AnalysisException as exc:
+                if "already exists" not in str(exc).lower() and "PATH_ALREADY_EXISTS" not in str(exc):
+                    raise
+                if based_on is not None:
+                    raise CommitConflict(f"{self.root}: sequence {seq} taken") from exc
+                continue
+            commit = Commit(seq, run_id, run_ts, kind, path, extra)
+            self._cache = prior + [commit]
+            return commit
+        raise CommitConflict(f"{self.root}: could not find a free sequence number")

@@ -35,8 +35,9 @@ class DimensionTable:
         if merge_id is not None and merge_id in self.merged_ids():
             return self.current()
         ts = run_time_text(run_ts)
+        base = self.store.head()
         run_id, run_dir = self.store.begin(ts, self.spec.name)
         merged = scd2_merge(self.current(), snapshot, self.spec, ts)
         merged.write.mode("overwrite").parquet(run_dir)
-        self.store.commit(run_id, ts, self.spec.name, run_dir, {"merge_id": merge_id or run_id})
+        self.store.commit(run_id, ts, self.spec.name, run_dir, {"merge_id": merge_id or run_id}, based_on=base)
         return self.spark.read.parquet(run_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import padded_day_name, padded_month_name
-from starmart.operators.scd2 import scd2_merge
+from starmart.operators.scd2 import scd2_merge, scd2_merge_counted
 from starmart.schemas import (
     CALENDAR_DAYS,
     CALENDAR_START,
@@ -171,6 +171,13 @@ def load_dimension(
     return scd2_merge(stored, snapshot, spec, run_ts, start)
 
 
+def load_dimension_counted(
+    stored: DataFrame | None, snapshot: DataFrame, spec: DimSpec, run_ts, start: int | None = None
+) -> tuple[DataFrame, int]:
+    """``load_dimension`` plus the number of versions it opened (0: unchanged)."""
+    return scd2_merge_counted(stored, snapshot, spec, run_ts, start)
+
+
 # -- Reference SQL (DuckDB dialect) ------------------------------------------------------
 
 POSTAL_CENTROIDS_SQL = """

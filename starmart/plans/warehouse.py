@@ -4,7 +4,8 @@ Layout under the warehouse root::
 
     _log/seq=N/                 commit log (one record per committed refresh)
     runs/<run_id>/staging/<t>   snapshot of the typed sources the run read
-    runs/<run_id>/dim_*         every version of each dimension after the run
+    runs/<run_id>/dim_*         every version of each dimension the run changed
+                                (an unchanged dimension keeps pointing at earlier files)
     runs/<run_id>/quarantine    postal prefixes too wide for the warehouse
     fact_sales/load_id=<run_id> the facts appended by that run
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import run_time_text
 from starmart.operators.storage import VersionedStore, read_parquet_or_none, run_parallel
-from starmart.plans.dimensions import dimension_quarantine, load_dimension, snapshots
+from starmart.plans.dimensions import dimension_quarantine, load_dimension_counted, snapshots
 from starmart.plans.facts import new_facts_counted
 from starmart.schemas import CALENDAR_START, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SOURCE_TABLES, dim_schema
 
@@ -67,8 +68,10 @@ class Warehouse:
         runs = self._refreshes()
         if not runs:
             return None
+        last = runs[-1]
         return {
-            d.name: self.spark.read.schema(dim_schema(d)).parquet(f"{runs[-1].path}/{d.name}") for d in DIMENSIONS
+            d.name: self.spark.read.schema(dim_schema(d)).parquet(last.extra.get(f"{d.name}_path", f"{last.path}/{d.name}"))
+            for d in DIMENSIONS
         }
 
     def fact(self) -> DataFrame | None:
@@ -109,6 +112,7 @@ class Warehouse:
         """
         spark = self.spark
         ts = run_time_text(run_ts)
+        base = self.store.head()
         run_id, run_dir = self.store.begin(ts, "refresh")
         notify = on_table_written or (lambda _name: None)
 
@@ -122,10 +126,17 @@ class Warehouse:
         last = self._refreshes()[-1].extra if previous else {}
         snaps = snapshots(staged, calendar_start)
 
-        def load(spec) -> tuple[DataFrame, tuple[int, int, int]]:
-            start = int(last[f"{spec.name}_max_sk"]) if f"{spec.name}_max_sk" in last else None
-            merged = load_dimension(previous[spec.name] if previous else None, snaps[spec.name], spec, ts, start)
-            path = f"{run_dir}/{spec.name}"
+        def load(spec) -> tuple[DataFrame, tuple[int, int, int], str]:
+            name = spec.name
+            start = int(last[f"{name}_max_sk"]) if f"{name}_max_sk" in last else None
+            prior = previous[name] if previous else None
+            merged, opened = load_dimension_counted(prior, snaps[name], spec, ts, start)
+            if prior is not None and opened == 0 and f"{name}_path" in last:
+                # Nothing opened means nothing closed: keep pointing at the stored files.
+                notify(name)
+                counts = (int(last[f"{name}_rows"]), int(last[f"{name}_current"]), int(last[f"{name}_max_sk"]))
+                return prior, counts, last[f"{name}_path"]
+            path = f"{run_dir}/{name}"
             merged.write.mode("overwrite").parquet(path)
             stored = spark.read.schema(dim_schema(spec)).parquet(path)
             row = stored.agg(
@@ -133,8 +144,8 @@ class Warehouse:
                 F.count(F.when(F.col("is_current"), 1)).alias("c"),
                 F.coalesce(F.max(spec.sk), F.lit(0)).alias("m"),
             ).first()
-            notify(spec.name)
-            return stored, (int(row.n), int(row.c), int(row.m))
+            notify(name)
+            return stored, (int(row.n), int(row.c), int(row.m)), path
 
         # The six dimensions depend only on staging, so they load side by side.
         tasks = {spec.name: (lambda s=spec: load(s)) for spec in DIMENSIONS}
@@ -144,6 +155,7 @@ class Warehouse:
         results = run_parallel(tasks)
         dims = {spec.name: results[spec.name][0] for spec in DIMENSIONS}
         counts = {spec.name: results[spec.name][1] for spec in DIMENSIONS}
+        paths = {spec.name: results[spec.name][2] for spec in DIMENSIONS}
 
         stored = self.fact()
         sizes = {name: c[1] for name, c in counts.items()}
@@ -156,10 +168,11 @@ class Warehouse:
         extra = {f"{n}_rows": c[0] for n, c in counts.items()}
         extra.update({f"{n}_current": c[1] for n, c in counts.items()})
         extra.update({f"{n}_max_sk": c[2] for n, c in counts.items()})
+        extra.update({f"{n}_path": p for n, p in paths.items()})
         extra["fact_sales_rows"] = stored_count + new_count
         extra["fact_sales_new"] = new_count
         extra["max_sale_sk"] = max_sale + new_count
-        self.store.commit(run_id, ts, "refresh", run_dir, extra)
+        self.store.commit(run_id, ts, "refresh", run_dir, extra, based_on=base)
 
         publish_view(self.mart())
         summary = [(n, counts[n][0], counts[n][1]) for n in counts] + [("fact_sales", stored_count + new_count, None)]

@@ -44,12 +44,19 @@ STREAM_FACT_COLUMNS = (
 )
 
 
-def read_table_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one source table (``<name>.parquet`` or ``<name>/``) as they land."""
+def read_table_stream(
+    spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1, pattern: str | None = None
+) -> DataFrame:
+    """Stream one source table's Parquet files from ``source_dir`` as they land.
+
+    Files are matched by name (``<name>.parquet`` unless ``pattern`` says
+    otherwise, e.g. ``*_order_items.parquet`` for an arrival folder); each
+    micro-batch takes at most ``files_per_batch`` new files.
+    """
     return (
         spark.readStream.schema(RAW_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", pattern or f"{name}.parquet")
         .parquet(source_dir)
     )
 
