@@ -20,7 +20,7 @@ from starmart.functions.columns import (
     timestamp_text_ok,
 )
 from starmart.operators.dedup import dedup_by_key
-from starmart.operators.quality import check_foreign_key, violations
+from starmart.operators.quality import check_foreign_key, row_key, violations
 from starmart.operators.quantiles import lower_quantile
 from starmart.plans.facts import review_score_by_order
 from starmart.schemas import (
@@ -54,18 +54,67 @@ def dedup_reviews_raw(raw_reviews: DataFrame) -> DataFrame:
     return dedup_by_key(raw_reviews, "review_id", order)
 
 
+def _row_checks(raw: dict[str, DataFrame]) -> dict[str, list[tuple[str, str, Column, Column | None]]]:
+    """Per table, the row-level checks: (check, column, failing condition, offending value)."""
+    checks: dict[str, list] = {t: [] for t in raw}
+    for table, key in PRIMARY_KEYS.items():
+        for c in key:
+            checks[table].append(("not_null", c, F.col(c).isNull(), None))
+    for c in ORDER_TIME_COLUMNS:
+        checks["shop_orders"].append(("type", c, ~timestamp_text_ok(c), F.col(c)))
+    for c in PRODUCT_MEASURES:
+        checks["products"].append(("type", c, ~integer_text_ok(c), F.col(c)))
+    for c, ok in (
+        ("review_score", integer_text_ok),
+        ("review_creation_date", timestamp_text_ok),
+        ("review_answer_timestamp", timestamp_text_ok),
+    ):
+        checks["order_reviews"].append(("type", c, ~ok(strip_non_ascii(c)), F.col(c)))
+    for table, cols in WIDTH_COLUMNS.items():
+        for c, width in cols:
+            checks[table].append(("width", c, F.length(F.col(c)) > width, F.col(c)))
+    return checks
+
+
 def validate_sources(raw: dict[str, DataFrame]) -> DataFrame:
     """Every violation of declared keys, references, types and widths in the raw sources.
 
     One row per (table, check, column, row key); repeated rows give one row.
-    Checks run as independent scans, anti-joins and aggregations and are
-    combined with a union, so one pass of each table per check family.
+    Row-level checks (NULL keys, types, widths) come out of a single scan per
+    table: each row carries an array of its failed checks, which is exploded.
+    Repeated keys are an aggregation and references an anti-join per pair.
     """
     parts: list[DataFrame] = []
-    # not_null: NULL primary key columns.
-    for table, key in PRIMARY_KEYS.items():
-        for c in key:
-            parts.append(violations(raw[table].where(F.col(c).isNull()), table, "not_null", c, key, None))
+    for table, checks in _row_checks(raw).items():
+        if not checks:
+            continue
+        key = PRIMARY_KEYS.get(table, ("geolocation_zip_code_prefix",))
+        failed = F.filter(
+            F.array(
+                *[
+                    F.when(
+                        cond,
+                        F.struct(
+                            F.lit(check).alias("check_name"),
+                            F.lit(column).alias("column_name"),
+                            (value if value is not None else F.lit(None)).cast("string").alias("value"),
+                        ),
+                    )
+                    for check, column, cond, value in checks
+                ]
+            ),
+            lambda v: v.isNotNull(),
+        )
+        rows = raw[table].select(row_key(key).alias("row_key"), F.explode(failed).alias("v"))
+        parts.append(
+            rows.select(
+                F.lit(table).alias("table_name"),
+                F.col("v.check_name").alias("check_name"),
+                F.col("v.column_name").alias("column_name"),
+                "row_key",
+                F.col("v.value").alias("value"),
+            )
+        )
     # unique: repeated primary key values (review ids are deduplicated instead).
     for table, key in PRIMARY_KEYS.items():
         if table == "order_reviews":
@@ -74,30 +123,8 @@ def validate_sources(raw: dict[str, DataFrame]) -> DataFrame:
         for c in key:
             present = present & F.col(c).isNotNull()
         dup = raw[table].where(present).groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-        keytext = "|".join(key)
-        parts.append(violations(dup, table, "unique", keytext, key, F.concat_ws("|", *[F.col(c).cast("string") for c in key])))
-    # type: text the import cannot type.
-    orders = raw["shop_orders"]
-    for c in ORDER_TIME_COLUMNS:
-        parts.append(violations(orders.where(~timestamp_text_ok(c)), "shop_orders", "type", c, ("order_id",), F.col(c)))
-    products = raw["products"]
-    for c in PRODUCT_MEASURES:
-        parts.append(violations(products.where(~integer_text_ok(c)), "products", "type", c, ("product_id",), F.col(c)))
-    reviews = raw["order_reviews"]
-    review_checks = (
-        ("review_score", integer_text_ok),
-        ("review_creation_date", timestamp_text_ok),
-        ("review_answer_timestamp", timestamp_text_ok),
-    )
-    for c, ok in review_checks:
-        bad = reviews.where(~ok(strip_non_ascii(c)))
-        parts.append(violations(bad, "order_reviews", "type", c, ("review_id",), F.col(c)))
-    # width: postal prefixes over ten characters, states over two.
-    for table, cols in WIDTH_COLUMNS.items():
-        key = PRIMARY_KEYS.get(table, ("geolocation_zip_code_prefix",))
-        for c, width in cols:
-            bad = raw[table].where(F.length(F.col(c)) > width)
-            parts.append(violations(bad, table, "width", c, key, F.col(c)))
+        text = F.concat_ws("|", *[F.col(c).cast("string") for c in key])
+        parts.append(violations(dup, table, "unique", "|".join(key), key, text))
     # foreign_key: references absent from the raw parent.
     for child, column, parent, parent_col in REFERENCES:
         bad = check_foreign_key(raw[child], column, raw[parent], parent_col)

@@ -61,6 +61,13 @@ def category_share_by_state(mart: Mart) -> DataFrame:
     return cells.select("state", "category", "total_sales", share.alias("share"))
 
 
+def customer_leaderboard(mart: Mart, k: int = 10) -> DataFrame:
+    """The largest buyers for the dashboard: the same rows as the top-customers report."""
+    from starmart.plans.reports import top_customers
+
+    return top_customers(mart, k)
+
+
 def order_values(mart: Mart) -> DataFrame:
     """One row per order: its value (sum of its sales) and its dominant payment type."""
     per_order = mart.fact.groupBy("order_id", "payment_sk").agg(F.sum("sale_amount").alias("order_value"))

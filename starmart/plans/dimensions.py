@@ -74,6 +74,11 @@ def calendar_bounds(start: str = CALENDAR_START, days: int = CALENDAR_DAYS) -> t
     return first, F.date_add(first, days)
 
 
+def date_spine(spark, start: str = CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
+    """The fixed calendar as a table: ``start`` plus 0..``days`` days (11,001 dates by default)."""
+    return spark.range(days + 1).select(F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("date"))
+
+
 def date_snapshot(orders: DataFrame, start: str = CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
     """Distinct purchase dates inside the fixed calendar, with parts and English names.
 

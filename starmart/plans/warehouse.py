@@ -116,11 +116,7 @@ class Warehouse:
         run_id, run_dir = self.store.begin(ts, "refresh")
         notify = on_table_written or (lambda _name: None)
 
-        def stage(name: str) -> DataFrame:
-            typed[name].write.mode("overwrite").parquet(f"{run_dir}/staging/{name}")
-            return spark.read.schema(typed[name].schema).parquet(f"{run_dir}/staging/{name}")
-
-        staged = run_parallel({name: (lambda n=name: stage(n)) for name in SOURCE_TABLES})
+        staged = stage_sources(typed, f"{run_dir}/staging")
 
         previous = self.dims()
         last = self._refreshes()[-1].extra if previous else {}
@@ -189,6 +185,21 @@ class Warehouse:
         return self.spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+def stage_sources(typed: dict[str, DataFrame], staging_dir: str) -> dict[str, DataFrame]:
+    """Snapshot the typed sources for one run (written side by side) and read them back.
+
+    The run then reads only its own snapshot, so sources that change while it
+    runs cannot mix two states into one refresh.
+    """
+    spark = next(iter(typed.values())).sparkSession
+
+    def stage(name: str) -> DataFrame:
+        typed[name].write.mode("overwrite").parquet(f"{staging_dir}/{name}")
+        return spark.read.schema(typed[name].schema).parquet(f"{staging_dir}/{name}")
+
+    return run_parallel({name: (lambda n=name: stage(n)) for name in SOURCE_TABLES})
+
+
 def sales_wide(mart: Mart) -> DataFrame:
     """Every fact with the attributes of the dimension rows its keys name (current or not).
 

@@ -101,3 +101,17 @@ def test_lower_median_matches_brute_force(spark, rows):
             assert g not in got
         else:
             assert got[g] == vals[math.ceil(len(vals) / 2) - 1]
+
+
+def test_calendar_spine_and_table_helpers(spark, scratch):
+    from starmart.plans.dimensions import date_spine
+    from starmart.sources.tables import table_append, table_create
+
+    spine = date_spine(spark)
+    bounds = spine.agg(F.min("date"), F.max("date"), F.count("date")).first()
+    assert (str(bounds[0]), str(bounds[1]), bounds[2]) == ("2010-01-01", "2040-02-13", 11001)
+    path = f"{scratch}/t"
+    assert table_create(spark, path, "k string, v int").count() == 0
+    table_append(spark.createDataFrame([("a", 1)], "k string, v int"), path)
+    assert table_create(spark, path, "k string, v int").count() == 1
+    assert table_create(spark, path, "k string, v int", replace=True).count() == 0
