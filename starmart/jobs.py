@@ -96,6 +96,13 @@ def import_reviews_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed_sources(spark, source_dir)["order_reviews"]
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows rejected by the import and by the warehouse refresh, per table, reason and column."""
+    typed_sources(spark, source_dir)
+    rejected = imports.latest_quarantine(spark, import_root(spark, source_dir))
+    return imports.quarantine_summary(rejected, warehouse_for(spark, source_dir).quarantine())
+
+
 def dedup_reviews_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.dedup_reviews_raw(read_table(spark, source_dir, "order_reviews"))
 
@@ -225,6 +232,10 @@ def average_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.average_spend(mart(spark, source_dir))
 
 
+def customer_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.customer_leaderboard(mart(spark, source_dir))
+
+
 def category_sales_english(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.category_sales_english(mart(spark, source_dir), read_table(spark, source_dir, "category_names"))
 

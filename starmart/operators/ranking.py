@@ -13,7 +13,8 @@ distributed way:
    multiplicities inside each block plus the total of all earlier blocks
    (a table with one row per block) gives how many rows rank strictly
    ahead of each value;
-4. join the ranks back on the value.
+4. join the ranks back on the value, broadcasting the ranks when the number
+   of distinct values (known from step 2) is small.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import positional_index
+from starmart.operators.joins import maybe_broadcast
+from starmart.operators.keys import positional_index_counted
 
 BLOCK_ROWS = 200_000
 
@@ -36,7 +38,7 @@ def competition_rank(
     """
     order = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
     distinct_values = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
-    numbered = positional_index(distinct_values, [order], "__pos")
+    numbered, distinct_count = positional_index_counted(distinct_values, [order], "__pos")
     numbered = numbered.withColumn("__block", F.floor((F.col("__pos") - 1) / F.lit(block_rows)))
     in_block = Window.partitionBy("__block").orderBy("__pos").rowsBetween(Window.unboundedPreceding, -1)
     numbered = numbered.withColumn("__ahead_in_block", F.coalesce(F.sum("__n").over(in_block), F.lit(0)))
@@ -47,12 +49,15 @@ def competition_rank(
     ranks = numbered.join(F.broadcast(blocks.select("__block", "__ahead_blocks")), "__block").select(
         F.col(value), (F.col("__ahead_blocks") + F.col("__ahead_in_block") + 1).cast("int").alias(rank_col)
     )
+    # Many rows can share one value (a hot key); when the distinct values are few
+    # enough, broadcasting them avoids shuffling the rows by value at all.
+    ranks = maybe_broadcast(ranks, distinct_count)
     return df.join(ranks, df[value].eqNullSafe(ranks[value]), "inner").drop(ranks[value])
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank_col: str) -> DataFrame:
     """Dense rank by descending ``value`` over the whole table, distributed as above."""
     distinct_values = df.select(value).distinct()
-    numbered = positional_index(distinct_values, [F.col(value).desc_nulls_first()], rank_col)
-    ranks = numbered.select(F.col(value), F.col(rank_col).cast("int"))
+    numbered, distinct_count = positional_index_counted(distinct_values, [F.col(value).desc_nulls_first()], rank_col)
+    ranks = maybe_broadcast(numbered.select(F.col(value), F.col(rank_col).cast("int")), distinct_count)
     return df.join(ranks, df[value].eqNullSafe(ranks[value]), "inner").drop(ranks[value])

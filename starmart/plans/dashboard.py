@@ -62,10 +62,23 @@ def category_share_by_state(mart: Mart) -> DataFrame:
 
 
 def customer_leaderboard(mart: Mart, k: int = 10) -> DataFrame:
-    """The largest buyers for the dashboard: the same rows as the top-customers report."""
-    from starmart.plans.reports import top_customers
+    """The ``k`` largest buyers with their rank, distinct orders and mean order value.
 
-    return top_customers(mart, k)
+    Same buyers, totals and ranks as the top-customers report; the rank
+    window sees only the ``k`` rows kept.
+    """
+    from starmart.plans.reports import buyer_totals
+
+    order = [F.col("total_sales").desc_nulls_first(), F.col("customer_unique_id").asc_nulls_last()]
+    top = buyer_totals(mart).orderBy(*order).limit(k)
+    w = Window.orderBy(F.col("total_sales").desc_nulls_first())
+    return top.select(
+        "customer_unique_id",
+        "total_sales",
+        F.rank().over(w).cast("int").alias("sales_rank"),
+        "order_count",
+        exact_mean_2dp(F.col("total_sales"), F.col("order_count"), 16).alias("avg_order_value"),
+    ).orderBy(*order)
 
 
 def order_values(mart: Mart) -> DataFrame:
@@ -243,3 +256,13 @@ SELECT CASE WHEN n.product_category_name IS NOT NULL THEN n.product_category_nam
   CAST(count(DISTINCT w.order_id) AS BIGINT) AS order_count
 FROM w_wide w LEFT JOIN category_names n ON w.product_category_name = n.product_category_name
 GROUP BY 1""")
+
+
+CUSTOMER_LEADERBOARD_SQL = _wide_sql(f""", b AS (
+  SELECT customer_unique_id, sum(sale_amount) AS total, count(DISTINCT order_id) AS orders
+  FROM w_wide WHERE customer_id IS NOT NULL GROUP BY customer_unique_id
+)
+SELECT customer_unique_id, CAST(total AS DECIMAL(22,2)) AS total_sales,
+  CAST(rank() OVER (ORDER BY total DESC NULLS FIRST) AS INTEGER) AS sales_rank, CAST(orders AS BIGINT) AS order_count,
+  {_mean('total', 'orders', 16)} AS avg_order_value
+FROM b ORDER BY total DESC NULLS FIRST, customer_unique_id ASC NULLS LAST LIMIT 10""")

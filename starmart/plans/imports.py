@@ -303,6 +303,28 @@ def import_counts(raw: dict[str, DataFrame], loaded: dict[str, DataFrame], quara
     )
 
 
+def quarantine_summary(import_quarantine: DataFrame, warehouse_quarantine: DataFrame | None = None) -> DataFrame:
+    """Rejected rows per stage, table, reason and column, with one example key, for monitoring."""
+    parts = import_quarantine.select("table_name", "reason", "column_name", "row_key").withColumn(
+        "stage", F.lit("import")
+    )
+    if warehouse_quarantine is not None:
+        parts = parts.unionByName(
+            warehouse_quarantine.select("table_name", "reason", "column_name", "row_key").withColumn(
+                "stage", F.lit("warehouse")
+            )
+        )
+    return parts.groupBy("stage", "table_name", "reason", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("row_key").alias("sample_row_key")
+    )
+
+
+def latest_quarantine(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """Rejected rows of the newest committed import, or None."""
+    commit = VersionedStore(spark, store_root).latest("import")
+    return spark.read.parquet(f"{commit.path}/quarantine") if commit else None
+
+
 def latest_import(spark: SparkSession, store_root: str) -> dict[str, DataFrame] | None:
     """The typed tables of the newest committed import, or None."""
     commit = VersionedStore(spark, store_root).latest("import")

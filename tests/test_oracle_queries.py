@@ -46,6 +46,7 @@ CASES = {
     "sales_by_location": dashboard.SALES_BY_LOCATION_SQL,
     "average_spend": dashboard.AVERAGE_SPEND_SQL,
     "category_sales_english": dashboard.CATEGORY_SALES_ENGLISH_SQL,
+    "customer_leaderboard": dashboard.CUSTOMER_LEADERBOARD_SQL,
     "order_stage_durations": analytics.ORDER_STAGE_DURATIONS_SQL,
     "delivery_delay_by_state": analytics.DELIVERY_DELAY_BY_STATE_SQL,
     "seller_performance": analytics.SELLER_PERFORMANCE_SQL,

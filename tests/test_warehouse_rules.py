@@ -279,3 +279,21 @@ def test_validation_lists_each_violation_once(spark):
     assert ("order_items", "foreign_key", "order_id", "o9|1", "o9") in got
     assert ("products", "type", "product_name_length", "p1", "2600.0") in got
     assert len(got) == 8
+
+
+def test_quarantine_summary_counts_rejects_per_reason(spark, scratch):
+    from starmart.plans.imports import latest_quarantine, quarantine_summary
+
+    raw = sources(
+        spark,
+        customers=[("c1", "u1", "01000", "x", "SP"), ("c2", "u2", "01000-123456", "y", "SP")],
+        shop_orders=[order("o1"), order("o2", purchase="2018-02-30 10:00:00"), order("o3", customer="ghost")],
+    )
+    wh = refreshed(spark, scratch, raw)
+    summary = quarantine_summary(latest_quarantine(spark, f"{scratch}/import"), wh.quarantine())
+    got = {(r.stage, r.table_name, r.reason, r.column_name): (r.rows, r.sample_row_key) for r in summary.collect()}
+    assert got == {
+        ("import", "shop_orders", "type", "order_purchase_timestamp"): (1, "o2"),
+        ("import", "shop_orders", "foreign_key", "customer_id"): (1, "o3"),
+        ("warehouse", "customers", "width", "customer_zip_code_prefix"): (1, "c2"),
+    }
