@@ -64,7 +64,8 @@ def warehouse_for(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RU
     wh = Warehouse(spark, root)
     if not wh.committed():
         try:
-            wh.refresh(typed_sources(spark, source_dir), run_ts)
+            # Typed tables of a committed import are never rewritten, so staging records their files.
+            wh.refresh(typed_sources(spark, source_dir), run_ts, sources_immutable=True)
         except CommitConflict:
             # Another job built the same warehouse first; use its committed result.
             wh = Warehouse(spark, root)
@@ -85,14 +86,17 @@ def import_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def import_orders_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders of the committed import: five times typed, rejected rows left out."""
     return typed_sources(spark, source_dir)["shop_orders"]
 
 
 def import_products_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products of the committed import: seven measures typed, malformed rows left out."""
     return typed_sources(spark, source_dir)["products"]
 
 
 def import_reviews_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews of the committed import: cleaned, typed, one per review id."""
     return typed_sources(spark, source_dir)["order_reviews"]
 
 
@@ -104,10 +108,12 @@ def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedup_reviews_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One raw review row per review id, the one answered last."""
     return analytics.dedup_reviews_raw(read_table(spark, source_dir, "order_reviews"))
 
 
 def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every key, reference, type and width violation in the raw sources."""
     return analytics.validate_sources(read_sources(spark, source_dir))
 
 
@@ -115,22 +121,27 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dominant_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: type of the largest single payment and greatest installment count."""
     return facts.dominant_payment(typed_sources(spark, source_dir)["order_payments"])
 
 
 def review_score_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score per order, exact and rounded to two places."""
     return facts.review_score_by_order(typed_sources(spark, source_dir)["order_reviews"])
 
 
 def postal_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per postal prefix: least city and state, mean coordinates, point count."""
     return dimensions.postal_centroids(read_table(spark, source_dir, "geolocation"))
 
 
 def max_installments_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Greatest installment count and payment count per payment type."""
     return dimensions.max_installments_by_type(read_table(spark, source_dir, "order_payments"))
 
 
 def translate_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product with its English category name (original kept on a miss)."""
     return dashboard.translate_categories(
         typed_sources(spark, source_dir)["products"], read_table(spark, source_dir, "category_names")
     )
@@ -144,34 +155,42 @@ def _dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension after the first refresh."""
     return _dimension(spark, source_dir, "dim_customer")
 
 
 def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension after the first refresh."""
     return _dimension(spark, source_dir, "dim_product")
 
 
 def load_dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller dimension after the first refresh."""
     return _dimension(spark, source_dir, "dim_seller")
 
 
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension after the first refresh (purchase dates inside the calendar)."""
     return _dimension(spark, source_dir, "dim_date")
 
 
 def load_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location dimension after the first refresh (postal centroids)."""
     return _dimension(spark, source_dir, "dim_location")
 
 
 def load_dim_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment dimension after the first refresh."""
     return _dimension(spark, source_dir, "dim_payment")
 
 
 def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact after the first refresh, one row per order item."""
     return mart(spark, source_dir).fact
 
 
 def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide sales view (also registered as the temp view sales_wide)."""
     view = wide_view(mart(spark, source_dir))
     view.createOrReplaceTempView("sales_wide")
     return view
@@ -186,26 +205,32 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by year, month and state with subtotals."""
     return reports.sales_rollup(mart(spark, source_dir))
 
 
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by category, state and year over all eight grouping sets."""
     return reports.sales_cube(mart(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest buyers and their rank among all buyers."""
     return reports.top_customers(mart(spark, source_dir))
 
 
 def state_category_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per state and category, ranked within the state."""
     return reports.state_category_ranking(mart(spark, source_dir))
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean sale per month with previous, next and change."""
     return reports.monthly_trend(mart(spark, source_dir))
 
 
 def sales_total_by_buyer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every buyer's total, distinct orders and rank."""
     return reports.sales_total_by_buyer(mart(spark, source_dir))
 
 
@@ -213,30 +238,37 @@ def sales_total_by_buyer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard: sales, freight, orders and items per year and month."""
     return dashboard.sales_over_time(mart(spark, source_dir))
 
 
 def category_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard: sales per state and category and the category's share."""
     return dashboard.category_share_by_state(mart(spark, source_dir))
 
 
 def order_value_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard: orders and mean order value per dominant payment type."""
     return dashboard.order_value_by_payment(mart(spark, source_dir))
 
 
 def sales_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard map: sales and orders per buyer postal prefix."""
     return dashboard.sales_by_location(mart(spark, source_dir))
 
 
 def average_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard: mean spend per order and per buyer."""
     return dashboard.average_spend(mart(spark, source_dir))
 
 
 def customer_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard: the ten largest buyers with orders and mean order value."""
     return dashboard.customer_leaderboard(mart(spark, source_dir))
 
 
 def category_sales_english(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, items and orders per English category name."""
     return dashboard.category_sales_english(mart(spark, source_dir), read_table(spark, source_dir, "category_names"))
 
 
@@ -244,58 +276,70 @@ def category_sales_english(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly lower-median hours of approval, carrier and delivery stages."""
     return analytics.order_stage_durations(typed_sources(spark, source_dir)["shop_orders"])
 
 
 def review_comment_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews, titled and commented reviews and message length per score."""
     return analytics.review_comment_rates(typed_sources(spark, source_dir)["order_reviews"])
 
 
 def payment_item_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments do not match item prices plus freight."""
     t = typed_sources(spark, source_dir)
     return analytics.payment_item_mismatch(t["shop_orders"], t["order_items"], t["order_payments"])
 
 
 def delivery_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered and late orders and mean delivery days per state and month."""
     t = typed_sources(spark, source_dir)
     return analytics.delivery_delay_by_state(t["shop_orders"], t["customers"])
 
 
 def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: items, orders, sales, freight, review score, late hand-overs."""
     t = typed_sources(spark, source_dir)
     return analytics.seller_performance(t["order_items"], t["shop_orders"], t["order_reviews"])
 
 
 def freight_ratio_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight relative to price per product category."""
     t = typed_sources(spark, source_dir)
     return analytics.freight_ratio_by_category(t["order_items"], t["products"])
 
 
 def review_score_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews, mean score and low-score share by delivery lateness."""
     t = typed_sources(spark, source_dir)
     return analytics.review_score_by_delivery(t["order_reviews"], t["shop_orders"])
 
 
 def repeat_buyer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers per first-purchase month and how many ordered again."""
     t = typed_sources(spark, source_dir)
     return analytics.repeat_buyer_cohorts(t["shop_orders"], t["customers"])
 
 
 def payment_installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, orders and values per payment type and installments."""
     return analytics.payment_installment_profile(typed_sources(spark, source_dir)["order_payments"])
 
 
 def seller_buyer_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items, sales and mean freight between seller and buyer states."""
     t = typed_sources(spark, source_dir)
     return analytics.seller_buyer_state_flows(t["order_items"], t["shop_orders"], t["customers"], t["sellers"])
 
 
 def buyer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per buyer."""
     t = typed_sources(spark, source_dir)
     return analytics.buyer_rfm(t["shop_orders"], t["customers"], t["order_items"])
 
 
 def orders_missing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders without items, payments or purchase time."""
     t = typed_sources(spark, source_dir)
     return analytics.orders_missing_lines(t["shop_orders"], t["order_items"], t["order_payments"])
 
@@ -304,15 +348,18 @@ def orders_missing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per state and month (HLL sketch)."""
     t = typed_sources(spark, source_dir)
     return approx.approx_distinct_buyers_by_state_month(t["shop_orders"], t["customers"])
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate order-value percentiles per dominant payment type."""
     return approx.approx_order_value_quantiles(mart(spark, source_dir))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with at least one percent of all items sold."""
     return approx.approx_top_products(read_table(spark, source_dir, "order_items"))
 
 
@@ -345,8 +392,8 @@ def refresh_warehouse_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh a new warehouse, then rerun it on the same sources a month later; final counts."""
     typed = typed_sources(spark, source_dir)
     wh = Warehouse(spark, scratch_dir(spark, "marts"))
-    wh.refresh(typed, DEFAULT_RUN)
-    return wh.refresh(typed, "2024-02-01 00:00:00")
+    wh.refresh(typed, DEFAULT_RUN, sources_immutable=True)
+    return wh.refresh(typed, "2024-02-01 00:00:00", sources_immutable=True)
 
 
 def monthly_incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -380,6 +427,7 @@ def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream order items into running totals per purchase month."""
     base = scratch_dir(spark, "streams")
     query = streams.start_monthly_sales(
         streams.read_table_stream(spark, source_dir, "order_items"),
@@ -396,6 +444,7 @@ def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_review_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream raw reviews into the latest-answer-per-review table."""
     base = scratch_dir(spark, "streams")
     query = streams.start_review_latest(
         streams.read_table_stream(spark, source_dir, "order_reviews"), f"{base}/reviews", f"{base}/checkpoint"
@@ -405,6 +454,7 @@ def stream_review_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_customer_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream customers into the history-keeping customer dimension."""
     base = scratch_dir(spark, "streams")
     table = DimensionTable(spark, f"{base}/dim_customer", DIM_CUSTOMER)
     query = streams.start_customer_dim_upsert(
@@ -425,6 +475,7 @@ def stream_customer_dim_upsert(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stream_daily_orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream raw orders, typed on the way, into counts per day and status."""
     base = scratch_dir(spark, "streams")
     query = streams.start_daily_orders_by_status(
         streams.read_table_stream(spark, source_dir, "shop_orders"),
@@ -443,15 +494,18 @@ def stream_daily_orders_by_status(spark: SparkSession, source_dir: str) -> DataF
 
 
 def demand_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast monthly item demand per category for the next three months."""
     t = typed_sources(spark, source_dir)
     return insights.demand_forecast_by_category(t["order_items"], t["shop_orders"], t["products"])
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RFM scores and a campaign segment per buyer."""
     t = typed_sources(spark, source_dir)
     return insights.customer_segments(t["shop_orders"], t["customers"], t["order_items"])
 
 
 def price_adjustment_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suggested price per product against its category's medians."""
     t = typed_sources(spark, source_dir)
     return insights.price_adjustment_suggestions(t["order_items"], t["products"], t["shop_orders"])

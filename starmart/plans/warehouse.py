@@ -103,12 +103,16 @@ class Warehouse:
         run_ts,
         calendar_start: str = CALENDAR_START,
         on_table_written: Callable[[str], None] | None = None,
+        sources_immutable: bool = False,
     ) -> DataFrame:
         """Run one refresh at ``run_ts`` and commit it; returns per-table row counts.
 
         ``on_table_written`` is called with each warehouse table's name once it
         is written (progress reporting); an exception raised there stops the
         run before its commit, leaving the committed state untouched.
+        ``sources_immutable`` declares the typed tables plain scans of files
+        that are never rewritten (a committed import), so staging records the
+        files instead of copying them.
         """
         spark = self.spark
         ts = run_time_text(run_ts)
@@ -116,7 +120,7 @@ class Warehouse:
         run_id, run_dir = self.store.begin(ts, "refresh")
         notify = on_table_written or (lambda _name: None)
 
-        staged = stage_sources(typed, f"{run_dir}/staging")
+        staged = stage_sources(typed, f"{run_dir}/staging", by_reference=sources_immutable)
 
         previous = self.dims()
         last = self._refreshes()[-1].extra if previous else {}
@@ -185,13 +189,27 @@ class Warehouse:
         return self.spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def stage_sources(typed: dict[str, DataFrame], staging_dir: str) -> dict[str, DataFrame]:
-    """Snapshot the typed sources for one run (written side by side) and read them back.
+def stage_sources(typed: dict[str, DataFrame], staging_dir: str, by_reference: bool = False) -> dict[str, DataFrame]:
+    """Snapshot the typed sources for one run and return the snapshot.
 
     The run then reads only its own snapshot, so sources that change while it
-    runs cannot mix two states into one refresh.
+    runs cannot mix two states into one refresh. By default each table is
+    copied (written side by side). With ``by_reference`` the sources must be
+    plain scans of immutable files (a committed import): the snapshot is the
+    list of those files, written to ``<staging_dir>/manifest``, and the run
+    reads exactly them, so no source data is copied.
     """
     spark = next(iter(typed.values())).sparkSession
+    if by_reference:
+        files = {name: sorted(typed[name].inputFiles()) for name in SOURCE_TABLES}
+        rows = [(name, f) for name, fs in files.items() for f in fs]
+        spark.createDataFrame(rows, "table_name string, file string").coalesce(1).write.mode("overwrite").json(
+            f"{staging_dir}/manifest"
+        )
+        return {
+            name: spark.read.schema(typed[name].schema).parquet(*files[name]) if files[name] else typed[name]
+            for name in SOURCE_TABLES
+        }
 
     def stage(name: str) -> DataFrame:
         typed[name].write.mode("overwrite").parquet(f"{staging_dir}/{name}")
