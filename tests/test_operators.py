@@ -115,3 +115,15 @@ def test_calendar_spine_and_table_helpers(spark, scratch):
     table_append(spark.createDataFrame([("a", 1)], "k string, v int"), path)
     assert table_create(spark, path, "k string, v int").count() == 1
     assert table_create(spark, path, "k string, v int", replace=True).count() == 0
+
+
+def test_lower_quantile_with_few_buckets_and_a_hot_group(spark):
+    rng = random.Random(11)
+    rows = [("hot", float(rng.randint(-500, 500))) for _ in range(3000)] + [("cold", float(v)) for v in (5, 1, 3)]
+    rows += [("hot", None), (None, 2.0), (None, 2.0), ("flat", 7.0), ("flat", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for q in (0.01, 0.5, 0.9, 1.0):
+        got = {r.g: r.m for r in lower_quantile(df, ["g"], "v", q, "m", buckets=8).collect()}
+        for g in ("hot", "cold", "flat", None):
+            vals = sorted(v for gg, v in rows if gg == g and v is not None)
+            assert got[g] == vals[max(1, math.ceil(q * len(vals))) - 1], (g, q)
