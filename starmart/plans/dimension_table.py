@@ -1,7 +1,8 @@
 """A stored history-keeping dimension that snapshots are merged into, one run at a time.
 
 Each merge writes the dimension's full new state to a fresh run directory and
-commits it; a merge that fails leaves the committed state untouched. Runs can
+commits it; a merge that fails leaves the committed state untouched, and a
+merge that changes nothing commits without rewriting any file. Runs can
 carry a caller-chosen id (for example a stream's batch id): merging under an
 id that is already committed does nothing, so replays are harmless.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.columns import run_time_text
-from starmart.operators.scd2 import scd2_merge
+from starmart.operators.scd2 import scd2_merge_counted
 from starmart.operators.storage import VersionedStore
 from starmart.schemas import DimSpec
 
@@ -37,7 +38,13 @@ class DimensionTable:
         ts = run_time_text(run_ts)
         base = self.store.head()
         run_id, run_dir = self.store.begin(ts, self.spec.name)
-        merged = scd2_merge(self.current(), snapshot, self.spec, ts)
-        merged.write.mode("overwrite").parquet(run_dir)
+        previous = self.store.latest(self.spec.name)
+        stored = self.current()
+        merged, opened = scd2_merge_counted(stored, snapshot, self.spec, ts)
+        if stored is not None and opened == 0:
+            # Nothing opened means nothing closed: record the merge, keep the files.
+            run_dir = previous.path
+        else:
+            merged.write.mode("overwrite").parquet(run_dir)
         self.store.commit(run_id, ts, self.spec.name, run_dir, {"merge_id": merge_id or run_id}, based_on=base)
         return self.spark.read.parquet(run_dir)
