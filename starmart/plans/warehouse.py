@@ -159,8 +159,11 @@ class Warehouse:
 
         stored = self.fact()
         sizes = {name: c[1] for name, c in counts.items()}
-        stored_count = int(last.get("fact_sales_rows", 0))
-        max_sale = int(last.get("max_sale_sk", 0))
+        stored_count = int(last["fact_sales_rows"]) if "fact_sales_rows" in last else (stored.count() if stored else 0)
+        if "max_sale_sk" in last or stored is None:
+            max_sale = int(last.get("max_sale_sk", 0))
+        else:
+            max_sale = int(stored.agg(F.coalesce(F.max("sale_sk"), F.lit(0))).first()[0])
         facts, new_count = new_facts_counted(staged, dims, ts, stored, sizes, max_sale)
         facts.write.mode("overwrite").parquet(f"{self.root}/fact_sales/load_id={run_id}")
         notify("fact_sales")
