@@ -223,11 +223,24 @@ def read_latest_version(spark: SparkSession, root: str, schema: str) -> DataFram
 # -- reviews ---------------------------------------------------------------------------------
 
 
-def start_review_latest(reviews: DataFrame, table_dir: str, checkpoint: str) -> StreamingQuery:
-    """Merge raw reviews into a per-review-id table; each batch writes its own deduplicated delta."""
+COMPACT_EVERY = 20
+
+
+def start_review_latest(
+    reviews: DataFrame, table_dir: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    """Merge raw reviews into a per-review-id table.
+
+    Each batch writes its own deduplicated delta under its batch id (a replay
+    rewrites only that delta); every ``compact_every`` batches the merged
+    state so far is written once as a compaction, so reads never scan an
+    ever-growing list of deltas.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         dedup_reviews_raw(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_reviews(batch.sparkSession, table_dir, batch_id)
 
     return (
         reviews.writeStream.foreachBatch(write_batch)
@@ -237,12 +250,46 @@ def start_review_latest(reviews: DataFrame, table_dir: str, checkpoint: str) ->
     )
 
 
+def _review_parts(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame | None:
+    """Newest compaction (at or below ``upto``) plus the deltas written after it."""
+    deltas = read_parquet_or_none(spark, table_dir, _REVIEW_DELTA_SCHEMA)
+    compactions = read_parquet_or_none(spark, f"{table_dir}/_compacted", _REVIEW_COMPACTED_SCHEMA)
+    base_id = None
+    if compactions is not None:
+        ids = compactions.where(F.col("upto") <= upto) if upto is not None else compactions
+        base_id = ids.agg(F.max("upto")).first()[0]
+    parts = None
+    if base_id is not None:
+        parts = compactions.where(F.col("upto") == base_id).drop("upto")
+    if deltas is not None:
+        newer = deltas
+        if base_id is not None:
+            newer = newer.where(F.col("batch_id") > base_id)
+        if upto is not None:
+            newer = newer.where(F.col("batch_id") <= upto)
+        newer = newer.drop("batch_id")
+        parts = newer if parts is None else parts.unionByName(newer)
+    return parts
+
+
+def compact_reviews(spark: SparkSession, table_dir: str, upto: int) -> None:
+    """Write the merged table as of batch ``upto`` once; later reads start from it."""
+    parts = _review_parts(spark, table_dir, upto)
+    if parts is not None:
+        dedup_reviews_raw(parts).write.mode("overwrite").parquet(f"{table_dir}/_compacted/upto={upto}")
+
+
 def read_latest_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged table: the row answered last per review id over all deltas."""
-    stored = read_parquet_or_none(spark, table_dir)
-    if stored is None:
+    """The merged table: the row answered last per review id (newest compaction + later deltas)."""
+    parts = _review_parts(spark, table_dir)
+    if parts is None:
         return spark.createDataFrame([], RAW_SCHEMAS["order_reviews"])
-    return dedup_reviews_raw(stored.drop("batch_id"))
+    return dedup_reviews_raw(parts)
+
+
+_REVIEW_COLUMNS = ", ".join(f"{f.name} string" for f in RAW_SCHEMAS["order_reviews"].fields)
+_REVIEW_DELTA_SCHEMA = _REVIEW_COLUMNS + ", batch_id int"
+_REVIEW_COMPACTED_SCHEMA = _REVIEW_COLUMNS + ", upto int"
 
 
 # -- customer dimension -------------------------------------------------------------------------

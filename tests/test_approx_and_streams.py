@@ -98,9 +98,10 @@ def test_review_stream_equals_batch_dedup_after_restart(spark, data_dir, scratch
         spark.readStream.schema(RAW_SCHEMAS["order_reviews"]).option("maxFilesPerTrigger", 1)
         .option("pathGlobFilter", "*_order_reviews.parquet").parquet(landing)
     )
-    streams.run_to_end(streams.start_review_latest(reader, table, ckpt))
+    streams.run_to_end(streams.start_review_latest(reader, table, ckpt, compact_every=2))
     # A restart over the same checkpoint finds nothing new and changes nothing.
-    streams.run_to_end(streams.start_review_latest(reader, table, ckpt))
+    streams.run_to_end(streams.start_review_latest(reader, table, ckpt, compact_every=2))
+    assert os.path.isdir(f"{table}/_compacted/upto=1")
     got = Counter(tuple(r) for r in streams.read_latest_reviews(spark, table).collect())
     want = Counter(tuple(r) for r in dedup_reviews_raw(raw).collect())
     assert got == want
