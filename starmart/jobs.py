@@ -398,7 +398,9 @@ def refresh_warehouse_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill a new warehouse month by month; the resulting fact."""
-    wh = replay.replay_monthly(typed_sources(spark, source_dir), Warehouse(spark, scratch_dir(spark, "marts")))
+    wh = replay.replay_monthly(
+        typed_sources(spark, source_dir), Warehouse(spark, scratch_dir(spark, "marts")), sources_immutable=True
+    )
     return wh.fact().select("order_id", "order_item_id", "sale_amount", "freight_amount", "loaded_at")
 
 

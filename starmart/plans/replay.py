@@ -54,8 +54,12 @@ def purchase_months(orders: DataFrame) -> list[date]:
     return months
 
 
-def replay_monthly(typed: dict[str, DataFrame], warehouse: Warehouse) -> Warehouse:
-    """Refresh ``warehouse`` once per purchase month, resuming after its last committed run."""
+def replay_monthly(typed: dict[str, DataFrame], warehouse: Warehouse, sources_immutable: bool = False) -> Warehouse:
+    """Refresh ``warehouse`` once per purchase month, resuming after its last committed run.
+
+    ``sources_immutable``: the typed tables read only files that are never
+    rewritten (a committed import), so each run stages them by reference.
+    """
     months = purchase_months(typed["shop_orders"])
     done = warehouse.last_run_ts()
     for i, month in enumerate(months):
@@ -64,7 +68,9 @@ def replay_monthly(typed: dict[str, DataFrame], warehouse: Warehouse) -> Warehou
         if done is not None and run_ts <= done:
             continue
         last = i == len(months) - 1
-        warehouse.refresh(orders_until(typed, run_ts, include_untimed=last), run_ts)
+        warehouse.refresh(
+            orders_until(typed, run_ts, include_untimed=last), run_ts, sources_immutable=sources_immutable
+        )
     return warehouse
 
 

@@ -197,22 +197,19 @@ def stage_sources(typed: dict[str, DataFrame], staging_dir: str, by_reference: b
 
     The run then reads only its own snapshot, so sources that change while it
     runs cannot mix two states into one refresh. By default each table is
-    copied (written side by side). With ``by_reference`` the sources must be
-    plain scans of immutable files (a committed import): the snapshot is the
-    list of those files, written to ``<staging_dir>/manifest``, and the run
-    reads exactly them, so no source data is copied.
+    copied (written side by side). With ``by_reference`` the sources must read
+    only files that are never rewritten (a committed import, possibly
+    filtered): such a plan is already a fixed snapshot, so the run records the
+    files it reads in ``<staging_dir>/manifest`` and uses the plans as they
+    are, copying no source data.
     """
     spark = next(iter(typed.values())).sparkSession
     if by_reference:
-        files = {name: sorted(typed[name].inputFiles()) for name in SOURCE_TABLES}
-        rows = [(name, f) for name, fs in files.items() for f in fs]
+        rows = [(name, f) for name in SOURCE_TABLES for f in sorted(typed[name].inputFiles())]
         spark.createDataFrame(rows, "table_name string, file string").coalesce(1).write.mode("overwrite").json(
             f"{staging_dir}/manifest"
         )
-        return {
-            name: spark.read.schema(typed[name].schema).parquet(*files[name]) if files[name] else typed[name]
-            for name in SOURCE_TABLES
-        }
+        return {name: typed[name] for name in SOURCE_TABLES}
 
     def stage(name: str) -> DataFrame:
         typed[name].write.mode("overwrite").parquet(f"{staging_dir}/{name}")
