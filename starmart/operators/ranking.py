@@ -33,8 +33,8 @@ def competition_rank(
 ) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows whose ``value`` ranks strictly ahead.
 
-    Descending order puts NULL first (as SQL's ``ORDER BY ... DESC`` does in
-    the source database); ascending puts NULL last.
+    Descending order ranks NULL first and ascending order ranks it last, so a
+    NULL total counts as the largest.
     """
     order = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
     distinct_values = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
