@@ -20,7 +20,7 @@ from starmart.plans.dimension_table import DimensionTable
 from starmart.plans.warehouse import Mart, Warehouse, sales_wide as wide_view
 from starmart.schemas import DIM_CUSTOMER, REVIEW_TEXT_COLUMNS
 from starmart.sources import csv
-from starmart.sources.raw import read_sources, read_table, source_signature
+from starmart.sources.raw import read_sources, read_sources_csv, read_table, source_signature
 from starmart.streaming import streams
 
 DEFAULT_RUN = "2024-01-01 00:00:00"
@@ -85,6 +85,13 @@ def import_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts
 
 
+def import_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land, type, check and write the eight sources from <table>.csv extracts; per-table counts."""
+    raw = read_sources_csv(spark, source_dir)
+    counts, _ = imports.import_sources(spark, raw, f"{home(spark)}/imports-csv/{uuid.uuid4().hex}")
+    return counts
+
+
 def import_orders_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders of the committed import: five times typed, rejected rows left out."""
     return typed_sources(spark, source_dir)["shop_orders"]

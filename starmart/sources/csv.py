@@ -22,9 +22,17 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+# The CSV parser hands a bare empty field over as the configured null text and
+# a quoted empty field as the empty text. Setting the null text to a marker no
+# extract contains keeps the two apart: the marker reads as NULL, "" as ''.
+_NULL_MARKER = "\u0000"
+
+
 def _reader(spark: SparkSession, schema: StructType, encoding: str, multiline: bool):
     return (
         spark.read.schema(schema)
+        .option("nullValue", _NULL_MARKER)
+        .option("emptyValue", "")
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "FAILFAST")
@@ -42,7 +50,7 @@ def _reader(spark: SparkSession, schema: StructType, encoding: str, multiline: b
 def csv_read_typed(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
     """Headed CSV into declared types by column position; bad values or extra fields fail the read.
 
-    An unquoted empty field reads as NULL.
+    An unquoted empty field reads as NULL, a quoted empty field as ''.
     """
     return _reader(spark, schema, encoding, multiline=False).csv(path)
 
@@ -56,22 +64,28 @@ def csv_read_text(spark: SparkSession, path: str, columns, encoding: str = "UTF-
     return csv_read_typed(spark, path, text_schema(columns), encoding)
 
 
-# The CSV parser hands a bare empty field over as the configured null text and
-# a quoted empty field as the empty text. Setting the null text to a marker no
-# extract contains keeps the two apart: the marker reads as NULL, "" as ''.
-_NULL_MARKER = "\u0000"
-
-
 def csv_read_multiline(spark: SparkSession, path: str, columns, encoding: str = "UTF-8") -> DataFrame:
     """Headed CSV whose quoted fields may hold commas, quotes and line breaks.
 
     A bare empty field reads as NULL and a quoted empty field as ''.
     """
-    return (
-        _reader(spark, text_schema(columns), encoding, multiline=True)
-        .option("nullValue", _NULL_MARKER)
-        .option("emptyValue", "")
-        .csv(path)
+    return _reader(spark, text_schema(columns), encoding, multiline=True).csv(path)
+
+
+# The review extract marks NULL with this text; every other empty cell means ''.
+REVIEW_NULL_TEXT = "\\N"
+
+
+def csv_read_reviews(spark: SparkSession, path: str, columns, encoding: str = "UTF-8") -> DataFrame:
+    """The review extract: multi-line text where empty cells (quoted or not) are '' and only \\N is NULL."""
+    raw = csv_read_multiline(spark, path, columns, encoding)
+    return raw.select(
+        *[
+            F.when(F.col(c) == F.lit(REVIEW_NULL_TEXT), F.lit(None).cast("string"))
+            .otherwise(F.coalesce(F.col(c), F.lit("")))
+            .alias(c)
+            for c in columns
+        ]
     )
 
 

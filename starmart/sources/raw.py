@@ -30,3 +30,50 @@ def read_sources(spark: SparkSession, source_dir: str, with_lookup: bool = False
 def source_signature(spark: SparkSession, source_dir: str) -> tuple:
     """What identifies a set of inputs: the files behind every source table."""
     return tuple(sorted(f for name in SOURCE_TABLES for f in read_table(spark, source_dir, name).inputFiles()))
+
+
+# How each extract lands from CSV: typed by position, or as text to be typed by the import.
+CSV_LANDING = {
+    "geolocation": "typed",
+    "sellers": "typed",
+    "customers": "typed",
+    "shop_orders": "text",
+    "order_items": "typed",
+    "order_payments": "typed",
+    "order_reviews": "reviews",
+    "products": "text",
+    "category_names": "typed",
+}
+
+
+def read_sources_csv(
+    spark: SparkSession,
+    csv_dir: str,
+    files: dict[str, str] | None = None,
+    encoding: str = "UTF-8",
+    with_lookup: bool = False,
+) -> dict[str, DataFrame]:
+    """The raw extracts from headed CSV files, with the same columns as ``read_sources``.
+
+    ``files`` maps a table to its file or folder (default ``<csv_dir>/<table>.csv``).
+    Typed extracts bind columns by position and fail on malformed values;
+    orders and products land as text; reviews are read multi-line (quoted
+    commas, quotes and line breaks) with only ``\\N`` meaning NULL. Only the
+    review extract needs the unsplittable multi-line mode.
+    """
+    from starmart.sources import csv
+
+    names = SOURCE_TABLES + (("category_names",) if with_lookup else ())
+    files = files or {}
+    out = {}
+    for name in names:
+        path = files.get(name, f"{csv_dir.rstrip('/')}/{name}.csv")
+        schema = RAW_SCHEMAS[name]
+        kind = CSV_LANDING[name]
+        if kind == "reviews":
+            out[name] = csv.csv_read_reviews(spark, path, schema.fieldNames(), encoding)
+        elif kind == "text":
+            out[name] = csv.csv_read_text(spark, path, schema.fieldNames(), encoding)
+        else:
+            out[name] = csv.csv_read_typed(spark, path, schema, encoding)
+    return out

@@ -127,3 +127,28 @@ def test_lower_quantile_with_few_buckets_and_a_hot_group(spark):
         for g in ("hot", "cold", "flat", None):
             vals = sorted(v for gg, v in rows if gg == g and v is not None)
             assert got[g] == vals[max(1, math.ceil(q * len(vals))) - 1], (g, q)
+
+
+def test_csv_extracts_land_like_the_parquet_tables(spark, data_dir, scratch):
+    import os
+
+    from starmart.plans.imports import import_sources
+    from starmart.schemas import SOURCE_TABLES
+    from starmart.sources.csv import REVIEW_NULL_TEXT, csv_write
+    from starmart.sources.raw import read_sources, read_sources_csv
+
+    src = os.path.join(data_dir, "odd")
+    raw = read_sources(spark, src)
+    for name in SOURCE_TABLES:
+        df = raw[name]
+        if name == "order_reviews":  # the review extract marks NULL as \N
+            df = df.select(*[F.coalesce(F.col(c), F.lit(REVIEW_NULL_TEXT)).alias(c) for c in df.columns])
+        csv_write(df.toDF(*[f"h{i}" for i in range(len(df.columns))]), f"{scratch}/csv/{name}.csv")
+    landed = read_sources_csv(spark, f"{scratch}/csv")
+    for name in SOURCE_TABLES:
+        want, got = raw[name], landed[name]
+        assert got.schema == want.schema, name
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+    from_csv, _ = import_sources(spark, landed, f"{scratch}/import_csv")
+    from_parquet, _ = import_sources(spark, raw, f"{scratch}/import_parquet")
+    assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
