@@ -316,6 +316,14 @@ def freight_ratio_by_category(spark: SparkSession, source_dir: str) -> DataFrame
     return analytics.freight_ratio_by_category(t["order_items"], t["products"])
 
 
+def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items, orders and freight by distance band between seller and buyer."""
+    t = typed_sources(spark, source_dir)
+    return analytics.freight_by_distance(
+        t["order_items"], t["shop_orders"], t["customers"], t["sellers"], t["geolocation"]
+    )
+
+
 def review_score_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews, mean score and low-score share by delivery lateness."""
     t = typed_sources(spark, source_dir)

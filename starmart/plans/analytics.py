@@ -260,6 +260,65 @@ def review_score_by_delivery(reviews: DataFrame, orders: DataFrame) -> DataFrame
     )
 
 
+EARTH_RADIUS_KM = 6371.0
+# Distance bands (upper bounds in km) for freight analysis.
+DISTANCE_BANDS = ((50.0, "under_50km"), (200.0, "50_200km"), (500.0, "200_500km"), (1000.0, "500_1000km"))
+
+
+def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance in km between two points given in degrees."""
+    dlat = F.radians(lat2 - lat1)
+    dlng = F.radians(lng2 - lng1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlng / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def freight_by_distance(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, geolocation: DataFrame
+) -> DataFrame:
+    """Items, orders and freight by distance band between seller and buyer postal centroids.
+
+    Items whose seller or buyer prefix has no geolocation points fall in
+    band 'unknown'. The centroid table has one row per postal prefix and is
+    broadcast when its measured size allows.
+    """
+    from starmart.operators.joins import maybe_broadcast
+    from starmart.plans.dimensions import postal_centroids
+
+    cent = postal_centroids(geolocation).select(
+        F.col("geolocation_zip_code_prefix").alias("prefix"), F.col("geolocation_lat").alias("lat"),
+        F.col("geolocation_lng").alias("lng"),
+    )
+    cent = maybe_broadcast(cent, cent.count())
+    seller_at = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("prefix")).dropDuplicates(
+        ["seller_id"]
+    ).join(cent, "prefix", "left").select("seller_id", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
+    buyer_at = (
+        orders.select("order_id", "customer_id")
+        .join(customers.select("customer_id", F.col("customer_zip_code_prefix").alias("prefix")).dropDuplicates(
+            ["customer_id"]), "customer_id", "left")
+        .join(cent, "prefix", "left")
+        .select("order_id", F.col("lat").alias("b_lat"), F.col("lng").alias("b_lng"))
+    )
+    rows = items.join(seller_at, "seller_id", "left").join(buyer_at, "order_id", "left")
+    km = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("b_lat"), F.col("b_lng"))
+    band = F.when(km.isNull(), F.lit("unknown"))
+    for upper, name in DISTANCE_BANDS:
+        band = band.when(km < F.lit(upper), F.lit(name))
+    band = band.otherwise(F.lit("1000km_plus"))
+    per_order = rows.withColumn("distance_band", band).groupBy("distance_band", "order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("freight_value").alias("f"), F.sum("price").alias("p"),
+        F.count("freight_value").alias("nf"),
+    )
+    return per_order.groupBy("distance_band").agg(
+        F.sum("n").cast("bigint").alias("item_count"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("f").cast("decimal(20,2)").alias("total_freight"),
+        double_mean(F.sum("f"), F.sum("nf")).alias("mean_freight"),
+        F.when(F.sum("p") != 0, F.sum("f").cast("double") / F.sum("p").cast("double")).alias("freight_share"),
+    )
+
+
 # -- payments ----------------------------------------------------------------------------
 
 
@@ -649,3 +708,30 @@ GROUP BY table_name, check_name, column_name, row_key"""
 
 
 VALIDATE_SOURCES_SQL = _validate_sources_sql()
+
+
+def _freight_by_distance_sql() -> str:
+    bands = " ".join(f"WHEN km < {upper} THEN '{name}'" for upper, name in DISTANCE_BANDS)
+    return _typed_sql(f""", cent AS (
+  SELECT geolocation_zip_code_prefix AS prefix, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+  FROM geolocation WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_zip_code_prefix <> ''
+  GROUP BY geolocation_zip_code_prefix
+), r AS (
+  SELECT i.order_id, i.price, i.freight_value,
+    2 * {EARTH_RADIUS_KM} * asin(sqrt(pow(sin(radians(bc.lat - sc.lat) / 2), 2)
+      + cos(radians(sc.lat)) * cos(radians(bc.lat)) * pow(sin(radians(bc.lng - sc.lng) / 2), 2))) AS km
+  FROM t_items i
+  LEFT JOIN sellers s ON i.seller_id = s.seller_id LEFT JOIN cent sc ON s.seller_zip_code_prefix = sc.prefix
+  LEFT JOIN t_orders o ON i.order_id = o.order_id LEFT JOIN customers c ON o.customer_id = c.customer_id
+  LEFT JOIN cent bc ON c.customer_zip_code_prefix = bc.prefix
+), b AS (
+  SELECT *, CASE WHEN km IS NULL THEN 'unknown' {bands} ELSE '1000km_plus' END AS distance_band FROM r
+)
+SELECT distance_band, CAST(count(*) AS BIGINT) AS item_count, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+  CAST(sum(freight_value) AS DECIMAL(20,2)) AS total_freight,
+  CAST(sum(freight_value) AS DOUBLE) / CAST(count(freight_value) AS DOUBLE) AS mean_freight,
+  CASE WHEN sum(price) <> 0 THEN CAST(sum(freight_value) AS DOUBLE) / CAST(sum(price) AS DOUBLE) END AS freight_share
+FROM b GROUP BY distance_band""")
+
+
+FREIGHT_BY_DISTANCE_SQL = _freight_by_distance_sql()

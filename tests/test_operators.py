@@ -152,3 +152,11 @@ def test_csv_extracts_land_like_the_parquet_tables(spark, data_dir, scratch):
     from_csv, _ = import_sources(spark, landed, f"{scratch}/import_csv")
     from_parquet, _ = import_sources(spark, raw, f"{scratch}/import_parquet")
     assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
+
+
+def test_haversine_distance(spark):
+    from starmart.plans.analytics import haversine_km
+
+    df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (10.0, 20.0, 10.0, 20.0), (-90.0, 0.0, 90.0, 0.0)], "a double, b double, c double, d double")
+    got = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
+    assert abs(got[0] - 111.195) < 0.01 and got[1] == 0.0 and abs(got[2] - math.pi * 6371.0) < 1e-6
