@@ -125,6 +125,9 @@ def test_fact_stream_gives_one_fact_per_item_across_batches(spark, data_dir, scr
     keys = Counter((r.order_id, r.order_item_id) for r in facts.select("order_id", "order_item_id").collect())
     assert max(keys.values()) == 1
     assert len(keys) == typed["order_items"].count()
+    cols = ["order_id", "order_item_id", "item_count", "sale_amount", "freight_amount", "avg_review_score"]
+    batch = jobs.mart(spark, src).fact.select(*cols)
+    assert facts.select(*cols).exceptAll(batch).count() == 0 and batch.exceptAll(facts.select(*cols)).count() == 0
 
 
 def test_customer_stream_keeps_one_current_version(spark, data_dir, scratch):
