@@ -297,3 +297,24 @@ def test_quarantine_summary_counts_rejects_per_reason(spark, scratch):
         ("import", "shop_orders", "foreign_key", "customer_id"): (1, "o3"),
         ("warehouse", "customers", "width", "customer_zip_code_prefix"): (1, "c2"),
     }
+
+
+def test_a_refresh_that_loses_a_race_commits_nothing(spark, scratch):
+    from starmart.operators.storage import CommitConflict
+
+    raw = sources(spark, order_items=[item("o1", 1)])
+    import_sources(spark, raw, f"{scratch}/import")
+    typed = latest_import(spark, f"{scratch}/import")
+    root = f"{scratch}/mart"
+
+    def another_run_commits_first(name):
+        if name == "fact_sales":
+            Warehouse(spark, root).refresh(typed, RUN1, sources_immutable=True)
+
+    with pytest.raises(CommitConflict):
+        Warehouse(spark, root).refresh(typed, RUN1, on_table_written=another_run_commits_first)
+    wh = Warehouse(spark, root)
+    assert len(wh.store.commits()) == 1
+    assert wh.mart().fact.count() == 1
+    manifest = spark.read.json(f"{wh.store.commits()[0].path}/staging/manifest")
+    assert {r.table_name for r in manifest.collect()} >= {"shop_orders", "order_items"}
