@@ -191,6 +191,11 @@ def load_dim_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dimension(spark, source_dir, "dim_payment")
 
 
+def dimension_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions opened and closed per dimension and run, with current versions after each run."""
+    return dimensions.dimension_change_log(mart(spark, source_dir).dims)
+
+
 def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact after the first refresh, one row per order item."""
     return mart(spark, source_dir).fact

@@ -8,7 +8,7 @@ not fit the warehouse and go to a quarantine instead of the dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import padded_day_name, padded_month_name
@@ -183,6 +183,35 @@ def load_dimension_counted(
     return scd2_merge_counted(stored, snapshot, spec, run_ts, start)
 
 
+def dimension_change_log(dims: dict[str, DataFrame]) -> DataFrame:
+    """Per dimension and run time: versions opened, versions closed, current versions after the run.
+
+    Read from the dimensions' own validity columns, so it covers every run
+    the history holds. The running total is a window per dimension over one
+    row per run time.
+    """
+    parts = []
+    for name, dim in dims.items():
+        opened = dim.groupBy(F.col("valid_from").alias("run_time")).agg(F.count(F.lit(1)).alias("opened"))
+        closed = (
+            dim.where(F.col("valid_to").isNotNull())
+            .groupBy(F.col("valid_to").alias("run_time"))
+            .agg(F.count(F.lit(1)).alias("closed"))
+        )
+        both = opened.join(closed, "run_time", "full_outer").select(
+            F.lit(name).alias("dimension"),
+            "run_time",
+            F.coalesce("opened", F.lit(0)).alias("opened"),
+            F.coalesce("closed", F.lit(0)).alias("closed"),
+        )
+        parts.append(both)
+    log = parts[0]
+    for p in parts[1:]:
+        log = log.unionByName(p)
+    running = Window.partitionBy("dimension").orderBy("run_time").rowsBetween(Window.unboundedPreceding, 0)
+    return log.withColumn("current_after", F.sum(F.col("opened") - F.col("closed")).over(running).cast("bigint"))
+
+
 # -- Reference SQL (DuckDB dialect) ------------------------------------------------------
 
 POSTAL_CENTROIDS_SQL = """
@@ -196,3 +225,19 @@ GROUP BY geolocation_zip_code_prefix"""
 MAX_INSTALLMENTS_BY_TYPE_SQL = """
 SELECT payment_type, max(payment_installments) AS max_installments, CAST(count(*) AS BIGINT) AS payment_count
 FROM order_payments GROUP BY payment_type"""
+
+
+def _dimension_change_log_sql() -> str:
+    from starmart.plans.imports import TYPED_SOURCES_SQL
+    from starmart.plans.warehouse import WAREHOUSE_SQL
+
+    names = ("customer", "product", "seller", "date", "location", "payment")
+    body = " UNION ALL ".join(
+        f"SELECT 'dim_{n}' AS dimension, TIMESTAMP '2024-01-01 00:00:00' AS run_time, CAST(count(*) AS BIGINT) AS opened,"
+        f" CAST(0 AS BIGINT) AS closed, CAST(count(*) AS BIGINT) AS current_after FROM w_{n}"
+        for n in names
+    )
+    return f"WITH {TYPED_SOURCES_SQL}, {WAREHOUSE_SQL} {body}"
+
+
+DIMENSION_CHANGE_LOG_SQL = _dimension_change_log_sql()

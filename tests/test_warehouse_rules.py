@@ -318,3 +318,20 @@ def test_a_refresh_that_loses_a_race_commits_nothing(spark, scratch):
     assert wh.mart().fact.count() == 1
     manifest = spark.read.json(f"{wh.store.commits()[0].path}/staging/manifest")
     assert {r.table_name for r in manifest.collect()} >= {"shop_orders", "order_items"}
+
+
+def test_change_log_counts_versions_per_run(spark, scratch):
+    from starmart.plans.dimensions import dimension_change_log
+
+    table = DimensionTable(spark, f"{scratch}/dim", DIM_CUSTOMER)
+
+    def snap(city):
+        df = spark.createDataFrame([("c1", "u1", "01000", "x", "SP"), ("c2", "u2", "01000", city, "SP")],
+                                   RAW_SCHEMAS["customers"])
+        return customer_snapshot(df)
+
+    table.merge(snap("A"), RUN1)
+    table.merge(snap("B"), RUN2)
+    dim = table.merge(snap("A"), RUN3)
+    log = sorted(dimension_change_log({"dim_customer": dim}).collect(), key=lambda r: r.run_time)
+    assert [(r.opened, r.closed, r.current_after) for r in log] == [(2, 0, 2), (1, 1, 2), (1, 1, 2)]
