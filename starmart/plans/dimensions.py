@@ -226,18 +226,3 @@ MAX_INSTALLMENTS_BY_TYPE_SQL = """
 SELECT payment_type, max(payment_installments) AS max_installments, CAST(count(*) AS BIGINT) AS payment_count
 FROM order_payments GROUP BY payment_type"""
 
-
-def _dimension_change_log_sql() -> str:
-    from starmart.plans.imports import TYPED_SOURCES_SQL
-    from starmart.plans.warehouse import WAREHOUSE_SQL
-
-    names = ("customer", "product", "seller", "date", "location", "payment")
-    body = " UNION ALL ".join(
-        f"SELECT 'dim_{n}' AS dimension, TIMESTAMP '2024-01-01 00:00:00' AS run_time, CAST(count(*) AS BIGINT) AS opened,"
-        f" CAST(0 AS BIGINT) AS closed, CAST(count(*) AS BIGINT) AS current_after FROM w_{n}"
-        for n in names
-    )
-    return f"WITH {TYPED_SOURCES_SQL}, {WAREHOUSE_SQL} {body}"
-
-
-DIMENSION_CHANGE_LOG_SQL = _dimension_change_log_sql()

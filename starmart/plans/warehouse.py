@@ -421,3 +421,11 @@ UNION ALL SELECT 'dim_payment', count(*), count(*) FROM w_payment
 UNION ALL SELECT 'fact_sales', count(*), CAST(NULL AS BIGINT) FROM w_fact""")
 DOMINANT_PAYMENT_SQL = _warehouse_query("SELECT * FROM w_dominant")
 REVIEW_SCORE_BY_ORDER_SQL = _warehouse_query("SELECT * FROM w_review")
+
+DIMENSION_CHANGE_LOG_SQL = _warehouse_query(
+    " UNION ALL ".join(
+        f"SELECT 'dim_{n}' AS dimension, TIMESTAMP '2024-01-01 00:00:00' AS run_time, CAST(count(*) AS BIGINT) AS opened,"
+        f" CAST(0 AS BIGINT) AS closed, CAST(count(*) AS BIGINT) AS current_after FROM w_{n}"
+        for n in ("customer", "product", "seller", "date", "location", "payment")
+    )
+)
