@@ -146,3 +146,7 @@ def test_customer_stream_keeps_one_current_version(spark, data_dir, scratch):
     current = dim.where("is_current").groupBy("customer_id").count()
     assert current.where("count > 1").count() == 0
     assert current.count() == len({r[0] for r in rows if r[2] is None or len(r[2]) <= 10})
+    attrs = ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
+    got = {tuple(r) for r in dim.where("is_current").select(*attrs).collect()}
+    assert got == {r for r in rows if r[2] is None or len(r[2]) <= 10}
+    assert dim.where("is_current and valid_to is not null").count() == 0
