@@ -28,7 +28,23 @@ WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _NULL_MARKER = "\u0000"
 
 
+# Charsets Spark's CSV reader accepts without the legacy switch.
+STANDARD_CHARSETS = ("iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32", "utf-8")
+
+
+def _allow_charset(spark: SparkSession, encoding: str) -> None:
+    """Extracts in other charsets (such as windows-1252) need Java's wider charset list.
+
+    ISO-8859-1 is no substitute for windows-1252: bytes 0x80-0x9F differ
+    (0x80 is the euro sign). Turning the switch on only widens what readers
+    accept.
+    """
+    if encoding.lower() not in STANDARD_CHARSETS:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
 def _reader(spark: SparkSession, schema: StructType, encoding: str, multiline: bool):
+    _allow_charset(spark, encoding)
     return (
         spark.read.schema(schema)
         .option("nullValue", _NULL_MARKER)

@@ -160,3 +160,13 @@ def test_haversine_distance(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (10.0, 20.0, 10.0, 20.0), (-90.0, 0.0, 90.0, 0.0)], "a double, b double, c double, d double")
     got = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     assert abs(got[0] - 111.195) < 0.01 and got[1] == 0.0 and abs(got[2] - math.pi * 6371.0) < 1e-6
+
+
+def test_windows_1252_extract_reads_the_euro_sign(spark, scratch):
+    from starmart.sources.csv import csv_read_text
+
+    path = f"{scratch}/x.csv"
+    with open(path, "wb") as fh:  # made-up two-line extract; byte 0x80 is the euro sign in windows-1252
+        fh.write(b"a,b\r\n1,pre\x80o\r\n")
+    got = csv_read_text(spark, path, ["a", "b"], encoding="windows-1252").collect()
+    assert [tuple(r) for r in got] == [("1", "pre€o")]
