@@ -170,3 +170,16 @@ def test_windows_1252_extract_reads_the_euro_sign(spark, scratch):
         fh.write(b"a,b\r\n1,pre\x80o\r\n")
     got = csv_read_text(spark, path, ["a", "b"], encoding="windows-1252").collect()
     assert [tuple(r) for r in got] == [("1", "pre€o")]
+
+
+def test_typed_csv_read_fails_on_ragged_or_malformed_rows(spark, scratch):
+    import pytest
+
+    from starmart.sources.csv import csv_read_typed
+
+    for name, body in (("extra", b"a,b\n1,2,3\n"), ("bad_int", b"a,b\n7.0,2\n")):
+        path = f"{scratch}/{name}.csv"
+        with open(path, "wb") as fh:  # made-up malformed extracts
+            fh.write(body)
+        with pytest.raises(Exception):
+            csv_read_typed(spark, path, "a int, b int").collect()
