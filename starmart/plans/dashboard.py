@@ -26,7 +26,7 @@ def sales_over_time(mart: Mart) -> DataFrame:
     per_order = mart.fact.groupBy("date_sk", "order_id").agg(
         F.sum("sale_amount").alias("s"), F.sum("freight_amount").alias("f"), F.count(F.lit(1)).alias("n")
     )
-    dated = per_order.join(mart.dim("dim_date").select("date_sk", "year", "month"), "date_sk", "left")
+    dated = per_order.join(mart.dim_for_join("dim_date").select("date_sk", "year", "month"), "date_sk", "left")
     per_month_order = dated.groupBy("year", "month", "order_id").agg(
         F.sum("s").alias("s"), F.sum("f").alias("f"), F.sum("n").alias("n")
     )
@@ -47,9 +47,9 @@ def category_share_by_state(mart: Mart) -> DataFrame:
     """
     per_key = mart.fact.groupBy("location_sk", "product_sk").agg(F.sum("sale_amount").alias("s"))
     cells = (
-        per_key.join(mart.dim("dim_location").select("location_sk", F.col("geolocation_state").alias("state")), "location_sk", "left")
+        per_key.join(mart.dim_for_join("dim_location").select("location_sk", F.col("geolocation_state").alias("state")), "location_sk", "left")
         .join(
-            mart.dim("dim_product").select("product_sk", F.col("product_category_name").alias("category")),
+            mart.dim_for_join("dim_product").select("product_sk", F.col("product_category_name").alias("category")),
             "product_sk",
             "left",
         )
@@ -84,7 +84,7 @@ def customer_leaderboard(mart: Mart, k: int = 10) -> DataFrame:
 def order_values(mart: Mart) -> DataFrame:
     """One row per order: its value (sum of its sales) and its dominant payment type."""
     per_order = mart.fact.groupBy("order_id", "payment_sk").agg(F.sum("sale_amount").alias("order_value"))
-    typed = per_order.join(mart.dim("dim_payment").select("payment_sk", "payment_type"), "payment_sk", "left")
+    typed = per_order.join(mart.dim_for_join("dim_payment").select("payment_sk", "payment_type"), "payment_sk", "left")
     return typed.groupBy("order_id", "payment_type").agg(F.sum("order_value").alias("order_value"))
 
 
@@ -103,7 +103,7 @@ def sales_by_location(mart: Mart) -> DataFrame:
     per_key = mart.fact.where(F.col("location_sk").isNotNull()).groupBy("location_sk", "order_id").agg(
         F.sum("sale_amount").alias("s")
     )
-    loc = mart.dim("dim_location")
+    loc = mart.dim_for_join("dim_location")
     per_prefix_order = per_key.join(loc.select("location_sk", "geolocation_zip_code_prefix"), "location_sk").groupBy(
         "geolocation_zip_code_prefix", "order_id"
     ).agg(F.sum("s").alias("s"))
@@ -131,7 +131,7 @@ def average_spend(mart: Mart) -> DataFrame:
     run over orders rather than facts.
     """
     per_order = mart.fact.groupBy("order_id", "customer_sk").agg(F.sum("sale_amount").alias("s"))
-    buyers = mart.dim("dim_customer").select("customer_sk", "customer_unique_id")
+    buyers = mart.dim_for_join("dim_customer").select("customer_sk", "customer_unique_id")
     rows = per_order.join(buyers, "customer_sk", "left")
     one = rows.agg(
         F.sum("s").alias("total"),
@@ -176,7 +176,7 @@ def category_sales_english(mart: Mart, lookup: DataFrame) -> DataFrame:
         F.sum("sale_amount").alias("s"), F.count(F.lit(1)).alias("n")
     )
     named = with_english_category(
-        mart.dim("dim_product").select("product_sk", "product_category_name"), lookup
+        mart.dim_for_join("dim_product").select("product_sk", "product_category_name"), lookup
     ).select("product_sk", "category_english")
     cells = per_key.join(named, "product_sk", "left").groupBy("category_english", "order_id").agg(
         F.sum("s").alias("s"), F.sum("n").alias("n")

@@ -48,8 +48,8 @@ def sales_rollup(mart: Mart, limit: int | None = None) -> DataFrame:
         F.sum("sale_amount").alias("s")
     )
     cells = (
-        per_key.join(mart.dim("dim_date").select("date_sk", "year", "month"), "date_sk")
-        .join(mart.dim("dim_location").select("location_sk", F.col("geolocation_state").alias("state")), "location_sk")
+        per_key.join(mart.dim_for_join("dim_date").select("date_sk", "year", "month"), "date_sk")
+        .join(mart.dim_for_join("dim_location").select("location_sk", F.col("geolocation_state").alias("state")), "location_sk")
         .groupBy("year", "month", "state")
         .agg(F.sum("s").alias("s"))
     )
@@ -75,10 +75,10 @@ def sales_cube(mart: Mart, limit: int | None = None) -> DataFrame:
     ).agg(F.sum("sale_amount").alias("s"))
     cells = (
         per_key.join(
-            mart.dim("dim_product").select("product_sk", F.col("product_category_name").alias("category")), "product_sk"
+            mart.dim_for_join("dim_product").select("product_sk", F.col("product_category_name").alias("category")), "product_sk"
         )
-        .join(mart.dim("dim_location").select("location_sk", F.col("geolocation_state").alias("state")), "location_sk")
-        .join(mart.dim("dim_date").select("date_sk", "year"), "date_sk")
+        .join(mart.dim_for_join("dim_location").select("location_sk", F.col("geolocation_state").alias("state")), "location_sk")
+        .join(mart.dim_for_join("dim_date").select("date_sk", "year"), "date_sk")
         .groupBy("category", "state", "year")
         .agg(F.sum("s").alias("s"))
     )
@@ -99,7 +99,7 @@ def buyer_totals(mart: Mart) -> DataFrame:
     per_order = _facts_with(mart, "customer_sk").groupBy("customer_sk", "order_id").agg(
         F.sum("sale_amount").alias("s")
     )
-    buyers = mart.dim("dim_customer").select("customer_sk", "customer_unique_id")
+    buyers = mart.dim_for_join("dim_customer").select("customer_sk", "customer_unique_id")
     per_buyer_order = per_order.join(buyers, "customer_sk").groupBy("customer_unique_id", "order_id").agg(
         F.sum("s").alias("s")
     )
@@ -142,9 +142,9 @@ def state_category_ranking(mart: Mart, limit: int | None = None) -> DataFrame:
         "location_sk", "product_sk", "date_sk"
     ).agg(F.sum("sale_amount").alias("s"))
     cells = (
-        per_key.join(mart.dim("dim_location").select("location_sk", F.col("geolocation_state").alias("state")), "location_sk")
-        .join(mart.dim("dim_product").select("product_sk", F.col("product_category_name").alias("category")), "product_sk")
-        .join(mart.dim("dim_date").select("date_sk", "year", "month"), "date_sk")
+        per_key.join(mart.dim_for_join("dim_location").select("location_sk", F.col("geolocation_state").alias("state")), "location_sk")
+        .join(mart.dim_for_join("dim_product").select("product_sk", F.col("product_category_name").alias("category")), "product_sk")
+        .join(mart.dim_for_join("dim_date").select("date_sk", "year", "month"), "date_sk")
         .groupBy("state", "category", "year", "month")
         .agg(F.sum("s").cast(TOTAL).alias("total_sales"))
     )
@@ -184,7 +184,7 @@ def monthly_trend(mart: Mart, limit: int | None = None) -> DataFrame:
         F.sum("sale_amount").alias("s"), F.count("sale_amount").alias("n")
     )
     months = (
-        per_date.join(mart.dim("dim_date").select("date_sk", "year", "month"), "date_sk")
+        per_date.join(mart.dim_for_join("dim_date").select("date_sk", "year", "month"), "date_sk")
         .groupBy("year", "month")
         .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
         .select("year", "month", exact_mean_2dp(F.col("s"), F.col("n"), 16).alias("avg_sale"))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import run_time_text
+from starmart.operators.joins import maybe_broadcast
 from starmart.operators.storage import VersionedStore, read_parquet_or_none, run_parallel
 from starmart.plans.dimensions import dimension_quarantine, load_dimension_counted, snapshots
 from starmart.plans.facts import new_facts_counted
@@ -42,10 +43,15 @@ class Mart:
     dims: dict[str, DataFrame]
     fact: DataFrame
     run_ts: str | None = None
+    dim_rows: dict[str, int] | None = None  # row counts recorded when the dimensions were written
 
     def dim(self, name: str) -> DataFrame:
         return self.dims[name]
 
+    def dim_for_join(self, name: str) -> DataFrame:
+        """The dimension, hinted for broadcast when its recorded size allows."""
+        return maybe_broadcast(self.dims[name], (self.dim_rows or {}).get(name))
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -90,7 +96,9 @@ class Warehouse:
         fact = self.fact()
         if fact is None:
             fact = self.spark.createDataFrame([], FACT_SCHEMA)
-        return Mart(dims, fact, self.last_run_ts())
+        extra = self._refreshes()[-1].extra
+        rows = {d.name: int(extra[f"{d.name}_rows"]) for d in DIMENSIONS if f"{d.name}_rows" in extra}
+        return Mart(dims, fact, self.last_run_ts(), rows)
 
     def quarantine(self) -> DataFrame | None:
         runs = self._refreshes()
@@ -222,10 +230,11 @@ def sales_wide(mart: Mart) -> DataFrame:
     """Every fact with the attributes of the dimension rows its keys name (current or not).
 
     Left joins keep facts with NULL keys; the attributes of a missing
-    dimension are NULL.
+    dimension are NULL. Dimensions whose recorded size allows are broadcast,
+    so the fact is not shuffled once per dimension.
     """
     f = mart.fact
-    d = mart.dims
+    d = {name: mart.dim_for_join(name) for name in mart.dims}
     date = d["dim_date"].select(
         "date_sk", F.col("date").alias("purchase_date"), "year", "month", "day"
     )
