@@ -303,6 +303,11 @@ def payment_item_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.payment_item_mismatch(t["shop_orders"], t["order_items"], t["order_payments"])
 
 
+def order_fulfillment_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase month: orders approved, handed to the carrier, delivered and delivered on time."""
+    return analytics.order_fulfillment_funnel(typed_sources(spark, source_dir)["shop_orders"])
+
+
 def delivery_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered and late orders and mean delivery days per state and month."""
     t = typed_sources(spark, source_dir)

@@ -167,6 +167,28 @@ def order_stage_durations(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_fulfillment_funnel(orders: DataFrame) -> DataFrame:
+    """Per purchase month: orders, and how many reached approval, the carrier, the buyer, on time.
+
+    On time means delivered (calendar date) no later than the estimated
+    date. Cancelled orders are counted by status. One aggregation pass.
+    """
+    placed = orders.where(F.col("order_purchase_timestamp").isNotNull())
+    on_time = F.to_date("order_delivered_customer_date") <= F.to_date("order_estimated_delivery_date")
+    n = F.count(F.lit(1))
+    return placed.groupBy(
+        F.year("order_purchase_timestamp").alias("year"), F.month("order_purchase_timestamp").alias("month")
+    ).agg(
+        n.alias("orders"),
+        F.count("order_approved_at").alias("approved"),
+        F.count("order_delivered_carrier_date").alias("handed_to_carrier"),
+        F.count("order_delivered_customer_date").alias("delivered"),
+        F.count(F.when(on_time, 1)).alias("delivered_on_time"),
+        F.count(F.when(F.col("order_status") == "canceled", 1)).alias("canceled"),
+        double_mean(F.count("order_delivered_customer_date"), n).alias("delivered_rate"),
+    )
+
+
 def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered orders, late orders and mean delivery days per buyer state and purchase month."""
     delivered = orders.where(
@@ -735,3 +757,15 @@ FROM b GROUP BY distance_band""")
 
 
 FREIGHT_BY_DISTANCE_SQL = _freight_by_distance_sql()
+
+
+ORDER_FULFILLMENT_FUNNEL_SQL = _typed_sql("""
+SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year, CAST(month(order_purchase_timestamp) AS INTEGER) AS month,
+  CAST(count(*) AS BIGINT) AS orders, CAST(count(order_approved_at) AS BIGINT) AS approved,
+  CAST(count(order_delivered_carrier_date) AS BIGINT) AS handed_to_carrier,
+  CAST(count(order_delivered_customer_date) AS BIGINT) AS delivered,
+  CAST(count(*) FILTER (WHERE CAST(order_delivered_customer_date AS DATE) <= CAST(order_estimated_delivery_date AS DATE)) AS BIGINT)
+    AS delivered_on_time,
+  CAST(count(*) FILTER (WHERE order_status = 'canceled') AS BIGINT) AS canceled,
+  CAST(count(order_delivered_customer_date) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS delivered_rate
+FROM t_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2""")

@@ -49,6 +49,7 @@ CASES = {
     "customer_leaderboard": dashboard.CUSTOMER_LEADERBOARD_SQL,
     "freight_by_distance": analytics.FREIGHT_BY_DISTANCE_SQL,
     "dimension_change_log": warehouse.DIMENSION_CHANGE_LOG_SQL,
+    "order_fulfillment_funnel": analytics.ORDER_FULFILLMENT_FUNNEL_SQL,
     "order_stage_durations": analytics.ORDER_STAGE_DURATIONS_SQL,
     "delivery_delay_by_state": analytics.DELIVERY_DELAY_BY_STATE_SQL,
     "seller_performance": analytics.SELLER_PERFORMANCE_SQL,
