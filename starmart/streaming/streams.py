@@ -6,8 +6,8 @@ with ``foreachBatch`` under the batch id: a batch that is replayed after a
 failure rewrites exactly its own output, so nothing is counted twice and
 nothing is lost.
 
-* ``start_fact_append``: order items arrive; each batch appends the facts of
-  items whose business key is not stored yet.
+* ``start_fact_append``: order items arrive; the stream drops keys it has
+  already seen (state store) and each batch appends the facts of the rest.
 * ``start_monthly_sales``: running price/freight totals per purchase month
   (stateful aggregation without a watermark, so late rows still update their
   month; the state holds one row per month).
@@ -82,18 +82,22 @@ def start_fact_append(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append one fact per new business key from each batch of order items."""
-    spark = items.sparkSession
+    """Append one fact per new business key from each batch of order items.
+
+    Repeats are dropped by the stream itself: ``dropDuplicates`` on the
+    business key keeps one state entry per key in the checkpointed state
+    store, so a key seen in any earlier batch, or replayed after a restart,
+    never reaches the sink again, and no batch has to read the stored facts.
+    (For very many keys, run the query with the RocksDB state store.) Each
+    batch writes its facts under its batch id, so a replayed batch rewrites
+    only its own output.
+    """
+    first_seen = items.dropDuplicates(list(FACT_KEY))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = stored_facts(spark, fact_dir)
-        if stored is not None:
-            # A replayed batch must not see its own partial output as "already stored".
-            stored = stored.where(F.col("batch_id") < batch_id)
         sources = dict(typed)
         sources["order_items"] = batch
-        base = fact_base(sources, stored.select(*FACT_KEY) if stored is not None else None)
-        keyed = lookup_keys(base, dims)
+        keyed = lookup_keys(fact_base(sources, None, dedup=False), dims)
         facts = keyed.select(
             "order_id",
             "order_item_id",
@@ -105,7 +109,7 @@ def start_fact_append(
         )
         facts.write.mode("overwrite").parquet(f"{fact_dir}/batch_id={batch_id}")
 
-    writer = items.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = first_seen.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -121,6 +121,11 @@ def test_fact_stream_gives_one_fact_per_item_across_batches(spark, data_dir, scr
         .option("pathGlobFilter", "*_order_items.parquet").parquet(landing)
     )
     streams.run_to_end(streams.start_fact_append(reader, typed, dims, f"{scratch}/fact", f"{scratch}/ckpt"))
+    # After a restart, a late file repeating items already loaded adds nothing.
+    spark.createDataFrame(items[:50], RAW_SCHEMAS["order_items"]).coalesce(1).write.parquet(f"{scratch}/late")
+    late = [f for f in os.listdir(f"{scratch}/late") if f.endswith(".parquet")][0]
+    os.rename(f"{scratch}/late/{late}", f"{landing}/900_order_items.parquet")
+    streams.run_to_end(streams.start_fact_append(reader, typed, dims, f"{scratch}/fact", f"{scratch}/ckpt"))
     facts = streams.read_stream_facts(spark, f"{scratch}/fact")
     keys = Counter((r.order_id, r.order_item_id) for r in facts.select("order_id", "order_item_id").collect())
     assert max(keys.values()) == 1
