@@ -30,7 +30,7 @@ from starmart.plans.analytics import dedup_reviews_raw
 from starmart.plans.dimension_table import DimensionTable
 from starmart.plans.dimensions import customer_snapshot
 from starmart.plans.facts import fact_base, lookup_keys
-from starmart.plans.imports import type_orders
+from starmart.plans.imports import type_items, type_orders
 from starmart.schemas import DIM_CUSTOMER, FACT_KEY, RAW_SCHEMAS
 
 STREAM_FACT_COLUMNS = (
@@ -96,7 +96,10 @@ def start_fact_append(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         sources = dict(typed)
-        sources["order_items"] = batch
+        # Only typed items count: their order, product and seller must all be accepted.
+        sources["order_items"] = type_items(
+            batch, typed["shop_orders"], typed["products"], typed["sellers"]
+        ).accepted
         keyed = lookup_keys(fact_base(sources, None, dedup=False), dims)
         facts = keyed.select(
             "order_id",

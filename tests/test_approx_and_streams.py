@@ -155,3 +155,29 @@ def test_customer_stream_keeps_one_current_version(spark, data_dir, scratch):
     got = {tuple(r) for r in dim.where("is_current").select(*attrs).collect()}
     assert got == {r for r in rows if r[2] is None or len(r[2]) <= 10}
     assert dim.where("is_current and valid_to is not null").count() == 0
+
+
+def test_fact_stream_skips_items_the_import_rejects(spark, scratch):
+    from starmart.plans.imports import type_sources
+    from tests.sources import item, order, sources
+
+    # Made-up sources: product p2 has a malformed measure, so its item is not a typed item.
+    raw = sources(
+        spark,
+        shop_orders=[order("o1")],
+        order_items=[item("o1", 1), item("o1", 2, product="p2")],
+        products=[("p1", "x", "1", "1", "1", "1", "1", "1", "1"), ("p2", "x", "7.0", "1", "1", "1", "1", "1", "1")],
+    )
+    typed = type_sources(raw).tables
+    wh = Warehouse(spark, f"{scratch}/mart")
+    wh.refresh(typed, "2024-01-01 00:00:00")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _write_batches(spark, landing, "order_items", [tuple(r) for r in raw["order_items"].collect()], 1)
+    reader = (
+        spark.readStream.schema(RAW_SCHEMAS["order_items"])
+        .option("pathGlobFilter", "*_order_items.parquet").parquet(landing)
+    )
+    streams.run_to_end(streams.start_fact_append(reader, typed, wh.mart().dims, f"{scratch}/fact", f"{scratch}/ckpt"))
+    got = [(r.order_id, r.order_item_id) for r in streams.read_stream_facts(spark, f"{scratch}/fact").collect()]
+    assert got == [("o1", 1)]
