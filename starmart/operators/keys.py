@@ -5,7 +5,9 @@ position among the new rows in ascending natural-key order. Doing that with
 ``row_number()`` over a global window would funnel every row into one task,
 so the numbering is distributed instead:
 
-1. range-partition the new rows by the natural key and sort each partition;
+1. range-partition the new rows by the natural key and sort each partition
+   (the input is kept between the sampling job and the shuffle, so its plan
+   runs once);
 2. checkpoint, so that partition contents and order are fixed (range bounds
    are sampled, and a recomputation could otherwise move rows);
 3. count rows per partition; the counts (one number per partition) give each
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +64,14 @@ def positional_index_counted(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order = _order_columns(order_by)
-    ranged = df.repartitionByRange(*order)
+    # Range partitioning samples its input in one job and shuffles it in the next;
+    # keeping the input between the two avoids computing its plan twice.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = kept.repartitionByRange(*order)
     if distinct_on:
         ranged = ranged.dropDuplicates(list(distinct_on))
     ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
+    kept.unpersist()
     pid = F.spark_partition_id()
     counts = {r["pid"]: r["n"] for r in ranged.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
