@@ -11,11 +11,14 @@ Layout:
     functions/  column expressions (cleaning, strict typing, dates, money)
     sources/    Parquet and CSV readers and writers for the raw extracts
     operators/  reusable warehouse operators (surrogate keys, SCD2, ranking,
-                data-quality checks, run storage)
+                exact quantiles, checked broadcast, data-quality checks,
+                run storage)
     plans/      the jobs: import, dimensions, fact, refresh, reports,
-                dashboards and analytics
+                dashboards, analytics, approximate aggregates, planning
+                insights and the monthly backfill
     streaming/  Structured Streaming variants of the loads
     jobs.py     one entry point per job, taking (spark, source_dir)
+    __main__    the command line (python -m starmart --list)
 """
 
 __all__ = ["__version__"]
