@@ -18,7 +18,7 @@ from starmart.operators.storage import CommitConflict, fingerprint, shared_dir
 from starmart.plans import analytics, approx, dashboard, dimensions, facts, imports, insights, replay, reports
 from starmart.plans.dimension_table import DimensionTable
 from starmart.plans.warehouse import Mart, Warehouse, sales_wide as wide_view
-from starmart.schemas import DIM_CUSTOMER, REVIEW_TEXT_COLUMNS
+from starmart.schemas import DIM_CUSTOMER, REVIEW_TEXT_COLUMNS, SOURCE_TABLES
 from starmart.sources import csv
 from starmart.sources.raw import read_sources, read_sources_csv, read_table, source_signature
 from starmart.streaming import streams
@@ -58,6 +58,12 @@ def typed_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return tables
 
 
+def _import_versions(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """Each typed table's content is named by the committed import it comes from."""
+    path = imports.latest_import_path(spark, import_root(spark, source_dir))
+    return {name: path for name in SOURCE_TABLES} if path else {}
+
+
 def warehouse_for(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RUN) -> Warehouse:
     """The warehouse built by one refresh at ``run_ts`` on an empty warehouse, built on first use."""
     root = f"{home(spark)}/marts/{fingerprint(source_signature(spark, source_dir), run_ts, CODE_FINGERPRINT)}"
@@ -65,7 +71,8 @@ def warehouse_for(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RU
     if not wh.committed():
         try:
             # Typed tables of a committed import are never rewritten, so staging records their files.
-            wh.refresh(typed_sources(spark, source_dir), run_ts, sources_immutable=True)
+            typed = typed_sources(spark, source_dir)
+            wh.refresh(typed, run_ts, sources_immutable=True, source_versions=_import_versions(spark, source_dir))
         except CommitConflict:
             # Another job built the same warehouse first; use its committed result.
             wh = Warehouse(spark, root)
@@ -416,15 +423,18 @@ def clean_review_file(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_warehouse_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh a new warehouse, then rerun it on the same sources a month later; final counts."""
     typed = typed_sources(spark, source_dir)
+    versions = _import_versions(spark, source_dir)
     wh = Warehouse(spark, scratch_dir(spark, "marts"))
-    wh.refresh(typed, DEFAULT_RUN, sources_immutable=True)
-    return wh.refresh(typed, "2024-02-01 00:00:00", sources_immutable=True)
+    wh.refresh(typed, DEFAULT_RUN, sources_immutable=True, source_versions=versions)
+    return wh.refresh(typed, "2024-02-01 00:00:00", sources_immutable=True, source_versions=versions)
 
 
 def monthly_incremental_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill a new warehouse month by month; the resulting fact."""
+    typed = typed_sources(spark, source_dir)
+    version = imports.latest_import_path(spark, import_root(spark, source_dir))
     wh = replay.replay_monthly(
-        typed_sources(spark, source_dir), Warehouse(spark, scratch_dir(spark, "marts")), sources_immutable=True
+        typed, Warehouse(spark, scratch_dir(spark, "marts")), sources_immutable=True, source_version=version
     )
     return wh.fact().select("order_id", "order_item_id", "sale_amount", "freight_amount", "loaded_at")
 

@@ -325,6 +325,12 @@ def latest_quarantine(spark: SparkSession, store_root: str) -> DataFrame | None:
     return spark.read.parquet(f"{commit.path}/quarantine") if commit else None
 
 
+def latest_import_path(spark: SparkSession, store_root: str) -> str | None:
+    """Run directory of the newest committed import (its tables never change), or None."""
+    commit = VersionedStore(spark, store_root).latest("import")
+    return commit.path if commit else None
+
+
 def latest_import(spark: SparkSession, store_root: str) -> dict[str, DataFrame] | None:
     """The typed tables of the newest committed import, or None."""
     commit = VersionedStore(spark, store_root).latest("import")

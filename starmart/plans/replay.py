@@ -54,11 +54,19 @@ def purchase_months(orders: DataFrame) -> list[date]:
     return months
 
 
-def replay_monthly(typed: dict[str, DataFrame], warehouse: Warehouse, sources_immutable: bool = False) -> Warehouse:
+def replay_monthly(
+    typed: dict[str, DataFrame],
+    warehouse: Warehouse,
+    sources_immutable: bool = False,
+    source_version: str | None = None,
+) -> Warehouse:
     """Refresh ``warehouse`` once per purchase month, resuming after its last committed run.
 
     ``sources_immutable``: the typed tables read only files that are never
     rewritten (a committed import), so each run stages them by reference.
+    ``source_version`` names that import; the tables taken whole then carry
+    the same version every month, so their dimensions are kept without
+    merging, while the order tables' versions include the month cutoff.
     """
     months = purchase_months(typed["shop_orders"])
     done = warehouse.last_run_ts()
@@ -68,8 +76,15 @@ def replay_monthly(typed: dict[str, DataFrame], warehouse: Warehouse, sources_im
         if done is not None and run_ts <= done:
             continue
         last = i == len(months) - 1
+        versions = None
+        if source_version:
+            cut = f"{source_version}@before={run_ts}" + ("+untimed" if last else "")
+            versions = {name: (cut if name in ("shop_orders",) + ORDER_CHILDREN else source_version) for name in typed}
         warehouse.refresh(
-            orders_until(typed, run_ts, include_untimed=last), run_ts, sources_immutable=sources_immutable
+            orders_until(typed, run_ts, include_untimed=last),
+            run_ts,
+            sources_immutable=sources_immutable,
+            source_versions=versions,
         )
     return warehouse
 

@@ -33,6 +33,15 @@ from starmart.plans.facts import new_facts_counted
 from starmart.schemas import CALENDAR_START, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SOURCE_TABLES, dim_schema
 
 WAREHOUSE_TABLES = tuple(d.name for d in DIMENSIONS) + ("fact_sales",)
+# The one source table each dimension's snapshot is built from.
+DIMENSION_SOURCE = {
+    "dim_customer": "customers",
+    "dim_product": "products",
+    "dim_seller": "sellers",
+    "dim_date": "shop_orders",
+    "dim_location": "geolocation",
+    "dim_payment": "order_payments",
+}
 SUMMARY_SCHEMA = "table_name string, rows bigint, current_rows bigint"
 
 
@@ -112,6 +121,7 @@ class Warehouse:
         calendar_start: str = CALENDAR_START,
         on_table_written: Callable[[str], None] | None = None,
         sources_immutable: bool = False,
+        source_versions: dict[str, str] | None = None,
     ) -> DataFrame:
         """Run one refresh at ``run_ts`` and commit it; returns per-table row counts.
 
@@ -120,7 +130,10 @@ class Warehouse:
         run before its commit, leaving the committed state untouched.
         ``sources_immutable`` declares the typed tables plain scans of files
         that are never rewritten (a committed import), so staging records the
-        files instead of copying them.
+        files instead of copying them. ``source_versions`` optionally names
+        each source's exact content (for example the import's run directory,
+        plus any filter); a dimension whose source version and calendar match
+        the previous run's cannot change and is kept without merging.
         """
         spark = self.spark
         ts = run_time_text(run_ts)
@@ -134,10 +147,26 @@ class Warehouse:
         last = self._refreshes()[-1].extra if previous else {}
         snaps = snapshots(staged, calendar_start)
 
+        versions = source_versions or {}
+
+        def unchanged_source(name: str) -> bool:
+            src = DIMENSION_SOURCE[name]
+            return (
+                bool(versions.get(src))
+                and last.get(f"{src}_version") == versions[src]
+                and last.get("calendar_start") == calendar_start
+                and f"{name}_path" in last
+            )
+
         def load(spec) -> tuple[DataFrame, tuple[int, int, int], str]:
             name = spec.name
             start = int(last[f"{name}_max_sk"]) if f"{name}_max_sk" in last else None
             prior = previous[name] if previous else None
+            if prior is not None and unchanged_source(name):
+                # Same source content as the previous run: the merge would change nothing.
+                notify(name)
+                counts = (int(last[f"{name}_rows"]), int(last[f"{name}_current"]), int(last[f"{name}_max_sk"]))
+                return prior, counts, last[f"{name}_path"]
             merged, opened = load_dimension_counted(prior, snaps[name], spec, ts, start)
             if prior is not None and opened == 0 and f"{name}_path" in last:
                 # Nothing opened means nothing closed: keep pointing at the stored files.
@@ -180,6 +209,8 @@ class Warehouse:
         extra.update({f"{n}_current": c[1] for n, c in counts.items()})
         extra.update({f"{n}_max_sk": c[2] for n, c in counts.items()})
         extra.update({f"{n}_path": p for n, p in paths.items()})
+        extra.update({f"{t}_version": v for t, v in versions.items()})
+        extra["calendar_start"] = calendar_start
         extra["fact_sales_rows"] = stored_count + new_count
         extra["fact_sales_new"] = new_count
         extra["max_sale_sk"] = max_sale + new_count

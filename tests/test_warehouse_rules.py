@@ -335,3 +335,26 @@ def test_change_log_counts_versions_per_run(spark, scratch):
     dim = table.merge(snap("A"), RUN3)
     log = sorted(dimension_change_log({"dim_customer": dim}).collect(), key=lambda r: r.run_time)
     assert [(r.opened, r.closed, r.current_after) for r in log] == [(2, 0, 2), (1, 1, 2), (1, 1, 2)]
+
+
+def test_unchanged_source_versions_keep_dimensions_without_merging(spark, scratch):
+    raw = sources(spark, order_items=[item("o1", 1)])
+    import_sources(spark, raw, f"{scratch}/import")
+    typed = latest_import(spark, f"{scratch}/import")
+    wh = Warehouse(spark, f"{scratch}/mart")
+    same = {name: "import-1" for name in typed}
+    wh.refresh(typed, RUN1, sources_immutable=True, source_versions=same)
+    first = wh.store.commits()[-1]
+    wh.refresh(typed, RUN2, sources_immutable=True, source_versions=same)
+    second = wh.store.commits()[-1]
+    for dim in ("dim_customer", "dim_product", "dim_seller", "dim_date", "dim_location", "dim_payment"):
+        assert second.extra[f"{dim}_path"] == first.extra[f"{dim}_path"]
+    # Changed customers under a new version: that dimension merges and opens a version.
+    changed = dict(typed)
+    changed["customers"] = typed["customers"].withColumn("customer_city", F.lit("elsewhere"))
+    versions = dict(same, customers="import-2")
+    wh.refresh(changed, RUN3, source_versions=versions)
+    third = wh.store.commits()[-1]
+    assert third.extra["dim_customer_path"] != second.extra["dim_customer_path"]
+    assert third.extra["dim_product_path"] == second.extra["dim_product_path"]
+    assert wh.mart().dim("dim_customer").count() == 2
