@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.columns import run_time_text
 from starmart.operators.scd2 import scd2_merge_counted
 from starmart.operators.storage import VersionedStore
-from starmart.schemas import DimSpec
+from starmart.schemas import DimSpec, dim_schema
 
 
 class DimensionTable:
@@ -26,7 +26,7 @@ class DimensionTable:
     def current(self) -> DataFrame | None:
         """Every stored version (history included) of the latest committed state."""
         commit = self.store.latest(self.spec.name)
-        return self.spark.read.parquet(commit.path) if commit else None
+        return self.spark.read.schema(dim_schema(self.spec)).parquet(commit.path) if commit else None
 
     def merged_ids(self) -> set[str]:
         return {c.extra.get("merge_id", "") for c in self.store.commits() if c.kind == self.spec.name}
@@ -47,4 +47,4 @@ class DimensionTable:
         else:
             merged.write.mode("overwrite").parquet(run_dir)
         self.store.commit(run_id, ts, self.spec.name, run_dir, {"merge_id": merge_id or run_id}, based_on=base)
-        return self.spark.read.parquet(run_dir)
+        return self.spark.read.schema(dim_schema(self.spec)).parquet(run_dir)

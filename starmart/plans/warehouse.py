@@ -111,7 +111,8 @@ class Warehouse:
 
     def quarantine(self) -> DataFrame | None:
         runs = self._refreshes()
-        return self.spark.read.parquet(f"{runs[-1].path}/quarantine") if runs else None
+        schema = "table_name string, reason string, column_name string, row_key string, value string"
+        return self.spark.read.schema(schema).parquet(f"{runs[-1].path}/quarantine") if runs else None
 
     # -- refreshing -----------------------------------------------------------
     def refresh(
