@@ -56,7 +56,7 @@ class TextEncoder:
     ``max_pieces`` bounds the pieces remembered; beyond it the memory starts afresh.
     """
 
-    def __init__(self, path: str, max_pieces: int = 3_000_000):
+    def __init__(self, path: str, max_pieces: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
