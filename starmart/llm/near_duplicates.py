@@ -193,7 +193,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.record_batch([batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())], ["doc_id", "shingles"])
 
-    sets = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(gather, "doc_id long, shingles binary"), "sets")
+    # Shuffled at any size: the ids grow with the corpus, so they are no side to broadcast.
+    sets = stored(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi").mapInArrow(gather, "doc_id long, shingles binary"), "sets")
     member = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     confirm = lambda some: some.select("a", "b").join(member("a"), "a").join(member("b"), "b").mapInArrow(compare, "a long, b long")
 
