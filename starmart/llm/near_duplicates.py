@@ -209,6 +209,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return measured.join(found, "print", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents with the smallest id of their group, all columns included."""
+    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document, and whether it is the one to keep."""
     groups = near_duplicate_groups(table(spark, folder, "documents"))
