@@ -29,7 +29,7 @@ HALF = LENGTH // 2
 SEGMENT = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
 #: Bytes of contexts that are sorted together, unless one anchor has more.
-SHARD = 4 << 20
+SHARD = 1 << 20
 
 
 class SpanHasher:
