@@ -2,7 +2,7 @@
 
 Which 400-byte strings recur is read from sorted suffixes: equal strings stand side
 by side there. So that each part of the corpus can be sorted on its own, texts are
-cut at anchors. An anchor is the place in a window of 400 bytes whose 200 bytes have
+cut at anchors. An anchor is the place in a window of 400 bytes whose 80 bytes have
 the least hash. Equal windows have the same anchor at the same place, so all
 occurrences of a string meet in the part that its anchor's hash names. The bytes
 around an anchor that can belong to such a window are its context. Anchors that occur
@@ -24,7 +24,9 @@ from starmart.llm.storage import stored, table
 from starmart.llm.suffixes import sorted_suffixes
 
 LENGTH = 400
-HALF = LENGTH // 2
+ANCHOR = 80
+#: How far a window can begin before its anchor.
+REACH = LENGTH - ANCHOR
 #: Window starts that are looked at together; their places fit in the low bits of a hash.
 SEGMENT = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
@@ -48,21 +50,21 @@ def anchors_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarr
     """Text, context start and end in the text, and hashes of anchor and context, for each anchor."""
     before = np.zeros(0, np.int64)
     for first in range(0, len(data) - LENGTH + 1, SEGMENT):
-        low = max(0, first - HALF)
+        low = max(0, first - REACH)
         high = min(len(data), first + SEGMENT + 2 * LENGTH)
         hasher = SpanHasher(data[low:high])
         count = min(len(data) - LENGTH + 1, first + SEGMENT) - first  # windows that start in the segment
-        places = np.arange(count + HALF)
-        least = hasher(places + first - low, places + first - low + HALF) & ~PLACE | places.astype(np.uint64)
-        for step in (1, 2, 4, 8, 16, 32, 64, HALF + 1 - 128):
+        places = np.arange(count + REACH)
+        least = hasher(places + first - low, places + first - low + ANCHOR) & ~PLACE | places.astype(np.uint64)
+        for step in (1, 2, 4, 8, 16, 32, 64, 128, REACH + 1 - 256):
             least = np.minimum(least[:-step], least[step:])
         starts = np.arange(first, first + count)
         inside = starts + LENGTH <= offsets[np.searchsorted(offsets, starts, "right")]
         at = np.unique(least[inside] & PLACE).astype(np.int64) + first
         at, before = at[~np.isin(at, before)], at  # windows of both segments may have the same anchor
         text = np.searchsorted(offsets, at, "right") - 1
-        start, end = np.maximum(offsets[text], at - HALF), np.minimum(offsets[text + 1], at + LENGTH)
-        anchor = hasher(at - low, at - low + HALF)
+        start, end = np.maximum(offsets[text], at - REACH), np.minimum(offsets[text + 1], at + LENGTH)
+        anchor = hasher(at - low, at - low + ANCHOR)
         context = hasher(start - low, end - low) ^ mix((at - start).astype(np.uint64) * np.uint64(4096) + (end - at).astype(np.uint64))
         yield text, start - offsets[text], end - offsets[text], anchor.view(np.int64), context.view(np.int64)
 
