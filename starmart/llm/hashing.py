@@ -55,7 +55,7 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def blocks(offsets: np.ndarray, most: int = 1 << 21):
+def blocks(offsets: np.ndarray, most: int = 1 << 19):
     """Ranges of rows of about ``most`` bytes each, so that work arrays stay small; a longer row is alone."""
     first = 0
     while first < len(offsets) - 1:

@@ -28,7 +28,7 @@ ANCHOR = 80
 #: How far a window can begin before its anchor.
 REACH = LENGTH - ANCHOR
 #: Window starts that are looked at together; their places fit in the low bits of a hash.
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 PLACE = np.uint64((1 << 21) - 1)
 #: Bytes of contexts that are sorted together, unless one anchor has more.
 SHARD = 1 << 20
