@@ -95,13 +95,16 @@ def padded_month_name(d: str | Column) -> Column:
 def exact_mean_2dp(total: Column, count: Column, precision: int = 16) -> Column:
     """Exact decimal mean rounded half away from zero to two places.
 
-    ``avg`` on decimals rounds the quotient to six places before any later
-    rounding, which can add a cent; dividing the exact decimal sum by the
-    count keeps enough digits for a single correct rounding. NULL when the
-    count is zero.
+    The total, of at most two places, is divided in whole cents, so there is one
+    rounding and no quotient to cut off. NULL when the count is zero.
     """
-    quotient = total / count.cast("decimal(20,0)")
-    return F.when(count > 0, F.round(quotient, 2)).cast(f"decimal({precision},2)")
+    cents = F.abs(total * 100).cast("decimal(36,0)")
+    n = count.cast("decimal(20,0)")
+    # Remainders are exact for decimals; the rest after them divides evenly.
+    rest = cents % n
+    whole = ((cents - rest) / n).cast("decimal(36,0)") + F.when(rest * 2 >= n, 1).otherwise(0)
+    mean = (F.signum(total).cast("decimal(1,0)") * whole).cast("decimal(34,0)") * F.lit("0.01").cast("decimal(3,2)")
+    return F.when(count > 0, mean).cast(f"decimal({precision},2)")
 
 
 def round_money(c: Column, precision: int = 17) -> Column:

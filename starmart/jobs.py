@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.storage import CommitConflict, fingerprint, shared_dir
 from starmart.plans import analytics, approx, dashboard, dimensions, facts, imports, insights, replay, reports
 from starmart.plans.dimension_table import DimensionTable
-from starmart.plans.warehouse import Mart, Warehouse, sales_wide as wide_view
+from starmart.plans.warehouse import Mart, Warehouse, publish_view, sales_wide as wide_view
 from starmart.schemas import DIM_CUSTOMER, REVIEW_TEXT_COLUMNS, SOURCE_TABLES
 from starmart.sources import csv
 from starmart.sources.raw import read_sources, read_sources_csv, read_table, source_signature
@@ -216,8 +216,14 @@ def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh an empty warehouse at the default run time; per-table row counts."""
-    return warehouse_for(spark, source_dir).summary()
+    """Refresh an empty warehouse at the default run time and publish its wide view; per-table row counts.
+
+    If the same sources were refreshed before, the committed warehouse stands, and
+    its view is published in this session too.
+    """
+    warehouse = warehouse_for(spark, source_dir)
+    publish_view(warehouse.mart())
+    return warehouse.summary()
 
 
 # -- reports -----------------------------------------------------------------------

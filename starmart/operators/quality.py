@@ -37,7 +37,7 @@ def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row (an anti-join)."""
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
+    keys = parent.select(F.col(parent_column).alias(column))
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 

@@ -48,7 +48,8 @@ def demand_forecast_by_category(
     """Forecast monthly items per category for the ``horizon`` months after the latest sale month.
 
     Fits y = a + b*x over the last ``window`` months (x = 0 for the oldest),
-    counting months without sales as zero, and clips forecasts at zero.
+    counting months without sales as zero, and clips forecasts at zero. Categories
+    whose last sale is older keep their row, with a forecast of zero.
     """
     demand = monthly_category_demand(items, orders, products)
     last = demand.agg(F.max("month_start")).first()[0]
@@ -60,7 +61,7 @@ def demand_forecast_by_category(
         )
     first = F.add_months(F.lit(last), -(window - 1))
     x = F.months_between(F.col("month_start"), first).cast("double")
-    recent = demand.where(F.col("month_start") >= first).withColumn("x", x)
+    recent = demand.withColumn("x", x).withColumn("items", F.when(F.col("month_start") >= first, F.col("items")).otherwise(0))
     n = float(window)
     sum_x = n * (n - 1) / 2.0
     sum_xx = (n - 1) * n * (2 * n - 1) / 6.0

@@ -9,6 +9,7 @@ converts rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.schemas import RAW_SCHEMAS, SOURCE_TABLES
 
@@ -28,8 +29,16 @@ def read_sources(spark: SparkSession, source_dir: str, with_lookup: bool = False
 
 
 def source_signature(spark: SparkSession, source_dir: str) -> tuple:
-    """What identifies a set of inputs: the files behind every source table."""
-    return tuple(sorted(f for name in SOURCE_TABLES for f in read_table(spark, source_dir, name).inputFiles()))
+    """What identifies a set of inputs: path, length and modification time of every source file.
+
+    The files are listed without being read and summed up by Spark, so an
+    overwritten extract counts as new and no list of files reaches the driver.
+    """
+    paths = [f"{source_dir}/{name}.parquet" for name in SOURCE_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count("*"), F.sum(mark)).first()
+    return (source_dir, found[0], str(found[1]))
 
 
 # How each extract lands from CSV: typed by position, or as text to be typed by the import.

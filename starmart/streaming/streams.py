@@ -45,20 +45,22 @@ STREAM_FACT_COLUMNS = (
 
 
 def read_table_stream(
-    spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1, pattern: str | None = None
+    spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Stream one source table's Parquet files from ``source_dir`` as they land.
 
-    Files are matched by name (``<name>.parquet`` unless ``pattern`` says
-    otherwise, e.g. ``*_order_items.parquet`` for an arrival folder); each
-    micro-batch takes at most ``files_per_batch`` new files.
+    The table is ``<name>.parquet``, one file or a folder of part files. With
+    ``pattern`` (such as ``*_order_items.parquet`` for an arrival folder) the
+    files of ``source_dir`` itself are matched by name. A micro-batch takes all
+    new files, or at most ``files_per_batch``.
     """
-    return (
-        spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern or f"{name}.parquet")
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(source_dir)
+    # As a pattern, because a stream's plain path must be a folder.
+    return reader.parquet(f"{source_dir}/{name}.parque[t]")
 
 
 def _run(query: StreamingQuery) -> None:
