@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.hashing import HashIndex, MULTIPLIER, blocks, mix, span_hashes, text_buffer
-from starmart.llm.storage import table
+from starmart.llm.storage import small, table
 
 #: Positions that each seed looks at; the first seed of adjacent words finds short items.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7, 9), (0, 2, 3, 5, 8, 9), (0, 4, 5, 7, 8, 11))
@@ -118,7 +118,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
 
 def search(index: SeedIndex):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             data, offsets = text_buffer(batch["text"])
             rows = []
             for a, b in blocks(offsets):

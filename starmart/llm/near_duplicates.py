@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import components
 from starmart.llm.hashing import MULTIPLIER, blocks, mix, span_hashes, text_buffer
-from starmart.llm.storage import stored, table
+from starmart.llm.storage import small, stored, table
 
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER = np.arange(256, dtype=np.uint8)
@@ -90,7 +90,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``print`` (equal for equal sets) and ``signature`` of each document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sizes, prints, signatures = [], [], []
             for shingles in shingle_sets(batch["text"]):
                 sizes.append(len(shingles))
@@ -116,7 +116,7 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([rows["tree"], rows["key"], rows["doc_id"], rows["n"], none, none.cast(pa.int32())], names)
 
     last = None
-    for batch in batches:
+    for batch in small(batches):
         if not len(batch):
             continue
         if last is None:
@@ -159,7 +159,7 @@ def candidates(nodes: DataFrame) -> DataFrame:
 
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets meet the similarity."""
-    for batch in batches:
+    for batch in small(batches):
         linked = []
         for one, two in zip(batch["set_a"], batch["set_b"], strict=True):
             one, two = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
@@ -180,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     side = lambda name: nodes.select(F.col("doc_id").alias(name), F.col("signature").alias(f"signature_{name}"))
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             one, two = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, VALUES) for c in ("signature_a", "signature_b"))
             same = (one == two).sum(1)
             near = pa.array(same >= 0.55 * VALUES)  # five standard deviations below a similarity of 0.75
@@ -190,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             yield pa.record_batch([batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())], ["doc_id", "shingles"])
 
     # Shuffled at any size: the ids grow with the corpus, so they are no side to broadcast.

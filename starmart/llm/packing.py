@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import stored, table
+from starmart.llm.storage import small, stored, table
 from starmart.llm.tokens import text_encoder, tokenizer_file
 
 
@@ -176,7 +176,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer: str, end_id: int) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        for batch in batches:
+        for batch in small(batches):
             flat, bounds = encoder.encode(batch["text"])
             row, piece, start, length, parts = [], [], [], [], []
             for at, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):

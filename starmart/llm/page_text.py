@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import stored, table
+from starmart.llm.storage import small, stored, table
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -136,7 +136,7 @@ def main_text(pages: DataFrame, least_pages: int = 3, share: float = 0.3) -> Dat
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
-        for batch in batches:
+        for batch in small(batches):
             texts, rest, prints = [], [], []
             for html in batch["html"].to_pylist():
                 blocks, around = parse_page(html or "")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.boosting import BoostedTrees, fit_boosted_trees
 from starmart.llm.hashing import blocks, span_hashes, text_buffer
-from starmart.llm.storage import stored, table
+from starmart.llm.storage import small, stored, table
 
 #: Kinds of bytes whose share of the text is a statistic.
 BYTE_GROUPS = {
@@ -94,7 +94,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``statistics`` of every document."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows = statistics_of(batch["text"]).astype(np.float32)
             lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(STATISTICS), pa.array(rows.ravel()))
             yield pa.record_batch([batch["doc_id"], lists], ["doc_id", "statistics"])
@@ -135,7 +135,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = KEPT_SHARE)
     model = fit_quality(with_statistics(docs), labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows = statistics_of(batch["text"]).astype(np.float32).astype(float)
             yield batch.filter(pa.array(model.probability(rows) >= threshold))
 

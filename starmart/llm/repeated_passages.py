@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.hashing import BYTE_VALUES, mix, powers, text_buffer
-from starmart.llm.storage import stored, table
+from starmart.llm.storage import small, stored, table
 from starmart.llm.suffixes import sorted_suffixes
 
 LENGTH = 400
@@ -70,13 +70,13 @@ def anchors_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarr
 
 
 def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         for text, *columns in anchors_of(*text_buffer(batch["text"])):
             yield pa.record_batch([batch["doc_id"].take(pa.array(text)), *map(pa.array, columns)], ["doc_id", "start", "end", "anchor", "context"])
 
 
 def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         rows = [
             {"anchor": p["anchor"], "doc_id": doc, "start": p["start"], "bytes": raw[p["start"] : p["end"]]}
             for doc, text, places in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True)
@@ -120,7 +120,7 @@ def sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found = repeats_in(rows["bytes"].to_pylist(), rows["doc_id"].to_numpy(), rows["start"].to_numpy())
         return pa.record_batch([pa.array(c) for c in found], ["doc_id", "start", "end"])
 
-    for batch in batches:
+    for batch in small(batches):
         held.append(batch)
         if sum(b["bytes"].nbytes for b in held) >= SHARD:
             rows = pa.Table.from_batches(held)
@@ -154,7 +154,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             merged, kept, sizes = [], [], []
             for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
                 raw, joined, parts, done = (text or "").encode(), [], [], 0

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import new_path, stored, table
+from starmart.llm.storage import new_path, small, stored, table
 from starmart.llm.tokens import text_encoder, tokenizer_file
 
 #: Bytes of each of the four ranks that a control byte describes.
@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        for batch in batches:
+        for batch in small(batches):
             ids, bounds = encoder.encode(batch["text"])
             wide = [np.append(ids[a:b], end_id).astype("<u4").tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
             yield pa.record_batch([batch["doc_id"], pa.array(wide, pa.binary())], ["doc_id", "ids"])
@@ -62,7 +62,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in small(batches):
             for ids in batch["ids"]:
                 found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
                 longer = max(len(totals), len(found))
@@ -80,7 +80,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for doc, ids in zip(batch["doc_id"], batch["ids"], strict=True):
                 ids = np.frombuffer(ids.as_buffer(), "<u4")
@@ -104,7 +104,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     by_rank = np.array([row.id for row in spark.read.parquet(f"{path}/vocabulary").orderBy("rank").collect()], "<u4")
 
     def lengthen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             columns = zip(batch["control"].to_pylist(), batch["data"].to_pylist(), batch["n_tokens"].to_pylist(), strict=True)
             ids = pa.array([by_rank[unpack(*row)].tobytes() for row in columns], pa.binary())
             yield pa.record_batch([*(batch[c] for c in ("part", "before", "doc_id", "n_tokens")), ids], ["part", "before", "doc_id", "n_tokens", "ids"])
