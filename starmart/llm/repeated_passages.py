@@ -120,7 +120,7 @@ def sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found = repeats_in(rows["bytes"].to_pylist(), rows["doc_id"].to_numpy(), rows["start"].to_numpy())
         return pa.record_batch([pa.array(c) for c in found], ["doc_id", "start", "end"])
 
-    for batch in small(batches):
+    for batch in small(batches, SHARD // 2):
         held.append(batch)
         if sum(b["bytes"].nbytes for b in held) >= SHARD:
             rows = pa.Table.from_batches(held)
