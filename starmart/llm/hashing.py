@@ -38,6 +38,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     if not len(starts):
         return np.zeros(0, np.uint64)
     ends = np.cumsum(lengths)
+    if ends[-1] > 1 << 20 and len(starts) > 1:  # in parts, to keep the work arrays small
+        cut = min(max(1, int(np.searchsorted(ends, ends[-1] // 2))), len(starts) - 1)
+        return np.concatenate([span_hashes(data, starts[:cut], lengths[:cut]), span_hashes(data, starts[cut:], lengths[cut:])])
     within = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
     values = BYTE_VALUES[data[within + np.repeat(starts, lengths)]] * powers(int(lengths.max()))[within]
     return mix(np.add.reduceat(values, ends - lengths) + lengths.astype(np.uint64))

@@ -93,10 +93,9 @@ def repeats_in(contexts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> t
     firsts = np.cumsum(sizes) - sizes
     characters = data.astype(np.int16) + 1
     characters[firsts + sizes - 1] = 0
-    owner = np.repeat(np.arange(len(contexts)), sizes)
-    fits = np.arange(len(data)) + LENGTH < np.repeat(firsts + sizes, sizes)
+    owner = np.repeat(np.arange(len(contexts), dtype=np.int32), sizes)
     order = sorted_suffixes(characters, LENGTH)
-    order = order[fits[order]]
+    order = order[order + LENGTH < (firsts + sizes)[owner[order]]]
     if not len(order):
         return docs[:0], starts[:0], starts[:0]
     hashes = SpanHasher(data)(order, order + LENGTH)

@@ -17,6 +17,8 @@ from starmart.llm.hashing import span_hashes
 
 #: Character values: 0 separates texts, bytes follow from 1.
 CHARACTERS = 257
+#: Positions in a text of less than 2 GB.
+PLACE = np.int32
 
 
 class SpillQueue:
@@ -33,17 +35,17 @@ class SpillQueue:
             self.file = self.file or tempfile.TemporaryFile()
             self.file.seek(0, 2)
             for part in self.held:
-                self.file.write(part.astype(np.int64).tobytes())
+                self.file.write(part.astype(PLACE).tobytes())
             self.held, self.count = [], 0
 
     def pop(self) -> np.ndarray | None:
         """The next positions in order, or None when the queue is empty."""
         if self.file:
             self.file.seek(self.read)
-            raw = self.file.read(8 * self.limit)
+            raw = self.file.read(4 * self.limit)
             if raw:
                 self.read += len(raw)
-                return np.frombuffer(raw, np.int64)
+                return np.frombuffer(raw, PLACE)
         if not self.held:
             return None
         held, self.held, self.count = self.held, [], 0
@@ -76,18 +78,18 @@ def induce(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, limit: int)
         while (part := queues[character].pop()) is not None:
             done.append(part)
             push_by_character(queues, *before(part, False))
-        falling.append(np.concatenate([np.zeros(0, np.int64), *done]))
+        falling.append(np.concatenate([np.zeros(0, PLACE), *done]))
         push_by_character(queues, *before(seeds[bounds[character] : bounds[character + 1]], False))
     queues = [SpillQueue(limit) for _ in range(CHARACTERS)]
-    climbing = [np.zeros(0, np.int64)] * CHARACTERS
+    climbing = [np.zeros(0, PLACE)] * CHARACTERS
     for character in reversed(range(CHARACTERS)):
         done = []
         while (part := queues[character].pop()) is not None:
             done.append(part)
             push_by_character(queues, *before(part, True))
         if character == 0:
-            done.append(np.array([len(text) - 1]))  # the end comes before all others and follows from none
-        climbing[character] = np.concatenate([np.zeros(0, np.int64), *done])[::-1]
+            done.append(np.array([len(text) - 1], PLACE))  # the end comes before all others and follows from none
+        climbing[character] = np.concatenate([np.zeros(0, PLACE), *done])[::-1]
         push_by_character(queues, *before(falling[character][::-1], True))
     return falling, climbing
 
@@ -103,12 +105,12 @@ def sorted_suffixes(text: np.ndarray, depth: int, limit: int = 1 << 20) -> np.nd
     change = np.flatnonzero(text[1:] != text[:-1])
     lengths = np.diff(np.concatenate([[-1], change, [len(text) - 1]]))
     rising = np.repeat(np.concatenate([text[change + 1] > text[change], [True]]), lengths)
-    turns = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
+    turns = (np.flatnonzero(rising[1:] & ~rising[:-1]) + 1).astype(PLACE)
     if not len(turns):
-        turns = np.array([len(text) - 1])
+        turns = np.array([len(text) - 1], PLACE)
     # Sorting from unsorted turns orders the stretches from turn to turn; equal stretches get one name.
     falling, climbing = induce(text, rising, turns[np.argsort(text[turns], kind="stable")], limit)
-    number = np.full(len(text), -1, np.int64)
+    number = np.full(len(text), -1, PLACE)
     number[turns] = np.arange(len(turns))
     order = number[np.concatenate(climbing)]
     order = order[order >= 0]
