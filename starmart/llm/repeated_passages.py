@@ -7,12 +7,16 @@ the least hash. Equal windows have the same anchor at the same place, so all
 occurrences of a string meet in the part that its anchor's hash names. The bytes
 around an anchor that can belong to such a window are its context. Anchors that occur
 once hold no repeats, equal contexts are repeats as a whole, and only different
-contexts of one anchor are left for sorting.
+contexts of one anchor are left for sorting. Where an anchor has very many of them,
+they are told apart by more of the bytes that a common window would need.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,9 @@ SEGMENT = 1 << 18
 PLACE = np.uint64((1 << 21) - 1)
 #: Bytes of contexts that are sorted together, unless one anchor has more.
 SHARD = 1 << 20
+#: Contexts of one anchor above which they are dealt out by the bytes beside it too, and into how many kinds of windows.
+CROWD = 500
+KINDS = 4
 
 
 class SpanHasher:
@@ -47,7 +54,7 @@ class SpanHasher:
 
 
 def anchors_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Text, context start and end in the text, and hashes of anchor and context, for each anchor."""
+    """Text, place of the anchor and end of its context in the text, and hashes of anchor and context, for each anchor."""
     before = np.zeros(0, np.int64)
     for first in range(0, len(data) - LENGTH + 1, SEGMENT):
         low = max(0, first - REACH)
@@ -66,24 +73,43 @@ def anchors_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarr
         start, end = np.maximum(offsets[text], at - REACH), np.minimum(offsets[text + 1], at + LENGTH)
         anchor = hasher(at - low, at - low + ANCHOR)
         context = hasher(start - low, end - low) ^ mix((at - start).astype(np.uint64) * np.uint64(4096) + (end - at).astype(np.uint64))
-        yield text, start - offsets[text], end - offsets[text], anchor.view(np.int64), context.view(np.int64)
+        yield text, at - offsets[text], end - offsets[text], anchor.view(np.int64), context.view(np.int64)
 
 
 def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small(batches):
         for text, *columns in anchors_of(*text_buffer(batch["text"])):
-            yield pa.record_batch([batch["doc_id"].take(pa.array(text)), *map(pa.array, columns)], ["doc_id", "start", "end", "anchor", "context"])
+            yield pa.record_batch([batch["doc_id"].take(pa.array(text)), *map(pa.array, columns)], ["doc_id", "place", "end", "anchor", "context"])
+
+
+def core(place: int, begin: int, raw: bytes, low: int, high: int) -> bytes | None:
+    """The bytes that lie in every window starting ``low`` to ``high - 1`` bytes before the anchor; None if the context lacks some."""
+    first, last = place - low - begin, place - high + 1 + LENGTH - begin
+    return raw[first:last] if 0 <= first and last <= len(raw) else None
 
 
 def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small(batches):
-        rows = [
-            {"anchor": p["anchor"], "doc_id": doc, "start": p["start"], "bytes": raw[p["start"] : p["end"]]}
-            for doc, text, places in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True)
-            for raw in [(text or "").encode()]
-            for p in places
-        ]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())]))
+    """The bytes of each context. Those of a crowded anchor are cut once for each kind of window and grouped by its core."""
+    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())])
+    for batch in small(batches, SHARD):
+        rows = []
+        for doc, text, places in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
+            whole = (text or "").encode()
+            for p in places:
+                place, start = p["place"], max(0, p["place"] - REACH)
+                raw = whole[start : p["end"]]
+                if not p["crowded"]:
+                    rows.append((p["anchor"], doc, place, start, raw))
+                    continue
+                for kind in range(KINDS):
+                    low, high = (REACH + 1) * kind // KINDS, (REACH + 1) * (kind + 1) // KINDS
+                    common = core(place, start, raw, low, high)
+                    if common is not None:
+                        first = max(start, place - high + 1)
+                        key = int.from_bytes(blake2b(common, digest_size=8, salt=bytes([kind])).digest(), "little", signed=True)
+                        rows.append((key, doc, place, first, raw[first - start : place - low + LENGTH - start]))
+        columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema)
 
 
 def repeats_in(contexts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,25 +137,64 @@ def repeats_in(contexts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> t
     return docs[at], starts[at] + begin - firsts[at], starts[at] + end - firsts[at]
 
 
+def aligned_repeats(rows: list[tuple[int, int, int, bytes]], low: int = 0, high: int = REACH + 1) -> Iterator[tuple[int, int, int]]:
+    """As ``repeats_in``, for any number of contexts, given as document, anchor's place, context's start and bytes.
+
+    Equal windows have their anchor at the same place, so contexts that are too many
+    to sort at once are parted by the bytes that a common window would need. Looks at
+    windows that start ``low`` to ``high - 1`` bytes before the anchor.
+    """
+    equal = defaultdict(set)
+    for doc, place, start, raw in rows:
+        first = max(start, place - high + 1)
+        part = raw[first - start : place - low + LENGTH - start]
+        if len(part) >= LENGTH:
+            equal[place - first, part].add((doc, place, first))
+    for (_, part), places in equal.items():
+        if len(places) > 1:
+            yield from ((doc, first, first + len(part)) for doc, _, first in places)
+    rows = [(*min(places), part) for (_, part), places in equal.items()]
+    if sum(len(part) for *_, part in rows) <= 2 * SHARD:
+        if len(rows) > 1:
+            docs, _, starts, parts = zip(*rows, strict=True)
+            yield from zip(*(c.tolist() for c in repeats_in(parts, np.array(docs), np.array(starts))), strict=True)
+    elif high - low > 1:
+        middle = (low + high) // 2
+        for least, most in ((low, middle), (middle, high)):
+            groups = defaultdict(list)
+            for doc, place, start, part in rows:
+                groups[core(place, start, part, least, most)].append((doc, place, start, part))
+            groups.pop(None, None)
+            together: list[tuple[int, int, int, bytes]] = []
+            for group in groups.values():
+                if len(group) > 1:
+                    together += group
+                if sum(len(part) for *_, part in group) > SHARD or len(together) * LENGTH > SHARD:
+                    yield from aligned_repeats(together, least, most)
+                    together = []
+            yield from aligned_repeats(together, least, most)
+
+
 def sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the contexts of whole anchors together, about a shard at a time; rows come ordered by anchor."""
     held: list[pa.RecordBatch] = []
 
-    def work(rows: pa.Table) -> pa.RecordBatch:
-        found = repeats_in(rows["bytes"].to_pylist(), rows["doc_id"].to_numpy(), rows["start"].to_numpy())
-        return pa.record_batch([pa.array(c) for c in found], ["doc_id", "start", "end"])
+    def work(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        columns = [rows[name].to_pylist() for name in ("doc_id", "place", "start", "bytes")]
+        found = aligned_repeats(list(zip(*columns, strict=True)))
+        while part := list(islice(found, 1 << 16)):
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*part, strict=True)], ["doc_id", "start", "end"])
 
     for batch in small(batches, SHARD // 2):
         held.append(batch)
-        if sum(b["bytes"].nbytes for b in held) >= SHARD:
+        if sum(b["bytes"].nbytes for b in held) >= SHARD and held[0]["anchor"][0] != batch["anchor"][-1]:
             rows = pa.Table.from_batches(held)
             anchor = rows["anchor"].to_numpy()
             last = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
-            if last:
-                yield work(rows[:last])
-                held = rows[last:].to_batches()
+            yield from work(rows[:last])
+            held = rows[last:].to_batches()
     if held and sum(map(len, held)):
-        yield work(pa.Table.from_batches(held))
+        yield from work(pa.Table.from_batches(held))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -138,12 +203,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Together they cover each byte of a 400-byte string that also starts anywhere
     else. Rows that share a ``doc_id`` and text count as two documents.
     """
-    anchors = stored(docs.select("doc_id", "text").mapInArrow(find_anchors, "doc_id long, start long, end long, anchor long, context long"), "anchors")
-    contexts = stored(anchors.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("at")).where("anchor is not null"), "contexts")
-    whole = anchors.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"], "left_semi").select("doc_id", "start", "end")
+    anchors = stored(docs.select("doc_id", "text").mapInArrow(find_anchors, "doc_id long, place long, end long, anchor long, context long"), "anchors")
+    contexts = stored(anchors.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place", "end")).alias("at")).where("anchor is not null"), "contexts")
+    whole = anchors.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"], "left_semi").select("doc_id", F.greatest(F.col("place") - REACH, F.lit(0)).alias("start"), "end")
     several = contexts.groupBy("anchor").agg(F.count("*").alias("contexts"), F.min("n").alias("least")).where("contexts > 1 and least = 1")
-    places = contexts.join(several, "anchor", "left_semi").groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "at.start", "at.end")).alias("places"))
-    cut = docs.select("doc_id", "text").join(places.hint("merge"), "doc_id").mapInArrow(cut_contexts, "anchor long, doc_id long, start long, bytes binary")
+    found = contexts.join(several.select("anchor", (F.col("contexts") > CROWD).alias("crowded")), "anchor")
+    places = found.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "at.place", "at.end", "crowded")).alias("places"))
+    cut = docs.select("doc_id", "text").join(places.hint("merge"), "doc_id").mapInArrow(cut_contexts, "anchor long, doc_id long, place long, start long, bytes binary")
     parts = cut.repartition("anchor").sortWithinPartitions("anchor")
     return whole.union(parts.mapInArrow(sort_contexts, "doc_id long, start long, end long"))
 
