@@ -39,6 +39,8 @@ SHARD = 1 << 20
 #: Contexts of one anchor above which they are dealt out by the bytes beside it too, and into how many kinds of windows.
 CROWD = 500
 KINDS = 4
+#: Starts of windows, counted from the anchor, that are sorted together.
+FEW = 41
 
 
 class SpanHasher:
@@ -137,42 +139,51 @@ def repeats_in(contexts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> t
     return docs[at], starts[at] + begin - firsts[at], starts[at] + end - firsts[at]
 
 
-def aligned_repeats(rows: list[tuple[int, int, int, bytes]], low: int = 0, high: int = REACH + 1) -> Iterator[tuple[int, int, int]]:
+def aligned_repeats(rows: list[tuple[int, int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
     """As ``repeats_in``, for any number of contexts, given as document, anchor's place, context's start and bytes.
 
-    Equal windows have their anchor at the same place, so contexts that are too many
-    to sort at once are parted by the bytes that a common window would need. Looks at
-    windows that start ``low`` to ``high - 1`` bytes before the anchor.
+    Equal windows have their anchor at the same place. So contexts are first parted by
+    the bytes that a common window would need, for ever fewer kinds of windows at once.
+    This leaves out contexts that share too little and finds equal parts; what is left
+    is sorted. A group too large to sort is parted down to single windows, which are
+    equal or not.
     """
-    equal = defaultdict(set)
-    for doc, place, start, raw in rows:
-        first = max(start, place - high + 1)
-        part = raw[first - start : place - low + LENGTH - start]
-        if len(part) >= LENGTH:
-            equal[place - first, part].add((doc, place, first))
-    for (_, part), places in equal.items():
-        if len(places) > 1:
-            yield from ((doc, first, first + len(part)) for doc, _, first in places)
-    rows = [(*min(places), part) for (_, part), places in equal.items()]
-    if sum(len(part) for *_, part in rows) <= 2 * SHARD:
-        if len(rows) > 1:
-            docs, _, starts, parts = zip(*rows, strict=True)
+    work, unsorted, size = [(rows, 0, REACH + 1)], [], 0
+    while work:
+        rows, low, high = work.pop()
+        equal = defaultdict(set)
+        for doc, place, start, raw in rows:
+            first = max(start, place - high + 1)
+            part = raw[first - start : place - low + LENGTH - start]
+            if len(part) >= LENGTH:
+                equal[place - first, part].add((doc, place, first))
+        for (_, part), places in equal.items():
+            if len(places) > 1:
+                yield from ((doc, first, first + len(part)) for doc, _, first in places)
+        rows = [(*min(places), part) for (_, part), places in equal.items()]
+        count = sum(len(part) for *_, part in rows)
+        if len(rows) > 1 and high - low <= FEW and count <= SHARD:
+            unsorted += rows
+            size += count
+        elif len(rows) > 1 and high - low > 1:
+            middle = (low + high) // 2
+            for least, most in ((low, middle), (middle, high)):
+                groups = defaultdict(list)
+                for row in rows:
+                    groups[core(*row[1:], least, most)].append(row)
+                groups.pop(None, None)
+                together = []
+                for group in groups.values():
+                    if len(group) > 1:
+                        together += group
+                    if len(together) * LENGTH > SHARD:
+                        work.append((together, least, most))
+                        together = []
+                work.append((together, least, most))
+        if unsorted and (size > SHARD or not work):
+            docs, _, starts, parts = zip(*unsorted, strict=True)
             yield from zip(*(c.tolist() for c in repeats_in(parts, np.array(docs), np.array(starts))), strict=True)
-    elif high - low > 1:
-        middle = (low + high) // 2
-        for least, most in ((low, middle), (middle, high)):
-            groups = defaultdict(list)
-            for doc, place, start, part in rows:
-                groups[core(place, start, part, least, most)].append((doc, place, start, part))
-            groups.pop(None, None)
-            together: list[tuple[int, int, int, bytes]] = []
-            for group in groups.values():
-                if len(group) > 1:
-                    together += group
-                if sum(len(part) for *_, part in group) > SHARD or len(together) * LENGTH > SHARD:
-                    yield from aligned_repeats(together, least, most)
-                    together = []
-            yield from aligned_repeats(together, least, most)
+            unsorted, size = [], 0
 
 
 def sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
