@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import run_time
 from starmart.operators.keys import assign_surrogate_keys_counted, max_key
+from starmart.operators.storage import ensure_checkpoint_dir
 from starmart.schemas import DimSpec
 
 _SRC = "__s_"
@@ -103,7 +104,15 @@ def scd2_merge_counted(
     in_dim = F.col(spec.sk).isNotNull()
     in_src = F.col(_SRC + "present").isNotNull()
     changed = in_dim & in_src & attributes_changed(spec, old, new)
-    classified = joined.withColumn("__changed", changed).withColumn("__in_dim", in_dim).withColumn("__in_src", in_src)
+    # Closed and opened versions come from one evaluation: mean coordinates depend on
+    # the order of summation, so a second one could classify a row differently.
+    ensure_checkpoint_dir(dim.sparkSession)
+    classified = (
+        joined.withColumn("__changed", changed)
+        .withColumn("__in_dim", in_dim)
+        .withColumn("__in_src", in_src)
+        .checkpoint()
+    )
 
     kept_or_closed = classified.where(F.col("__in_dim")).select(
         spec.sk,

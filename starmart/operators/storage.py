@@ -111,8 +111,10 @@ class VersionedStore:
 
     ``begin()`` hands out a fresh run directory; ``commit()`` appends the
     record that makes it visible. The log is a partitioned JSON table
-    (``_log/seq=N``); a commit writes with mode ``error``, so two writers that
-    race for the same sequence number cannot both succeed.
+    (``_log/seq=N``). A commit writes with mode ``error``, which stops most races
+    for a sequence number. If two writers still got in at once, the record with the
+    least ``run_id`` counts for every reader, and the other writer finds out when it
+    reads the log again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -138,7 +140,10 @@ class VersionedStore:
             for r in rows
             if r.run_id is not None
         ]
-        self._cache = sorted(out, key=lambda c: c.seq)
+        first: dict[int, Commit] = {}
+        for commit in sorted(out, key=lambda c: (c.seq, c.run_id)):
+            first.setdefault(commit.seq, commit)
+        self._cache = list(first.values())
         return list(self._cache)
 
     def latest(self, kind: str | None = None) -> Commit | None:
@@ -189,7 +194,8 @@ class VersionedStore:
                 if based_on is not None:
                     raise CommitConflict(f"{self.root}: sequence {seq} taken") from exc
                 continue
-            commit = Commit(seq, run_id, run_ts, kind, path, extra)
-            self._cache = prior + [commit]
-            return commit
+            if any(c.run_id == run_id for c in self.commits(refresh=True)):
+                return Commit(seq, run_id, run_ts, kind, path, extra)
+            if based_on is not None:
+                raise CommitConflict(f"{self.root}: another run won sequence {seq}")
         raise CommitConflict(f"{self.root}: could not find a free sequence number")

@@ -37,6 +37,19 @@ def _limit(df: DataFrame, limit: int | None) -> DataFrame:
     return df.limit(limit) if limit is not None else df
 
 
+def _category_sales(mart: Mart, *period: str) -> DataFrame:
+    """Sales per category, location state and period, still one row per product.
+
+    Days and postal prefixes become periods and states before the first
+    aggregation: grouped by their keys, there would be nearly as many rows as facts.
+    """
+    dates = mart.dim_for_join("dim_date").select("date_sk", *period)
+    places = mart.dim_for_join("dim_location").select("location_sk", F.col("geolocation_state").alias("state"))
+    products = mart.dim_for_join("dim_product").select("product_sk", F.col("product_category_name").alias("category"))
+    facts = _facts_with(mart, "product_sk", "location_sk", "date_sk").join(dates, "date_sk").join(places, "location_sk")
+    return facts.groupBy("product_sk", "state", *period).agg(F.sum("sale_amount").alias("s")).join(products, "product_sk")
+
+
 def sales_rollup(mart: Mart, limit: int | None = None) -> DataFrame:
     """Sales by year, month and location state with month, year and grand subtotals.
 
@@ -70,18 +83,7 @@ def sales_cube(mart: Mart, limit: int | None = None) -> DataFrame:
 
     ``grouping_id`` flags aggregated columns: 4 category, 2 state, 1 year.
     """
-    per_key = _facts_with(mart, "product_sk", "location_sk", "date_sk").groupBy(
-        "product_sk", "location_sk", "date_sk"
-    ).agg(F.sum("sale_amount").alias("s"))
-    cells = (
-        per_key.join(
-            mart.dim_for_join("dim_product").select("product_sk", F.col("product_category_name").alias("category")), "product_sk"
-        )
-        .join(mart.dim_for_join("dim_location").select("location_sk", F.col("geolocation_state").alias("state")), "location_sk")
-        .join(mart.dim_for_join("dim_date").select("date_sk", "year"), "date_sk")
-        .groupBy("category", "state", "year")
-        .agg(F.sum("s").alias("s"))
-    )
+    cells = _category_sales(mart, "year").groupBy("category", "state", "year").agg(F.sum("s").alias("s"))
     out = cells.cube("category", "state", "year").agg(
         F.sum("s").cast(TOTAL).alias("total_sales"), F.grouping_id().cast("int").alias("grouping_id")
     )
@@ -121,7 +123,13 @@ def top_customers(mart: Mart, k: int = 10) -> DataFrame:
     them, so ranking inside the top k gives the global ranks; the rank window
     therefore sees k rows, never the whole buyer table.
     """
-    totals = buyer_totals(mart).select("customer_unique_id", "total_sales")
+    per_customer = _facts_with(mart, "customer_sk").groupBy("customer_sk").agg(F.sum("sale_amount").alias("s"))
+    buyers = mart.dim_for_join("dim_customer").select("customer_sk", "customer_unique_id")
+    totals = (
+        per_customer.join(buyers, "customer_sk")
+        .groupBy("customer_unique_id")
+        .agg(F.sum("s").cast(TOTAL).alias("total_sales"))
+    )
     order = [F.col("total_sales").desc_nulls_first(), F.col("customer_unique_id").asc_nulls_last()]
     top = totals.orderBy(*order).limit(k)
     w = Window.orderBy(F.col("total_sales").desc_nulls_first())
@@ -138,13 +146,8 @@ def state_category_ranking(mart: Mart, limit: int | None = None) -> DataFrame:
     state over aggregated cells, so a state's partition is bounded by
     categories x months however many facts it has.
     """
-    per_key = _facts_with(mart, "location_sk", "product_sk", "date_sk").groupBy(
-        "location_sk", "product_sk", "date_sk"
-    ).agg(F.sum("sale_amount").alias("s"))
     cells = (
-        per_key.join(mart.dim_for_join("dim_location").select("location_sk", F.col("geolocation_state").alias("state")), "location_sk")
-        .join(mart.dim_for_join("dim_product").select("product_sk", F.col("product_category_name").alias("category")), "product_sk")
-        .join(mart.dim_for_join("dim_date").select("date_sk", "year", "month"), "date_sk")
+        _category_sales(mart, "year", "month")
         .groupBy("state", "category", "year", "month")
         .agg(F.sum("s").cast(TOTAL).alias("total_sales"))
     )
