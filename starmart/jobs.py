@@ -1,9 +1,9 @@
 """Entry points: one function per job, each taking ``(spark, source_dir)``.
 
 ``source_dir`` holds the raw extracts as Parquet tables (``<name>.parquet``).
-Jobs that need typed sources use the committed import of those extracts, and
-jobs that report on the warehouse use a warehouse refreshed once at
-``DEFAULT_RUN`` from that import. Both live under the cluster's shared folder
+Jobs over typed tables import just the tables that they need. Jobs that report on
+the warehouse use a warehouse refreshed once at ``DEFAULT_RUN`` from the committed
+import of all extracts. Both live under the cluster's shared folder
 (``spark.checkpoint.dir``), keyed by the input files, and are built on first
 use; later jobs over the same inputs read them instead of rebuilding.
 """
@@ -14,11 +14,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.storage import CommitConflict, fingerprint, shared_dir
-from starmart.plans import analytics, approx, dashboard, dimensions, facts, imports, insights, replay, reports
+from starmart.operators.storage import CommitConflict, VersionedStore, fingerprint, shared_dir
+from starmart.plans import analytics, approx, assortment, dashboard, dimensions, facts, imports, insights, replay, reports, service
 from starmart.plans.dimension_table import DimensionTable
-from starmart.plans.warehouse import Mart, Warehouse, publish_view, sales_wide as wide_view
-from starmart.schemas import DIM_CUSTOMER, REVIEW_TEXT_COLUMNS, SOURCE_TABLES
+from starmart.plans.warehouse import DIMENSION_SOURCE, Mart, Warehouse, publish_view, sales_wide as wide_view
+from starmart.schemas import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_LOCATION,
+    DIM_PAYMENT,
+    DIM_PRODUCT,
+    DIM_SELLER,
+    REVIEW_TEXT_COLUMNS,
+    SOURCE_TABLES,
+    TYPED_SCHEMAS,
+    DimSpec,
+)
 from starmart.sources import csv
 from starmart.sources.raw import read_sources, read_sources_csv, read_table, source_signature
 from starmart.streaming import streams
@@ -58,6 +69,33 @@ def typed_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return tables
 
 
+def typed_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One typed table, made from no more raw tables than decide its rows, and stored on first use."""
+    if name not in imports.PARENTS and name != "products":
+        return read_table(spark, source_dir, name)
+    inputs = source_signature(spark, source_dir, imports.tables_behind(name))
+    store = VersionedStore(spark, f"{home(spark)}/typed/{name}/{fingerprint(inputs, CODE_FINGERPRINT)}")
+    done = store.latest("import")
+    if done is None:
+        parents = {parent: typed_table(spark, source_dir, parent) for parent in imports.PARENTS.get(name, ())}
+        run_id, path = store.begin("import", "import")
+        imports.type_table(name, read_table(spark, source_dir, name), parents).write.parquet(path)
+        done = store.commit(run_id, "import", "import", path)
+    return spark.read.schema(TYPED_SCHEMAS[name]).parquet(done.path)
+
+
+class NeededSources(dict):
+    """Typed tables by name, each made when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        super().__init__()
+        self.spark, self.source_dir = spark, source_dir
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = typed_table(self.spark, self.source_dir, name)
+        return self[name]
+
+
 def _import_versions(spark: SparkSession, source_dir: str) -> dict[str, str]:
     """Each typed table's content is named by the committed import it comes from."""
     path = imports.latest_import_path(spark, import_root(spark, source_dir))
@@ -101,17 +139,17 @@ def import_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def import_orders_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders of the committed import: five times typed, rejected rows left out."""
-    return typed_sources(spark, source_dir)["shop_orders"]
+    return typed_table(spark, source_dir, "shop_orders")
 
 
 def import_products_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products of the committed import: seven measures typed, malformed rows left out."""
-    return typed_sources(spark, source_dir)["products"]
+    return typed_table(spark, source_dir, "products")
 
 
 def import_reviews_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews of the committed import: cleaned, typed, one per review id."""
-    return typed_sources(spark, source_dir)["order_reviews"]
+    return typed_table(spark, source_dir, "order_reviews")
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,12 +174,12 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dominant_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order: type of the largest single payment and greatest installment count."""
-    return facts.dominant_payment(typed_sources(spark, source_dir)["order_payments"])
+    return facts.dominant_payment(typed_table(spark, source_dir, "order_payments"))
 
 
 def review_score_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean review score per order, exact and rounded to two places."""
-    return facts.review_score_by_order(typed_sources(spark, source_dir)["order_reviews"])
+    return facts.review_score_by_order(typed_table(spark, source_dir, "order_reviews"))
 
 
 def postal_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,45 +195,53 @@ def max_installments_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
 def translate_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product with its English category name (original kept on a miss)."""
     return dashboard.translate_categories(
-        typed_sources(spark, source_dir)["products"], read_table(spark, source_dir, "category_names")
+        typed_table(spark, source_dir, "products"), read_table(spark, source_dir, "category_names")
     )
 
 
 # -- warehouse -------------------------------------------------------------------------
 
 
-def _dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return mart(spark, source_dir).dim(name)
+def _dimension(spark: SparkSession, source_dir: str, spec: DimSpec) -> DataFrame:
+    """A dimension loaded once into an empty table, from the one source that it needs."""
+    source = DIMENSION_SOURCE[spec.name]
+    inputs = source_signature(spark, source_dir, imports.tables_behind(source))
+    table = DimensionTable(spark, f"{home(spark)}/dimensions/{spec.name}/{fingerprint(inputs, DEFAULT_RUN, CODE_FINGERPRINT)}", spec)
+    stored = table.current()
+    if stored is not None:
+        return stored
+    rows = typed_table(spark, source_dir, source)
+    return table.merge(dimensions.SNAPSHOTS[spec.name](rows), DEFAULT_RUN, rejected=dimensions.too_wide(source, rows))
 
 
 def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension after the first refresh."""
-    return _dimension(spark, source_dir, "dim_customer")
+    """Customer dimension after its first load."""
+    return _dimension(spark, source_dir, DIM_CUSTOMER)
 
 
 def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Product dimension after the first refresh."""
-    return _dimension(spark, source_dir, "dim_product")
+    """Product dimension after its first load."""
+    return _dimension(spark, source_dir, DIM_PRODUCT)
 
 
 def load_dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seller dimension after the first refresh."""
-    return _dimension(spark, source_dir, "dim_seller")
+    """Seller dimension after its first load."""
+    return _dimension(spark, source_dir, DIM_SELLER)
 
 
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Date dimension after the first refresh (purchase dates inside the calendar)."""
-    return _dimension(spark, source_dir, "dim_date")
+    """Date dimension after its first load (purchase dates inside the calendar)."""
+    return _dimension(spark, source_dir, DIM_DATE)
 
 
 def load_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Location dimension after the first refresh (postal centroids)."""
-    return _dimension(spark, source_dir, "dim_location")
+    """Location dimension after its first load (postal centroids)."""
+    return _dimension(spark, source_dir, DIM_LOCATION)
 
 
 def load_dim_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Payment dimension after the first refresh."""
-    return _dimension(spark, source_dir, "dim_payment")
+    """Payment dimension after its first load."""
+    return _dimension(spark, source_dir, DIM_PAYMENT)
 
 
 def dimension_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,46 +348,46 @@ def category_sales_english(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly lower-median hours of approval, carrier and delivery stages."""
-    return analytics.order_stage_durations(typed_sources(spark, source_dir)["shop_orders"])
+    return analytics.order_stage_durations(typed_table(spark, source_dir, "shop_orders"))
 
 
 def review_comment_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews, titled and commented reviews and message length per score."""
-    return analytics.review_comment_rates(typed_sources(spark, source_dir)["order_reviews"])
+    return analytics.review_comment_rates(typed_table(spark, source_dir, "order_reviews"))
 
 
 def payment_item_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose payments do not match item prices plus freight."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return analytics.payment_item_mismatch(t["shop_orders"], t["order_items"], t["order_payments"])
 
 
 def order_fulfillment_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per purchase month: orders approved, handed to the carrier, delivered and delivered on time."""
-    return analytics.order_fulfillment_funnel(typed_sources(spark, source_dir)["shop_orders"])
+    return analytics.order_fulfillment_funnel(typed_table(spark, source_dir, "shop_orders"))
 
 
 def delivery_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered and late orders and mean delivery days per state and month."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return analytics.delivery_delay_by_state(t["shop_orders"], t["customers"])
 
 
 def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per seller: items, orders, sales, freight, review score, late hand-overs."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return analytics.seller_performance(t["order_items"], t["shop_orders"], t["order_reviews"])
 
 
 def freight_ratio_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Freight relative to price per product category."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return analytics.freight_ratio_by_category(t["order_items"], t["products"])
 
 
 def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items, orders and freight by distance band between seller and buyer."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return analytics.freight_by_distance(
         t["order_items"], t["shop_orders"], t["customers"], t["sellers"], t["geolocation"]
     )
@@ -349,45 +395,65 @@ def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_score_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews, mean score and low-score share by delivery lateness."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return analytics.review_score_by_delivery(t["order_reviews"], t["shop_orders"])
 
 
 def repeat_buyer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers per first-purchase month and how many ordered again."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return analytics.repeat_buyer_cohorts(t["shop_orders"], t["customers"])
 
 
 def payment_installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments, orders and values per payment type and installments."""
-    return analytics.payment_installment_profile(typed_sources(spark, source_dir)["order_payments"])
+    return analytics.payment_installment_profile(typed_table(spark, source_dir, "order_payments"))
 
 
 def seller_buyer_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items, sales and mean freight between seller and buyer states."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return analytics.seller_buyer_state_flows(t["order_items"], t["shop_orders"], t["customers"], t["sellers"])
 
 
 def buyer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per buyer."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return analytics.buyer_rfm(t["shop_orders"], t["customers"], t["order_items"])
 
 
 def orders_missing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders without items, payments or purchase time."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return analytics.orders_missing_lines(t["shop_orders"], t["order_items"], t["order_payments"])
 
 
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders waiting for approval, carrier and delivery on each day."""
+    return service.daily_order_backlog(typed_table(spark, source_dir, "shop_orders"))
+
+
+def complaint_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of the reviews and how much more often they stand in bad ones."""
+    return service.complaint_terms(read_table(spark, source_dir, "order_reviews"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return assortment.products_bought_together(typed_table(spark, source_dir, "order_items"))
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products by falling sales, in the classes A, B and C."""
+    return assortment.product_abc_classes(typed_table(spark, source_dir, "order_items"))
+
+
 # -- approximate aggregates ----------------------------------------------------------------
 
 
 def approx_distinct_buyers_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buyers per state and month (HLL sketch)."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return approx.approx_distinct_buyers_by_state_month(t["shop_orders"], t["customers"])
 
 
@@ -474,7 +540,7 @@ def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     base = scratch_dir(spark, "streams")
     query = streams.start_monthly_sales(
         streams.read_table_stream(spark, source_dir, "order_items"),
-        typed_sources(spark, source_dir)["shop_orders"],
+        typed_table(spark, source_dir, "shop_orders"),
         f"{base}/monthly",
         f"{base}/checkpoint",
     )
@@ -538,17 +604,17 @@ def stream_daily_orders_by_status(spark: SparkSession, source_dir: str) -> DataF
 
 def demand_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast monthly item demand per category for the next three months."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return insights.demand_forecast_by_category(t["order_items"], t["shop_orders"], t["products"])
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """RFM scores and a campaign segment per buyer."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return insights.customer_segments(t["shop_orders"], t["customers"], t["order_items"])
 
 
 def price_adjustment_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suggested price per product against its category's medians."""
-    t = typed_sources(spark, source_dir)
+    t = NeededSources(spark, source_dir)
     return insights.price_adjustment_suggestions(t["order_items"], t["products"], t["shop_orders"])

@@ -31,8 +31,16 @@ class DimensionTable:
     def merged_ids(self) -> set[str]:
         return {c.extra.get("merge_id", "") for c in self.store.commits() if c.kind == self.spec.name}
 
-    def merge(self, snapshot: DataFrame, run_ts, merge_id: str | None = None) -> DataFrame:
-        """Merge one snapshot (one row per natural key) at ``run_ts`` and commit the result."""
+    def quarantine(self) -> DataFrame | None:
+        """The rows that committed merges left out, or None if there are none."""
+        paths = [c.extra["quarantine"] for c in self.store.commits() if c.extra.get("quarantine")]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def merge(self, snapshot: DataFrame, run_ts, merge_id: str | None = None, rejected: DataFrame | None = None) -> DataFrame:
+        """Merge one snapshot (one row per natural key) at ``run_ts`` and commit the result.
+
+        ``rejected`` holds rows that the snapshot leaves out; they are stored with the run.
+        """
         if merge_id is not None and merge_id in self.merged_ids():
             return self.current()
         ts = run_time_text(run_ts)
@@ -46,5 +54,9 @@ class DimensionTable:
             run_dir = previous.path
         else:
             merged.write.mode("overwrite").parquet(run_dir)
-        self.store.commit(run_id, ts, self.spec.name, run_dir, {"merge_id": merge_id or run_id}, based_on=base)
+        extra = {"merge_id": merge_id or run_id}
+        if rejected is not None:
+            extra["quarantine"] = f"{self.store.root}/quarantine/{run_id}"
+            rejected.write.parquet(extra["quarantine"])
+        self.store.commit(run_id, ts, self.spec.name, run_dir, extra, based_on=base)
         return self.spark.read.schema(dim_schema(self.spec)).parquet(run_dir)

@@ -143,6 +143,16 @@ def payment_snapshot(payments: DataFrame) -> DataFrame:
     return max_installments_by_type(payments).select("payment_type", "max_installments")
 
 
+SNAPSHOTS = {
+    DIM_CUSTOMER.name: customer_snapshot,
+    DIM_PRODUCT.name: product_snapshot,
+    DIM_SELLER.name: seller_snapshot,
+    DIM_DATE.name: date_snapshot,
+    DIM_LOCATION.name: location_snapshot,
+    DIM_PAYMENT.name: payment_snapshot,
+}
+
+
 def snapshots(typed: dict[str, DataFrame], calendar_start: str = CALENDAR_START) -> dict[str, DataFrame]:
     """All six dimension snapshots from typed sources."""
     return {
@@ -155,18 +165,22 @@ def snapshots(typed: dict[str, DataFrame], calendar_start: str = CALENDAR_START)
     }
 
 
+def too_wide(table: str, rows: DataFrame) -> DataFrame | None:
+    """The rows of a source table that its dimension leaves out, as quarantine records; None if it takes all."""
+    if table == "customers":
+        return quarantine_wide_prefixes(rows, table, "customer_id", "customer_zip_code_prefix")
+    if table == "sellers":
+        return quarantine_wide_prefixes(rows, table, "seller_id", "seller_zip_code_prefix")
+    if table == "geolocation":
+        prefixes = rows.select("geolocation_zip_code_prefix").distinct()
+        return quarantine_wide_prefixes(prefixes, table, "geolocation_zip_code_prefix", "geolocation_zip_code_prefix")
+    return None
+
+
 def dimension_quarantine(typed: dict[str, DataFrame]) -> DataFrame:
     """Postal prefixes too wide for the warehouse, from customers, sellers and geolocation."""
-    geo = typed["geolocation"].select("geolocation_zip_code_prefix").distinct()
-    return (
-        quarantine_wide_prefixes(typed["customers"], "customers", "customer_id", "customer_zip_code_prefix")
-        .unionByName(quarantine_wide_prefixes(typed["sellers"], "sellers", "seller_id", "seller_zip_code_prefix"))
-        .unionByName(
-            quarantine_wide_prefixes(
-                geo, "geolocation", "geolocation_zip_code_prefix", "geolocation_zip_code_prefix"
-            )
-        )
-    )
+    customers, sellers, geolocation = (too_wide(name, typed[name]) for name in ("customers", "sellers", "geolocation"))
+    return customers.unionByName(sellers).unionByName(geolocation)
 
 
 def load_dimension(

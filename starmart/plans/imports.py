@@ -186,6 +186,35 @@ def type_payments(payments: DataFrame, orders: DataFrame) -> Checked:
     return _split(payments, "order_payments", PRIMARY_KEYS["order_payments"], None, [("order_id", orders, "order_id")], cols)
 
 
+#: The tables whose accepted rows a table refers to.
+PARENTS = {
+    "shop_orders": ("customers",),
+    "order_items": ("shop_orders", "products", "sellers"),
+    "order_payments": ("shop_orders",),
+    "order_reviews": ("shop_orders",),
+}
+
+
+def tables_behind(name: str) -> tuple[str, ...]:
+    """The raw tables that decide the typed rows of a table: itself, its parents and theirs."""
+    return tuple(sorted({name}.union(*(tables_behind(parent) for parent in PARENTS.get(name, ())))))
+
+
+def type_table(name: str, raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """The accepted rows of one table, from its raw rows and the accepted rows of its parents."""
+    if name == "shop_orders":
+        return type_orders(raw, parents["customers"]).accepted
+    if name == "products":
+        return type_products(raw).accepted
+    if name == "order_items":
+        return type_items(raw, parents["shop_orders"], parents["products"], parents["sellers"]).accepted
+    if name == "order_payments":
+        return type_payments(raw, parents["shop_orders"]).accepted
+    if name == "order_reviews":
+        return dedup_reviews(type_reviews(raw, parents["shop_orders"]).accepted)
+    return raw
+
+
 @dataclass
 class TypedSources:
     tables: dict[str, DataFrame]

@@ -28,13 +28,13 @@ def read_sources(spark: SparkSession, source_dir: str, with_lookup: bool = False
     return {name: read_table(spark, source_dir, name) for name in names}
 
 
-def source_signature(spark: SparkSession, source_dir: str) -> tuple:
+def source_signature(spark: SparkSession, source_dir: str, names: tuple[str, ...] = SOURCE_TABLES) -> tuple:
     """What identifies a set of inputs: path, length and modification time of every source file.
 
     The files are listed without being read and summed up by Spark, so an
     overwritten extract counts as new and no list of files reaches the driver.
     """
-    paths = [f"{source_dir}/{name}.parquet" for name in SOURCE_TABLES]
+    paths = [table_path(source_dir, name) for name in names]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(paths)
     mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     found = files.agg(F.count("*"), F.sum(mark)).first()

@@ -28,10 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.operators.storage import read_parquet_or_none
 from starmart.plans.analytics import dedup_reviews_raw
 from starmart.plans.dimension_table import DimensionTable
-from starmart.plans.dimensions import customer_snapshot
+from starmart.plans.dimensions import customer_snapshot, too_wide
 from starmart.plans.facts import fact_base, lookup_keys
 from starmart.plans.imports import type_items, type_orders
-from starmart.schemas import DIM_CUSTOMER, FACT_KEY, RAW_SCHEMAS
+from starmart.schemas import DIM_CUSTOMER, DIMENSIONS, FACT_KEY, RAW_SCHEMAS
 
 STREAM_FACT_COLUMNS = (
     "order_id",
@@ -92,7 +92,8 @@ def start_fact_append(
     never reaches the sink again, and no batch has to read the stored facts.
     (For very many keys, run the query with the RocksDB state store.) Each
     batch writes its facts under its batch id, so a replayed batch rewrites
-    only its own output.
+    only its own output. Stored facts carry the keys of the dimension versions that
+    were current when they arrived.
     """
     first_seen = items.dropDuplicates(list(FACT_KEY))
 
@@ -104,6 +105,7 @@ def start_fact_append(
         ).accepted
         keyed = lookup_keys(fact_base(sources, None, dedup=False), dims)
         facts = keyed.select(
+            *[spec.sk for spec in DIMENSIONS],
             "order_id",
             "order_item_id",
             F.lit(1).alias("item_count"),
@@ -310,7 +312,7 @@ def start_customer_dim_upsert(customers: DataFrame, table: DimensionTable, check
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         run_ts = batch.sparkSession.range(1).select(F.date_format(F.localtimestamp(), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-        table.merge(customer_snapshot(batch), run_ts, merge_id=f"batch-{batch_id}")
+        table.merge(customer_snapshot(batch), run_ts, f"batch-{batch_id}", too_wide("customers", batch))
 
     return (
         customers.writeStream.foreachBatch(write_batch)

@@ -130,6 +130,10 @@ def test_fact_stream_gives_one_fact_per_item_across_batches(spark, data_dir, scr
     keys = Counter((r.order_id, r.order_item_id) for r in facts.select("order_id", "order_item_id").collect())
     assert max(keys.values()) == 1
     assert len(keys) == typed["order_items"].count()
+    stored = streams.stored_facts(spark, f"{scratch}/fact")
+    for name, dim in dims.items():
+        key = name.replace("dim_", "") + "_sk"
+        assert stored.where(F.col(key).isNotNull()).count() == stored.join(dim, key).count() > 0
     cols = ["order_id", "order_item_id", "item_count", "sale_amount", "freight_amount", "avg_review_score"]
     batch = jobs.mart(spark, src).fact.select(*cols)
     assert facts.select(*cols).exceptAll(batch).count() == 0 and batch.exceptAll(facts.select(*cols)).count() == 0
@@ -155,6 +159,8 @@ def test_customer_stream_keeps_one_current_version(spark, data_dir, scratch):
     got = {tuple(r) for r in dim.where("is_current").select(*attrs).collect()}
     assert got == {r for r in rows if r[2] is None or len(r[2]) <= 10}
     assert dim.where("is_current and valid_to is not null").count() == 0
+    left_out = {r.row_key for r in table.quarantine().collect()}
+    assert left_out == {r[0] for r in rows if r[2] is not None and len(r[2]) > 10}
 
 
 def test_fact_stream_skips_items_the_import_rejects(spark, scratch):

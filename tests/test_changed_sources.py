@@ -39,6 +39,24 @@ def test_an_overwritten_extract_is_read_anew(spark, data_dir, scratch):
     assert jobs.load_dim_customer(spark, scratch).count() == before + 1
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (jobs.load_dim_customer, ["customers"]),
+        (jobs.load_dim_product, ["products"]),
+        (jobs.load_dim_seller, ["sellers"]),
+        (jobs.load_dim_location, ["geolocation"]),
+        (jobs.load_dim_date, ["shop_orders", "customers"]),
+        (jobs.load_dim_payment, ["order_payments", "shop_orders", "customers"]),
+        (jobs.product_abc_classes, ["order_items", "shop_orders", "customers", "products", "sellers"]),
+    ],
+)
+def test_jobs_need_only_their_own_tables(spark, data_dir, scratch, job, tables):
+    for name in tables:
+        shutil.copyfile(f"{data_dir}/sf0.001/{name}.parquet", f"{scratch}/{name}.parquet")
+    assert job(spark, scratch).count() > 0
+
+
 def test_refresh_publishes_its_view_in_each_session(spark, data_dir):
     jobs.refresh_warehouse(spark, f"{data_dir}/sf0.001")
     other = spark.newSession()

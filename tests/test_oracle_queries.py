@@ -12,7 +12,7 @@ import os
 import pytest
 
 from starmart import jobs
-from starmart.plans import analytics, dashboard, dimensions, imports, reports, warehouse
+from starmart.plans import analytics, assortment, dashboard, dimensions, imports, reports, service, warehouse
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
@@ -62,6 +62,10 @@ CASES = {
     "buyer_rfm": analytics.BUYER_RFM_SQL,
     "seller_buyer_state_flows": analytics.SELLER_BUYER_STATE_FLOWS_SQL,
     "review_comment_rates": analytics.REVIEW_COMMENT_RATES_SQL,
+    "daily_order_backlog": service.DAILY_ORDER_BACKLOG_SQL,
+    "complaint_terms": service.COMPLAINT_TERMS_SQL,
+    "products_bought_together": assortment.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "product_abc_classes": assortment.PRODUCT_ABC_CLASSES_SQL,
     "import_sources": imports.IMPORT_SOURCES_SQL,
     "validate_sources": analytics.VALIDATE_SOURCES_SQL,
 }
