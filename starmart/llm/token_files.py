@@ -44,6 +44,16 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return four.view("<u4").reshape(-1)[:count]
 
 
+def to_planes(ids: np.ndarray) -> bytes:
+    """The ids' lowest bytes, then their second ones, and so on: the high planes are mostly zeros and compress well."""
+    return ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(planes: pa.BinaryScalar) -> np.ndarray:
+    """The ids that ``to_planes`` was given."""
+    return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(-1)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode each document's whole text, end it with ``end_id`` and write the token files.
 
@@ -55,7 +65,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         encoder = text_encoder(tokenizer)
         for batch in small(batches):
             ids, bounds = encoder.encode(batch["text"])
-            wide = [np.append(ids[a:b], end_id).astype("<u4").tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+            wide = [to_planes(np.append(ids[a:b], end_id)) for a, b in zip(bounds, bounds[1:], strict=False)]
             yield pa.record_batch([batch["doc_id"], pa.array(wide, pa.binary())], ["doc_id", "ids"])
 
     encoded = stored(docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary"), "encoded")
@@ -64,7 +74,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         totals = np.zeros(0, np.int64)
         for batch in small(batches):
             for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+                found = np.bincount(from_planes(ids))
                 longer = max(len(totals), len(found))
                 totals = np.pad(totals, (0, longer - len(totals))) + np.pad(found, (0, longer - len(found)))
         used = np.flatnonzero(totals)
@@ -83,7 +93,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         for batch in small(batches):
             rows = []
             for doc, ids in zip(batch["doc_id"], batch["ids"], strict=True):
-                ids = np.frombuffer(ids.as_buffer(), "<u4")
+                ids = from_planes(ids)
                 control, data = pack(ranks[ids])
                 rows.append({"part": part, "before": before, "doc_id": doc.as_py(), "n_tokens": len(ids), "control": control, "data": data})
                 before += len(ids)
