@@ -6,6 +6,10 @@ documents stand side by side, and their common prefix is as long as the region
 around them needs to tell them apart. Neighbours in any of the orders are
 candidates. They are confirmed on the full sets, best first: pairs that are already
 connected by confirmed links need no look. Documents with equal sets are one node.
+
+Where many documents are about equally near, a document's link may lead to none of its
+neighbours in the orders. So regions whose documents share a few MinHash values and are
+not all connected yet are compared in full, on the full sets.
 """
 
 from __future__ import annotations
@@ -32,6 +36,11 @@ DEPTH = 10
 NEIGHBOURS = 3
 #: Values of the common prefix that neighbours need at least.
 LEAST_DEPTH = 2
+#: Values that the documents of a region share. At similarity 0.75 two documents share none of the 32 regions with a chance of 5 in a million.
+SHARED = 4
+#: Documents and shingles of one part of a region.
+PART, PART_SHINGLES = 512, 1 << 19
+CELL = ["region", "low", "high"]
 _RANDOM = np.random.Generator(np.random.PCG64(5))
 FACTORS = _RANDOM.integers(0, 2**31, VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
 SHIFTS = _RANDOM.integers(0, 2**32, VALUES, np.uint32)
@@ -168,6 +177,101 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def linked(sets: list[np.ndarray], one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Whether each of the sets ``one`` meets the similarity with each of the sets ``two``."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    _, columns, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rows, columns = np.repeat(np.arange(len(sets)), sizes)[seen[columns] > 1], (np.cumsum(seen > 1) - 1)[columns[seen[columns] > 1]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    both, width = np.zeros((len(one), len(two))), 4096
+    for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):
+        low, high = np.searchsorted(columns, [first, first + width])
+        held = np.zeros((len(sets), min(width, int(columns[-1]) + 1 - first)), np.float32)
+        held[rows[low:high], columns[low:high] - first] = 1
+        both += held[one] @ held[two].T
+    return 100 * both >= 75 * (sizes[one][:, None] + sizes[two] - both)
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell; they come sorted by cell."""
+    held, last = [], None
+    for batch in small(batches):
+        if not len(batch):
+            continue
+        cells = np.column_stack([batch[c].to_numpy() for c in CELL])
+        starts = [0, *(np.flatnonzero((cells[1:] != cells[:-1]).any(1)) + 1).tolist(), len(batch)]
+        for first, end in zip(starts[:-1], starts[1:], strict=True):
+            if held and (cells[first] != last).any():
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch[first:end])
+            last = cells[first]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document with a link in its cell, and the smallest id that it is connected with there."""
+    for cell in whole_cells(batches):
+        groups, part, ids = (cell[c].to_numpy() for c in ("component", "part", "doc_id"))
+        if (groups == groups[0]).all():
+            continue
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in cell["shingles"]]
+        one, two = (np.flatnonzero(part == cell[c][0].as_py()) for c in ("low", "high"))
+        a, b = np.nonzero(linked(sets, one, two))
+        a, b = one[a], two[b]
+        root = ids.copy()
+        while True:
+            before = root.copy()
+            np.minimum.at(root, a, before[b])
+            np.minimum.at(root, b, before[a])
+            if (root == before).all():
+                break
+        found = root != ids
+        yield pa.record_batch([pa.array(ids[found]), pa.array(root[found])], ["a", "b"])
+
+
+def region_links(docs: DataFrame, nodes: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Links ``a``-``b`` that connect all similar documents of each region, unless ``grouped`` already has them in one component.
+
+    Large regions are cut into parts, and each pair of parts is a piece of work of its
+    own, so that regions of any size are compared in full and in bounded memory.
+    """
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            values = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint64).reshape(len(batch), VALUES // SHARED)
+            for number in range(VALUES // SHARED):
+                keys = mix(values[:, number] + np.uint64(number) * MULTIPLIER).view(np.int64)
+                yield pa.record_batch([pa.array(keys), *(batch[c] for c in ("doc_id", "n", "component"))], ["region", "doc_id", "n", "component"])
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [*CELL, "part", "doc_id", "component", "shingles"]
+        for batch in small(batches):
+            rows, size = [], 0
+            for doc, group, regions, shingles in zip(*(batch[c].to_pylist() for c in ("doc_id", "component", "regions")), shingle_sets(batch["text"]), strict=True):
+                raw, dealt = shingles.tobytes(), int(mix(np.array([doc], np.int64).view(np.uint64))[0])
+                for region in regions:
+                    part = dealt % region["parts"]
+                    for other in range(region["parts"]):
+                        rows.append((region["region"], min(part, other), max(part, other), part, doc, group, raw))
+                        size += len(raw)
+                        if size > 4 << 20:
+                            yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names)
+                            rows, size = [], 0
+            if rows:
+                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names)
+
+    placed = nodes.join(grouped, nodes.doc_id == grouped.node, "left").select("doc_id", "n", F.coalesce("component", "doc_id").alias("component"), "signature")
+    filed = placed.mapInArrow(file, "region long, doc_id long, n long, component long")
+    parts = F.ceil(F.greatest(F.count("*") / PART, F.sum("n") / PART_SHINGLES)).alias("parts")
+    apart = filed.groupBy("region").agg(parts, F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("region", "parts")
+    sought = filed.join(apart, "region").groupBy("doc_id", "component").agg(F.collect_list(F.struct("region", "parts")).alias("regions"))
+    cells = docs.select("doc_id", "text").join(sought.hint("merge"), "doc_id").mapInArrow(spread, "region long, low long, high long, part long, doc_id long, component long, shingles binary")
+    return cells.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(compare_cells, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links of similarity 0.75 reach.
 
@@ -203,7 +307,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     grouped = components(links)
     place = lambda name: grouped.select(F.col("node").alias(name), F.col("component").alias(f"in_{name}"))
     apart = pairs.join(place("a"), "a", "left").join(place("b"), "b", "left").where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b"))
-    grouped = components(links.union(confirm(apart.join(best, ["a", "b"], "left_anti"))))
+    links = stored(links.union(confirm(apart.join(best, ["a", "b"], "left_anti"))), "confirmed")
+    grouped = components(links.union(region_links(docs, nodes, components(links))))
 
     found = nodes.join(grouped, nodes.doc_id == grouped.node, "left").select("print", F.coalesce("component", "doc_id").alias("component_id"))
     return measured.join(found, "print", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
