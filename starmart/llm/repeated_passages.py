@@ -8,7 +8,9 @@ occurrences of a string meet in the part that its anchor's hash names. The bytes
 around an anchor that can belong to such a window are its context. Anchors that occur
 once hold no repeats, equal contexts are repeats as a whole, and only different
 contexts of one anchor are left for sorting. Where an anchor has very many of them,
-they are told apart by more of the bytes that a common window would need.
+they are told apart by more of the bytes that a common window would need. Where very
+many share those too, each of their windows is counted by its hash, which needs no
+place where all of them meet.
 """
 
 from __future__ import annotations
@@ -90,30 +92,71 @@ def core(place: int, begin: int, raw: bytes, low: int, high: int) -> bytes | Non
     return raw[first:last] if 0 <= first and last <= len(raw) else None
 
 
-def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each context. Those of a crowded anchor are cut once for each kind of window and grouped by its core."""
-    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())])
+def window_range(kind: int) -> tuple[int, int]:
+    """The least and the end of the distances from window start to anchor that a kind covers; kind -1 covers all."""
+    return (0, REACH + 1) if kind < 0 else ((REACH + 1) * kind // KINDS, (REACH + 1) * (kind + 1) // KINDS)
+
+
+def find_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each context and kind of windows, a hash of the bytes that all such windows have."""
+    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("end", pa.int64()), ("kind", pa.int32())])
     for batch in small(batches, SHARD):
         rows = []
         for doc, text, places in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
             whole = (text or "").encode()
             for p in places:
-                place, start = p["place"], max(0, p["place"] - REACH)
-                raw = whole[start : p["end"]]
-                if not p["crowded"]:
-                    rows.append((p["anchor"], doc, place, start, raw))
-                    continue
+                start = max(0, p["place"] - REACH)
                 for kind in range(KINDS):
-                    low, high = (REACH + 1) * kind // KINDS, (REACH + 1) * (kind + 1) // KINDS
-                    common = core(place, start, raw, low, high)
+                    common = core(p["place"], start, whole[start : p["end"]], *window_range(kind))
                     if common is not None:
-                        first = max(start, place - high + 1)
                         key = int.from_bytes(blake2b(common, digest_size=8, salt=bytes([kind])).digest(), "little", signed=True)
-                        rows.append((key, doc, place, first, raw[first - start : place - low + LENGTH - start]))
+                        rows.append((key, doc, p["place"], p["end"], kind))
+        columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema)
+
+
+def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each context that windows of its kind can have."""
+    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())])
+    for batch in small(batches, SHARD):
+        rows = []
+        for doc, text, places in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
+            whole = (text or "").encode()
+            for p in places:
+                low, high = window_range(p["kind"])
+                start = max(0, p["place"] - high + 1)
+                rows.append((p["anchor"], doc, p["place"], start, whole[start : min(p["end"], p["place"] - low + LENGTH)]))
         columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema)
 
 
+def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Document, start and hash of each window of the contexts. The anchor's place in the window is part of the hash, so each anchor gives a window another one."""
+    for batch in small(batches, SHARD):
+        for doc, text, places in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
+            whole = np.frombuffer((text or "").encode(), np.uint8)
+            for first in range(0, len(places), 1000):
+                starts, hashes = [], []
+                for p in places[first : first + 1000]:
+                    low, high = window_range(p["kind"])
+                    start = max(0, p["place"] - high + 1)
+                    at = np.arange(max(0, min(p["end"] - LENGTH, p["place"] - low) + 1 - start))
+                    starts.append(at + start)
+                    hashes.append(SpanHasher(whole[start : p["end"]])(at, at + LENGTH) ^ mix((p["place"] - start - at).astype(np.uint64)))
+                starts = np.concatenate(starts)
+                yield pa.record_batch([pa.array(np.full(len(starts), doc)), pa.array(starts), pa.array(np.concatenate(hashes).view(np.int64))], ["doc_id", "start", "window"])
+
+
+def join_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches that windows cover, given the starts as bits of blocks of 64 places."""
+    for batch in small(batches):
+        bits = np.unpackbits(batch["starts"].to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        edges = np.diff(np.pad(bits, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+        (row, begin), end = np.nonzero(edges == 1), np.nonzero(edges == -1)[1]
+        first = batch["block"].to_numpy()[row] * 64
+        yield pa.record_batch([batch["doc_id"].take(pa.array(row)), pa.array(first + begin), pa.array(first + end - 1 + LENGTH)], ["doc_id", "start", "end"])
+
+
 def repeats_in(contexts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and end of the stretches covered by strings that start at two places at least."""
     data = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8)
@@ -208,6 +251,29 @@ def sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from work(pa.Table.from_batches(held))
 
 
+def parted_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Contexts that may share a window with others of the same ``anchor``: ``doc_id``, ``place``, ``end``, ``kind`` of windows, and whether they are ``many``.
+
+    The contexts of a crowded anchor are grouped by the core of each kind of windows instead.
+    """
+    several = contexts.groupBy("anchor").agg(F.count("*").alias("contexts"), F.min("n").alias("least")).where("contexts > 1 and least = 1")
+    found = contexts.join(several.select("anchor", (F.col("contexts") > CROWD).alias("crowded")), "anchor")
+    crowded = found.where("crowded").groupBy("at.doc_id").agg(F.collect_list(F.struct("at.place", "at.end")).alias("places"))
+    cores = docs.select("doc_id", "text").join(crowded.hint("merge"), "doc_id").mapInArrow(find_cores, "anchor long, doc_id long, place long, end long, kind int")
+    cores = stored(cores, "cores")
+    shared = cores.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > CROWD).alias("many"))
+    return found.where("not crowded").select("anchor", "at.*", F.lit(-1).alias("kind"), F.lit(False).alias("many")).unionByName(cores.join(shared, "anchor"))
+
+
+def repeated_windows(texts: DataFrame) -> DataFrame:
+    """The stretches covered by windows that start at two places at least, given texts with the ``places`` of contexts."""
+    windows = stored(texts.mapInArrow(hash_windows, "doc_id long, start long, window long"), "windows")
+    at = F.xxhash64("doc_id", "start")
+    again = windows.groupBy("window").agg(F.min(at).alias("one"), F.max(at).alias("other")).where("one < other").select("window")
+    starts = windows.join(again, "window", "left_semi").groupBy("doc_id", F.expr("start div 64").alias("block")).agg(F.expr("bit_or(shiftleft(1L, cast(start % 64 as int)))").alias("starts"))
+    return starts.mapInArrow(join_windows, "doc_id long, start long, end long")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (bytes, end exclusive) of stretches to remove; they may overlap.
 
@@ -217,12 +283,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     anchors = stored(docs.select("doc_id", "text").mapInArrow(find_anchors, "doc_id long, place long, end long, anchor long, context long"), "anchors")
     contexts = stored(anchors.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place", "end")).alias("at")).where("anchor is not null"), "contexts")
     whole = anchors.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"], "left_semi").select("doc_id", F.greatest(F.col("place") - REACH, F.lit(0)).alias("start"), "end")
-    several = contexts.groupBy("anchor").agg(F.count("*").alias("contexts"), F.min("n").alias("least")).where("contexts > 1 and least = 1")
-    found = contexts.join(several.select("anchor", (F.col("contexts") > CROWD).alias("crowded")), "anchor")
-    places = found.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "at.place", "at.end", "crowded")).alias("places"))
-    cut = docs.select("doc_id", "text").join(places.hint("merge"), "doc_id").mapInArrow(cut_contexts, "anchor long, doc_id long, place long, start long, bytes binary")
+    parted = stored(parted_contexts(docs, contexts), "parted")
+
+    def texts(some: DataFrame) -> DataFrame:
+        places = some.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place", "end", "kind")).alias("places"))
+        return docs.select("doc_id", "text").join(places.hint("merge"), "doc_id")
+
+    cut = texts(parted.where("not many")).mapInArrow(cut_contexts, "anchor long, doc_id long, place long, start long, bytes binary")
     parts = cut.repartition("anchor").sortWithinPartitions("anchor")
-    return whole.union(parts.mapInArrow(sort_contexts, "doc_id long, start long, end long"))
+    return whole.union(parts.mapInArrow(sort_contexts, "doc_id long, start long, end long")).union(repeated_windows(texts(parted.where("many"))))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
