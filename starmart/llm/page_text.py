@@ -1,9 +1,9 @@
 """Extract the main text of web pages, without what surrounds it or comes from the site's template.
 
 Elements whose name, role or class says that they are no article text are left out.
-Where a page marks its article, that is the text. Elsewhere a site's template is
-found by counting: subtrees that recur across many different pages of a host are
-deleted from all of them.
+A site's template is found by counting: subtrees that recur across many different
+pages of a host are deleted from all of them. Where a page marks its article, only
+text inside it counts, and what recurs there is deleted too.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ NOT_TEXT_OUTSIDE = {"header", "banner", "masthead", "site-header", "page-header"
 def parse_page(html: str) -> tuple[list[str], list[list[int]]]:
     """The page's text blocks in order and, for each, hashes of the subtrees around it that may be template.
 
-    If the page has an article, only blocks inside one are returned, without hashes.
+    If the page has an article, only blocks inside one are returned.
     """
     blocks: list[str] = []
     inside: list[bool] = []
@@ -65,8 +65,8 @@ def parse_page(html: str) -> tuple[list[str], list[list[int]]]:
 
     def close(end: int) -> None:
         end_block()
-        _, dropped, article, start, first = stack.pop()
-        if not dropped and not article and len(blocks) > first and not any(inside[first:]):
+        _, dropped, _, start, first = stack.pop()
+        if not dropped and len(blocks) > first:
             mark = int.from_bytes(hashlib.blake2b(html[start:end].encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
             for at in range(first, len(blocks)):
                 around[at].append(mark)
@@ -122,7 +122,7 @@ def parse_page(html: str) -> tuple[list[str], list[list[int]]]:
         close(size)
     end_block()
     if any(inside):
-        return [b for b, kept in zip(blocks, inside, strict=True) if kept], []
+        return [b for b, kept in zip(blocks, inside, strict=True) if kept], [a for a, kept in zip(around, inside, strict=True) if kept]
     return blocks, around
 
 
@@ -131,7 +131,7 @@ def main_text(pages: DataFrame, least_pages: int = 3, share: float = 0.3) -> Dat
 
     A subtree is template if it occurs in at least ``least_pages`` different pages of
     a host and in at least ``share`` of them. So a host has few templates for each
-    page that it has. Only pages that mark no article are looked at for it.
+    page that it has.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
