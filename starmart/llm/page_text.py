@@ -126,12 +126,14 @@ def parse_page(html: str) -> tuple[list[str], list[list[int]]]:
     return blocks, around
 
 
-def main_text(pages: DataFrame, least_pages: int = 3, share: float = 0.3) -> DataFrame:
+def main_text(pages: DataFrame, least_pages: int = 3, share: float = 0.3, least_in_section: int = 10) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page; blocks are joined by line breaks, a page without text has "".
 
     A subtree is template if it occurs in at least ``least_pages`` different pages of
     a host and in at least ``share`` of them. So a host has few templates for each
-    page that it has.
+    page that it has. The same holds for a section of a host (the first part of the
+    path), but with ``least_in_section`` pages: in a section of few pages, a sentence
+    that three articles share would count as template.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,14 +149,18 @@ def main_text(pages: DataFrame, least_pages: int = 3, share: float = 0.3) -> Dat
 
     shape = "page_id long, url string, text string, blocks array<struct<text:string,around:array<long>>>, print string"
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(parse, shape), "parsed")
-    host = F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
-    open_pages = parsed.where("text is null").withColumn("host", F.lower(host))
-    subtrees = open_pages.select("host", "print", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree")).distinct()
-    sizes = open_pages.groupBy("host").agg(F.count_distinct("print").alias("pages"))
-    counts = subtrees.groupBy("host", "subtree").count().where(F.col("count") >= least_pages)
-    templates = counts.join(sizes, "host").where(F.col("count") >= share * F.col("pages")).groupBy("host").agg(F.collect_set("subtree").alias("template"))
-    kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("template", F.array().cast("array<long>"))))
-    cleaned = open_pages.join(templates, "host", "left").select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
+    address = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*(/[^/?#]*)?"
+    part = lambda number: F.regexp_extract(F.coalesce("url", F.lit("")), address, number)
+    open_pages = parsed.where("text is null").withColumn("host", F.lower(part(1))).withColumn("section", F.concat("host", F.lit("/"), part(2)))
+    placed = open_pages.withColumn("site", F.explode(F.array("host", "section")))
+    subtrees = placed.select("site", "print", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree")).distinct()
+    sizes = placed.groupBy("site").agg(F.count_distinct("print").alias("pages"))
+    counts = subtrees.groupBy("site", "subtree").count().where(F.col("count") >= F.when(F.contains("site", F.lit("/")), least_in_section).otherwise(least_pages))
+    templates = counts.join(sizes, "site").where(F.col("count") >= share * F.col("pages")).groupBy("site").agg(F.collect_set("subtree").alias("template"))
+    of = lambda name: templates.select(F.col("site").alias(name), F.col("template").alias(f"{name}_template"))
+    hit = lambda block, name: F.arrays_overlap(block["around"], F.coalesce(f"{name}_template", F.array().cast("array<long>")))
+    kept = F.filter("blocks", lambda b: ~hit(b, "host") & ~hit(b, "section"))
+    cleaned = open_pages.join(of("host"), "host", "left").join(of("section"), "section", "left").select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
     return parsed.where("text is not null").select("page_id", "url", "text").union(cleaned)
 
 
