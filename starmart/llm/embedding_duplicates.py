@@ -44,14 +44,31 @@ def learn_rotations(sample: np.ndarray, bits: int, rounds: int = 30, seed: int =
     return mean, np.concatenate(rotations, 1)[:, :bits]
 
 
-def table_shape(count: int, similarity: float, missed: float = 1e-4) -> tuple[int, int]:
+def centred_angle(sample: np.ndarray, similarity: float) -> float:
+    """The angle that 99 of 100 pairs at the similarity do not exceed once the sample's mean is subtracted.
+
+    A common direction of all vectors makes it wider than the angle between the vectors
+    themselves. Each pair is a sampled vector and the one at the similarity on the way to another.
+    """
+    mean, other = sample.mean(0), np.roll(sample, 1, 0)
+    away = other - (other * sample).sum(1, keepdims=True) * sample
+    length = np.linalg.norm(away, axis=1, keepdims=True)
+    near = similarity * sample + math.sqrt(1 - similarity**2) * away / np.maximum(length, 1e-12)
+    one, two = sample - mean, near - mean
+    sizes = np.linalg.norm(one, axis=1) * np.linalg.norm(two, axis=1)
+    sound = (length[:, 0] > 1e-6) & (sizes > 1e-12)
+    angles = np.arccos(np.clip((one * two).sum(1)[sound] / sizes[sound], -1, 1))
+    return max(math.acos(similarity), float(np.quantile(angles, 0.99)) if len(angles) else 0.0)
+
+
+def table_shape(count: int, angle: float, missed: float = 1e-4) -> tuple[int, int]:
     """Bits of a key and number of tables for ``count`` vectors.
 
     A key has a value for about every 64 vectors. There are so many tables that a
-    pair just at the similarity shares no key with a chance of ``missed`` at most.
+    pair at the angle shares no key with a chance of ``missed`` at most.
     """
     bits = min(24, max(4, round(math.log2(max(count, 64) / 64))))
-    same = (1 - math.acos(similarity) / math.pi) ** bits
+    same = (1 - min(angle, 0.9 * math.pi) / math.pi) ** bits
     return bits, math.ceil(math.log(missed) / math.log(1 - same))
 
 
@@ -75,8 +92,9 @@ def compare_cell(rows: dict[str, np.ndarray], similarity: float) -> tuple[np.nda
     a, b = np.nonzero(near)
     a, b = one[a], two[b]
     first = np.ones(len(a), bool)
-    for start in range(0, len(a), 1 << 16):
-        some = slice(start, start + (1 << 16))
+    step = max(1, (1 << 21) // keys.shape[1])
+    for start in range(0, len(a), step):
+        some = slice(start, start + step)
         first[some] = (keys[a[some]] == keys[b[some]]).argmax(1) == which
     links = np.bincount(a[first], rows["copies"][b[first]], len(keys))
     if rows["low"][0] != rows["high"][0]:
@@ -111,12 +129,13 @@ def vector_links(vectors: DataFrame, similarity: float = 0.9, max_sample: int =
         return alone
     nodes = groups.where(F.size("embedding") == common["width"])
     sample = nodes.orderBy(F.xxhash64("first")).limit(max_sample).select("embedding").toPandas()["embedding"]
-    bits, tables = table_shape(common["count"], similarity)
-    mean, rotation = learn_rotations(unit(np.stack(sample)), bits * tables)
+    sample = unit(np.stack(sample))
+    bits, tables = table_shape(common["count"], centred_angle(sample, similarity))
+    mean, rotation = learn_rotations(sample, bits * tables)
     weights = 1 << np.arange(bits)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b[first : first + 1024] for b in batches for first in range(0, len(b), 1024)):
             codes = (unit(batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)) - mean) @ rotation > 0 if len(batch) else np.zeros((0, bits * tables))
             keys = (codes.reshape(-1, tables, bits) @ weights).astype(np.int32)
             whole = pa.array([row.tobytes() for row in keys], pa.binary())
