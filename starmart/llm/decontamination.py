@@ -105,35 +105,57 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     and null texts have none. The benchmark goes to the tasks in blocks of about
     ``block_bytes``, each of which meets all documents, so it may have any size.
     """
+    shape = "doc_id long, item_id long, first_word long, n_words long, n_same long"
+    result = docs.sparkSession.createDataFrame([], shape)
+    for index in benchmark_indexes(benchmark, block_bytes):
+        result = result.union(docs.select("doc_id", "text").mapInArrow(search(index), shape))
+    return result
+
+
+def benchmark_indexes(benchmark: DataFrame, block_bytes: int = 8 << 20) -> Iterator[SeedIndex]:
+    """Indexes that together hold all items with a text, each of about ``block_bytes`` of them."""
     items = benchmark.where("text is not null").select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // block_bytes)
-    shape = "doc_id long, item_id long, first_word long, n_words long, n_same long"
-    result = docs.sparkSession.createDataFrame([], shape)
     for part in range(parts):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        result = result.union(docs.select("doc_id", "text").mapInArrow(search(SeedIndex(block["item_id"].to_numpy(), block["text"])), shape))
-    return result
+        yield SeedIndex(block["item_id"].to_numpy(), block["text"])
+
+
+def text_overlaps(index: SeedIndex, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
+    """``SeedIndex.overlaps`` for whole texts, worked on in blocks."""
+    data, offsets = text_buffer(texts)
+    rows = []
+    for a, b in blocks(offsets):
+        words, bounds = word_hashes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        rows += [(a + row, *rest) for row, *rest in index.overlaps(words, bounds)]
+    return rows
 
 
 def search(index: SeedIndex):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
-            data, offsets = text_buffer(batch["text"])
-            rows = []
-            for a, b in blocks(offsets):
-                words, bounds = word_hashes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                rows += [(a + row, *rest) for row, *rest in index.overlaps(words, bounds)]
-            row, item, first, length, same = np.array(rows, np.int64).reshape(-1, 5).T
+            row, item, first, length, same = np.array(text_overlaps(index, batch["text"]), np.int64).reshape(-1, 5).T
             yield pa.record_batch([batch["doc_id"].take(pa.array(row)), pa.array(index.ids[item]), pa.array(first), pa.array(length), pa.array(same)], ["doc_id", "item_id", "first_word", "n_words", "n_same"])
 
     return find
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that repeat no benchmark item."""
-    found = benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The documents that repeat no benchmark item, each judged by the task that reads it."""
+    for index in benchmark_indexes(benchmark):
+        docs = docs.mapInArrow(keep_clean(index), docs.schema)
+    return docs
+
+
+def keep_clean(index: SeedIndex):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            clean = np.ones(len(batch), bool)
+            clean[[row for row, *_ in text_overlaps(index, batch["text"])]] = False
+            yield batch.filter(pa.array(clean))
+
+    return keep
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
