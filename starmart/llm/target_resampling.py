@@ -124,4 +124,5 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
 
 def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Weigh all documents by their likeness to the benchmark texts and draw one in twenty."""
-    return importance_ranks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    ranked = importance_ranks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
