@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.storage import CommitConflict, VersionedStore, fingerprint, shared_dir
-from starmart.plans import analytics, approx, assortment, dashboard, dimensions, facts, imports, insights, replay, reports, service
+from starmart.plans import analytics, approx, assortment, catalog, dashboard, dimensions, facts, imports, insights, replay, reports, service
 from starmart.plans.dimension_table import DimensionTable
 from starmart.plans.warehouse import DIMENSION_SOURCE, Mart, Warehouse, publish_view, sales_wide as wide_view
 from starmart.schemas import (
@@ -131,10 +131,12 @@ def import_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def import_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land, type, check and write the eight sources from <table>.csv extracts; per-table counts."""
-    raw = read_sources_csv(spark, source_dir)
-    counts, _ = imports.import_sources(spark, raw, f"{home(spark)}/imports-csv/{uuid.uuid4().hex}")
-    return counts
+    """Import the nine extracts from <table>.csv files or folders, replacing the earlier import of that folder; per-table counts."""
+    return imports.import_csv(spark, read_sources_csv(spark, source_dir, with_lookup=True), csv_import_root(spark, source_dir))
+
+
+def csv_import_root(spark: SparkSession, source_dir: str) -> str:
+    return f"{home(spark)}/imports-csv/{fingerprint(source_dir.rstrip('/'))}"
 
 
 def import_orders_typed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -261,6 +263,12 @@ def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     return view
 
 
+def publish_warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the warehouse's tables and its wide view as ``datamart.*``; what another session sees of them."""
+    catalog.publish(spark, warehouse_for(spark, source_dir))
+    return catalog.published_objects(spark)
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh an empty warehouse at the default run time and publish its wide view; per-table row counts.
 

@@ -13,11 +13,17 @@ from __future__ import annotations
 import hashlib
 import json
 import tempfile
+import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Runs that this process began, with their store's root, and those that have not ended.
+_made: dict[str, str] = {}
+_under_way: set[str] = set()
 
 _LOG = "_log"
 _LOG_SCHEMA = "run_id string, run_ts string, kind string, path string, extra string, seq int"
@@ -153,8 +159,58 @@ class VersionedStore:
     def begin(self, run_ts: str, kind: str) -> tuple[str, str]:
         stamp = "".join(ch for ch in run_ts if ch.isdigit())[:14]
         run_id = f"{kind}-{stamp}-{uuid.uuid4().hex[:8]}"
+        _made[run_id] = self.root
+        _under_way.add(run_id)
         return run_id, f"{self.root}/runs/{run_id}"
 
+    def abandon(self, run_id: str) -> None:
+        """Say that a run stopped before its commit, so that its output is no longer in use."""
+        _under_way.discard(run_id)
+
+    def discard_stopped(self) -> None:
+        """Remove what runs of this process wrote that ended without a commit."""
+        committed = {c.run_id for c in self.commits(refresh=True)}
+        for run_id in [r for r, root in _made.items() if root == self.root and r not in _under_way | committed]:
+            self._remove(f"{self.root}/runs/{run_id}")
+            self._remove(f"{self.root}/fact_sales/load_id={run_id}")
+            del _made[run_id]
+
+    def _remove(self, folder: str) -> None:
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+    def files(self) -> DataFrame:
+        """Every stored data file: ``folder`` and ``run_id`` that it belongs to, ``table_name`` and ``modified``.
+
+        A folder holds one table as one run wrote it. Files are listed, not read.
+        """
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+        below = F.substring_index("path", f"{self.root}/", -1)
+        folder = F.regexp_extract(below, r"^(runs/[^/]+/(?:staging/)?[^/]+|fact_sales/load_id=[^/]+)/", 1)
+        table = F.when(folder.startswith("fact_sales/"), F.lit("fact_sales")).otherwise(F.element_at(F.split(folder, "/"), -1))
+        run = F.regexp_extract(folder, r"^(?:runs/|fact_sales/load_id=)([^/~]+)", 1)
+        found = listed.load(self.root).select(folder.alias("folder"), run.alias("run_id"), table.alias("table_name"), F.col("modificationTime").alias("modified"))
+        return found.where("folder != ''")
+
+    def remove_unused(self, needed: set[str], min_age_seconds: float) -> DataFrame:
+        """Remove the folders of finished or stopped runs that are not ``needed`` and have the given age.
+
+        Only what this process wrote itself is removed, and nothing of a run under way.
+        Returns ``table_name``, ``folder``, ``files``, ``needed`` and ``removed`` for every
+        folder, so leftovers of earlier processes can be seen and removed by an operator.
+        """
+        folders = self.files().groupBy("table_name", "folder", "run_id").agg(F.count("*").alias("files"), F.max("modified").cast("double").alias("modified"))
+        rows = []
+        for row in folders.collect():  # one row for each table of each run
+            used = f"{self.root}/{row.folder}" in needed
+            old = time.time() - row.modified >= min_age_seconds
+            removable = not used and old and row.run_id in _made and row.run_id not in _under_way
+            if removable:
+                self._remove(f"{self.root}/{row.folder}")
+            rows.append((row.table_name, row.folder, row.files, used, removable))
+        return self.spark.createDataFrame(rows, "table_name string, folder string, files long, needed boolean, removed boolean")
+
     def head(self) -> int:
         """Sequence number of the newest commit (0 when none)."""
         cs = self.commits()
@@ -195,6 +251,7 @@ class VersionedStore:
                     raise CommitConflict(f"{self.root}: sequence {seq} taken") from exc
                 continue
             if any(c.run_id == run_id for c in self.commits(refresh=True)):
+                _under_way.discard(run_id)
                 return Commit(seq, run_id, run_ts, kind, path, extra)
             if based_on is not None:
                 raise CommitConflict(f"{self.root}: another run won sequence {seq}")

@@ -29,7 +29,8 @@ from starmart.functions.columns import (
 )
 from starmart.operators.dedup import dedup_by_key
 from starmart.operators.quality import row_key
-from starmart.operators.storage import VersionedStore, run_parallel
+from starmart.operators.storage import Commit, VersionedStore, run_parallel
+from starmart.plans.suppression import suppressed_buyers, without_buyers
 from starmart.schemas import (
     ORDER_TIME_COLUMNS,
     PRIMARY_KEYS,
@@ -263,10 +264,21 @@ def import_sources(spark: SparkSession, raw: dict[str, DataFrame], store_root: s
 
     Writes ``<run>/<table>`` for each typed table and ``<run>/quarantine``
     for rejected rows, then commits the run; a later import replaces it for
-    readers. Returns per-table counts and the committed run directory.
+    readers. ``category_names`` is written as it is where ``raw`` has it. Buyers on
+    the store's suppression list stay out. Returns per-table counts and the
+    committed run directory.
     """
     store = VersionedStore(spark, store_root)
     run_id, run_dir = store.begin("import", "import")
+    try:
+        return _import(spark, raw, store, run_id, run_dir), run_dir
+    finally:
+        store.abandon(run_id)
+
+
+def _import(spark: SparkSession, delivered: dict[str, DataFrame], store: VersionedStore, run_id: str, run_dir: str) -> DataFrame:
+    buyers = suppressed_buyers(spark, store.root)
+    raw = delivered if buyers is None else without_buyers(delivered, buyers)
 
     def write(name: str, df: DataFrame) -> DataFrame:
         return _write(df, f"{run_dir}/{name}")
@@ -277,7 +289,7 @@ def import_sources(spark: SparkSession, raw: dict[str, DataFrame], store_root: s
     out.update(
         run_parallel(
             {
-                **{name: (lambda n=name: write(n, raw[n])) for name in ("geolocation", "sellers", "customers")},
+                **{name: (lambda n=name: write(n, raw[n])) for name in ("geolocation", "sellers", "customers", "category_names") if name in raw},
                 "products": lambda: write("products", products.accepted),
             }
         )
@@ -305,13 +317,13 @@ def import_sources(spark: SparkSession, raw: dict[str, DataFrame], store_root: s
     )
     quarantine = out.pop("quarantine")
     store.commit(run_id, "import", "import", run_dir)
-    return import_counts(raw, out, quarantine), run_dir
+    return import_counts(delivered, out, quarantine)
 
 
 def import_counts(raw: dict[str, DataFrame], loaded: dict[str, DataFrame], quarantine: DataFrame) -> DataFrame:
     """rows_read, rows_loaded and rows_rejected per source, computed in one job."""
     parts = [quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit("rejected"))]
-    for name in SOURCE_TABLES:
+    for name in loaded:
         for kind, df in (("read", raw[name]), ("loaded", loaded[name])):
             parts.append(
                 df.agg(F.count(F.lit(1)).alias("n")).select(
@@ -326,7 +338,7 @@ def import_counts(raw: dict[str, DataFrame], loaded: dict[str, DataFrame], quara
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("bigint")
 
     return (
-        counts.where(F.col("table_name").isin(*SOURCE_TABLES))
+        counts.where(F.col("table_name").isin(*loaded))
         .groupBy("table_name")
         .agg(pick("read").alias("rows_read"), pick("loaded").alias("rows_loaded"), pick("rejected").alias("rows_rejected"))
     )
@@ -351,7 +363,18 @@ def quarantine_summary(import_quarantine: DataFrame, warehouse_quarantine: DataF
 def latest_quarantine(spark: SparkSession, store_root: str) -> DataFrame | None:
     """Rejected rows of the newest committed import, or None."""
     commit = VersionedStore(spark, store_root).latest("import")
-    return spark.read.parquet(f"{commit.path}/quarantine") if commit else None
+    return spark.read.parquet(import_table_path(commit, "quarantine")) if commit else None
+
+
+def import_table_path(commit: Commit, name: str) -> str:
+    """Where a table of a committed import lies; an erasure rewrites some tables and keeps the others."""
+    return commit.extra.get(f"{name}_path", f"{commit.path}/{name}")
+
+
+def needed_by_import(spark: SparkSession, store_root: str) -> set[str]:
+    """The folders of the newest committed import; those of earlier imports are replaced."""
+    commit = VersionedStore(spark, store_root).latest("import")
+    return {import_table_path(commit, name) for name in (*SOURCE_TABLES, "category_names", "quarantine")} if commit else set()
 
 
 def latest_import_path(spark: SparkSession, store_root: str) -> str | None:
@@ -365,7 +388,25 @@ def latest_import(spark: SparkSession, store_root: str) -> dict[str, DataFrame]
     commit = VersionedStore(spark, store_root).latest("import")
     if commit is None:
         return None
-    return {name: spark.read.schema(TYPED_SCHEMAS[name]).parquet(f"{commit.path}/{name}") for name in SOURCE_TABLES}
+    return {name: spark.read.schema(TYPED_SCHEMAS[name]).parquet(import_table_path(commit, name)) for name in SOURCE_TABLES}
+
+
+def import_csv(spark: SparkSession, raw: dict[str, DataFrame], store_root: str) -> DataFrame:
+    """Import extracts delivered as CSV files; returns per-table counts.
+
+    The files are first landed as Parquet, every field of every record included, so a
+    record with too many or too few fields fails the import before it replaces
+    anything, and the checks that follow do not parse text again.
+    """
+    store = VersionedStore(spark, store_root)
+    run_id, run_dir = store.begin("landing", "landing")
+    try:
+        landed = run_parallel({name: (lambda n=name: _write(raw[n], f"{run_dir}/staging/{n}")) for name in raw})
+        counts = import_sources(spark, landed, store_root)[0]
+        return spark.createDataFrame(counts.collect(), counts.schema)  # one row a table, as the landed copy goes now
+    finally:
+        store.abandon(run_id)
+        store.discard_stopped()
 
 
 # -- Reference SQL (DuckDB dialect) ------------------------------------------------------

@@ -19,6 +19,7 @@ which grows with the data, is only ever appended to.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import run_time_text
 from starmart.operators.joins import maybe_broadcast
-from starmart.operators.storage import VersionedStore, read_parquet_or_none, run_parallel
+from starmart.operators.storage import VersionedStore, fingerprint, read_parquet_or_none, run_parallel
 from starmart.plans.dimensions import dimension_quarantine, load_dimension_counted, snapshots
 from starmart.plans.facts import new_facts_counted
 from starmart.schemas import CALENDAR_START, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SOURCE_TABLES, dim_schema
@@ -83,20 +84,47 @@ class Warehouse:
         runs = self._refreshes()
         if not runs:
             return None
-        last = runs[-1]
-        return {
-            d.name: self.spark.read.schema(dim_schema(d)).parquet(last.extra.get(f"{d.name}_path", f"{last.path}/{d.name}"))
-            for d in DIMENSIONS
-        }
-
-    def fact(self) -> DataFrame | None:
-        loads = [c.run_id for c in self._refreshes()]
+        paths = self.table_paths()
+        return {d.name: self.spark.read.schema(dim_schema(d)).parquet(paths[d.name]) for d in DIMENSIONS}
+
+    def loads(self) -> dict[str, str]:
+        """The fact's segments in use, each with the run time of its facts."""
+        found = {}
+        for commit in self._refreshes():
+            if int(commit.extra.get("fact_sales_new", 0)):
+                found[commit.run_id] = commit.run_ts
+            for old, new in json.loads(commit.extra.get("replaced", "{}")).items():
+                found[new] = found.pop(old)
+        return found
+
+    def fact_segments(self) -> DataFrame | None:
+        """The stored facts in use with ``load_id``, the segment that holds them."""
+        loads = self.loads()
         if not loads:
             return None
         stored = read_parquet_or_none(self.spark, f"{self.root}/fact_sales", FACT_SCHEMA + ", load_id string")
-        if stored is None:
-            return None
-        return stored.where(F.col("load_id").isin(*loads)).select(*FACT_COLUMNS)
+        return None if stored is None else stored.where(F.col("load_id").isin(*loads))
+
+    def joined_loads(self, loads: list[str]) -> str:
+        """One folder with the facts of several loads, written on first use."""
+        path = f"{self.root}/published/{fingerprint(*loads)}"
+        self.fact_segments().where(F.col("load_id").isin(*loads)).select(*FACT_COLUMNS).write.mode("ignore").parquet(path)
+        return path
+
+    def fact(self) -> DataFrame | None:
+        stored = self.fact_segments()
+        return None if stored is None else stored.select(*FACT_COLUMNS)
+
+    def table_paths(self) -> dict[str, str]:
+        """Folder of each dimension's committed version and of the quarantine."""
+        last = self._refreshes()[-1]
+        return {name: last.extra.get(f"{name}_path", f"{last.path}/{name}") for name in (*(d.name for d in DIMENSIONS), "quarantine")}
+
+    def needed(self) -> set[str]:
+        """The folders of the committed state; everything else under the root is left over."""
+        if not self.committed():
+            return set()
+        return {*self.table_paths().values(), *(f"{self.root}/fact_sales/load_id={load}" for load in self.loads())}
 
     def mart(self) -> Mart:
         dims = self.dims()
@@ -112,7 +140,7 @@ class Warehouse:
     def quarantine(self) -> DataFrame | None:
         runs = self._refreshes()
         schema = "table_name string, reason string, column_name string, row_key string, value string"
-        return self.spark.read.schema(schema).parquet(f"{runs[-1].path}/quarantine") if runs else None
+        return self.spark.read.schema(schema).parquet(self.table_paths()["quarantine"]) if runs else None
 
     # -- refreshing -----------------------------------------------------------
     def refresh(
@@ -136,11 +164,27 @@ class Warehouse:
         plus any filter); a dimension whose source version and calendar match
         the previous run's cannot change and is kept without merging.
         """
-        spark = self.spark
         ts = run_time_text(run_ts)
-        base = self.store.head()
+        self.store.discard_stopped()
         run_id, run_dir = self.store.begin(ts, "refresh")
         notify = on_table_written or (lambda _name: None)
+        try:
+            return self._refresh(run_id, run_dir, typed, ts, calendar_start, notify, sources_immutable, source_versions or {})
+        finally:
+            self.store.abandon(run_id)
+
+    def _refresh(
+        self,
+        run_id: str,
+        run_dir: str,
+        typed: dict[str, DataFrame],
+        ts: str,
+        calendar_start: str,
+        notify: Callable[[str], None],
+        sources_immutable: bool,
+        versions: dict[str, str],
+    ) -> DataFrame:
+        spark, base = self.spark, self.store.head()
 
         staged = stage_sources(typed, f"{run_dir}/staging", by_reference=sources_immutable)
 
@@ -148,8 +192,6 @@ class Warehouse:
         last = self._refreshes()[-1].extra if previous else {}
         snaps = snapshots(staged, calendar_start)
 
-        versions = source_versions or {}
-
         def unchanged_source(name: str) -> bool:
             src = DIMENSION_SOURCE[name]
             return (
@@ -215,12 +257,39 @@ class Warehouse:
         extra["fact_sales_rows"] = stored_count + new_count
         extra["fact_sales_new"] = new_count
         extra["max_sale_sk"] = max_sale + new_count
+        extra["quarantine_path"] = f"{run_dir}/quarantine"
         self.store.commit(run_id, ts, "refresh", run_dir, extra, based_on=base)
 
         publish_view(self.mart())
         summary = [(n, counts[n][0], counts[n][1]) for n in counts] + [("fact_sales", stored_count + new_count, None)]
         return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
+    def amend(self, dims: dict[str, DataFrame], quarantine: DataFrame, loads: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Commit new contents of some dimensions, the quarantine and some fact segments in one step.
+
+        Surrogate keys and run times stay as they are. ``change`` gets the stored facts of
+        ``loads`` with their ``load_id`` and returns as many.
+        """
+        base, last = self.store.head(), self._refreshes()[-1]
+        run_id, run_dir = self.store.begin(last.run_ts, "amend")
+        extra = {k: v for k, v in last.extra.items() if k not in ("replaced", "fact_sales_new")}
+        try:
+            for name, rows in (dims | {"quarantine": quarantine}).items():
+                rows.write.parquet(f"{run_dir}/{name}")
+                extra[f"{name}_path"] = f"{run_dir}/{name}"
+            for name in dims:
+                counted = self.spark.read.parquet(extra[f"{name}_path"]).agg(F.count("*"), F.count_if("is_current")).first()
+                extra[f"{name}_rows"], extra[f"{name}_current"] = counted
+            if loads:
+                names = {old: f"{run_id}~{number}" for number, old in enumerate(loads)}
+                renamed = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+                changed = change(self.fact_segments().where(F.col("load_id").isin(*loads)))
+                changed.withColumn("load_id", renamed[F.col("load_id")]).write.partitionBy("load_id").mode("append").parquet(f"{self.root}/fact_sales")
+                extra["replaced"] = json.dumps(names)
+            self.store.commit(run_id, last.run_ts, "refresh", run_dir, extra, based_on=base)
+        finally:
+            self.store.abandon(run_id)
+
     def summary(self) -> DataFrame:
         """Row counts of the committed state (as recorded by its commit)."""
         runs = self._refreshes()
