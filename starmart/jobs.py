@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.storage import CommitConflict, VersionedStore, fingerprint, shared_dir
-from starmart.plans import analytics, approx, assortment, catalog, dashboard, dimensions, facts, imports, insights, replay, reports, service
+from starmart.plans import analytics, approx, assortment, catalog, cities, dashboard, delivery_forecast, dimensions, facts, imports, insights
+from starmart.plans import replay, reports, service, warehouse_checks
 from starmart.plans.dimension_table import DimensionTable
 from starmart.plans.warehouse import DIMENSION_SOURCE, Mart, Warehouse, publish_view, sales_wide as wide_view
 from starmart.schemas import (
@@ -308,6 +309,29 @@ def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_trend(mart(spark, source_dir))
 
 
+def category_sales_restated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per category as recorded, beside the same sales under today's categories."""
+    return dashboard.category_sales_restated(mart(spark, source_dir))
+
+
+def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of each declared key, reference and required column of the warehouse."""
+    return warehouse_checks.validate_warehouse(mart(spark, source_dir))
+
+
+def standardize_city_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The common name of each spelling of a city among map points, customers and sellers."""
+    return cities.standardize_city_names(*(read_table(spark, source_dir, name) for name in ("geolocation", "customers", "sellers")))
+
+
+def predict_delivery_days(spark: SparkSession, source_dir: str, since: str = "2018-07-01 00:00:00") -> DataFrame:
+    """Predicted and actual delivery days of the orders since a day, learned from those delivered before it."""
+    features = delivery_forecast.purchase_features(NeededSources(spark, source_dir))
+    path = f"{scratch_dir(spark, 'models')}/delivery_days"
+    learned = delivery_forecast.fit_delivery_model(features, since, path)
+    return delivery_forecast.predict_delivery_days(features, since, path if learned else None)
+
+
 def sales_total_by_buyer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every buyer's total, distinct orders and rank."""
     return reports.sales_total_by_buyer(mart(spark, source_dir))

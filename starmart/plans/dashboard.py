@@ -188,6 +188,27 @@ def category_sales_english(mart: Mart, lookup: DataFrame) -> DataFrame:
     )
 
 
+def category_sales_restated(mart: Mart) -> DataFrame:
+    """Sales and items per category as recorded at load time, beside the same under today's categories.
+
+    A fact names the product version that was current when it was loaded; that version's
+    product leads on to its current one. Facts are summed per version before either join.
+    """
+    sums = mart.fact.where("product_sk is not null").groupBy("product_sk").agg(F.sum("sale_amount").alias("sales"), F.count("*").alias("items"))
+    products = mart.dims["dim_product"]
+    current = products.where("is_current").select("product_id", F.col("product_category_name").alias("current"))
+    versions = products.select("product_sk", "product_id", F.col("product_category_name").alias("recorded"))
+    both = sums.join(versions, "product_sk").join(current, "product_id")
+    side = lambda category: F.struct(F.col(category).alias("category"), F.lit(category).alias("side"), "sales", "items")
+    total = lambda name, of: F.coalesce(F.sum(F.when(F.col("side") == of, F.col(name))), F.lit(0))
+    return both.select(F.inline(F.array(side("recorded"), side("current")))).groupBy("category").agg(
+        total("sales", "recorded").cast(TOTAL).alias("recorded_sales"),
+        total("sales", "current").cast(TOTAL).alias("current_sales"),
+        total("items", "recorded").alias("recorded_items"),
+        total("items", "current").alias("current_items"),
+    )
+
+
 # -- Reference SQL (DuckDB dialect) ------------------------------------------------------
 # Each dashboard table grouped straight from the wide view of the first refresh.
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import run_time_text
 from starmart.operators.joins import maybe_broadcast
-from starmart.operators.storage import VersionedStore, fingerprint, read_parquet_or_none, run_parallel
+from starmart.operators.storage import Commit, VersionedStore, fingerprint, read_parquet_or_none, run_parallel
 from starmart.plans.dimensions import dimension_quarantine, load_dimension_counted, snapshots
 from starmart.plans.facts import new_facts_counted
 from starmart.schemas import CALENDAR_START, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SOURCE_TABLES, dim_schema
@@ -70,8 +70,15 @@ class Warehouse:
         self.store = VersionedStore(spark, self.root)
 
     # -- reading the committed state ---------------------------------------------
-    def _refreshes(self):
-        return [c for c in self.store.commits() if c.kind == "refresh"]
+    def _refreshes(self) -> list[Commit]:
+        """The commits that count, oldest first: those of refreshes that were not taken back."""
+        found = []
+        for commit in self.store.commits():
+            if commit.kind == "refresh":
+                found.append(commit)
+            elif commit.kind == "undo":
+                found.pop()
+        return found
 
     def committed(self) -> bool:
         return bool(self._refreshes())
@@ -264,6 +271,22 @@ class Warehouse:
         summary = [(n, counts[n][0], counts[n][1]) for n in counts] + [("fact_sales", stored_count + new_count, None)]
         return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
+    def undo(self) -> None:
+        """Take back the newest refresh: every table and the wide view return to the state before it, in one commit.
+
+        Fails if there is no earlier state: at the first refresh, after an erasure, which
+        must not be undone, and once the earlier tables were removed as unused.
+        """
+        runs, base = self._refreshes(), self.store.head()
+        if len(runs) < 2 or "amended" in runs[-1].extra:
+            raise ValueError(f"{self.root}: no earlier state to go back to")
+        earlier = [runs[-2].extra[f"{dim.name}_path"] for dim in DIMENSIONS]
+        if any(read_parquet_or_none(self.spark, path, dim_schema(dim)) is None for dim, path in zip(DIMENSIONS, earlier, strict=True)):
+            raise ValueError(f"{self.root}: the earlier tables were removed")
+        run_id, run_dir = self.store.begin(runs[-1].run_ts, "undo")
+        self.store.commit(run_id, runs[-1].run_ts, "undo", run_dir, {"undone": runs[-1].run_id}, based_on=base)
+        publish_view(self.mart())
+
     def amend(self, dims: dict[str, DataFrame], quarantine: DataFrame, loads: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Commit new contents of some dimensions, the quarantine and some fact segments in one step.
 
@@ -272,7 +295,7 @@ class Warehouse:
         """
         base, last = self.store.head(), self._refreshes()[-1]
         run_id, run_dir = self.store.begin(last.run_ts, "amend")
-        extra = {k: v for k, v in last.extra.items() if k not in ("replaced", "fact_sales_new")}
+        extra = {k: v for k, v in last.extra.items() if k not in ("replaced", "fact_sales_new")} | {"amended": "true"}
         try:
             for name, rows in (dims | {"quarantine": quarantine}).items():
                 rows.write.parquet(f"{run_dir}/{name}")

@@ -12,7 +12,7 @@ import os
 import pytest
 
 from starmart import jobs
-from starmart.plans import analytics, assortment, dashboard, dimensions, imports, reports, service, warehouse
+from starmart.plans import analytics, assortment, cities, dashboard, dimensions, imports, reports, service, warehouse
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
@@ -68,6 +68,7 @@ CASES = {
     "product_abc_classes": assortment.PRODUCT_ABC_CLASSES_SQL,
     "import_sources": imports.IMPORT_SOURCES_SQL,
     "validate_sources": analytics.VALIDATE_SOURCES_SQL,
+    "standardize_city_names": cities.STANDARDIZE_CITY_NAMES_SQL,
 }
 
 TABLE_SETS = ("sf0.01", "odd")

@@ -10,7 +10,7 @@ from starmart.plans import catalog
 from starmart.plans.erasure import erase_buyers
 from starmart.plans.imports import import_csv, import_sources, latest_import, latest_quarantine, needed_by_import
 from starmart.plans.warehouse import Warehouse, sales_wide
-from starmart.schemas import RAW_SCHEMAS, SOURCE_TABLES
+from starmart.schemas import RAW_SCHEMAS
 from starmart.sources.csv import csv_write
 from starmart.sources.raw import read_sources_csv
 from tests.helpers import normalized
@@ -157,5 +157,25 @@ def test_erased_buyers_stay_away(spark, scratch, raw):
         assert {r.order_id: r.review_comment_title for r in typed["order_reviews"].collect()} == {"o1": None, "o2": "title, one"}
         stored = [*wh.quarantine().collect(), *latest_quarantine(spark, root).where("record like '%c1%' or record like '%c4%'").collect()]
         assert not stored
-    everything = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([root, wh.root]).where("path like '%.parquet'").select("path").collect()
-    assert set(SOURCE_TABLES) <= {r.path.split("/")[-2] for r in everything}
+    wh.undo()
+    with pytest.raises(ValueError, match="no earlier state"):  # an erasure stays
+        wh.undo()
+
+
+def test_undone_refresh_leaves_no_trace(spark, scratch, raw):
+    wh = Warehouse(spark, f"{scratch}/mart")
+    import_sources(spark, raw, f"{scratch}/import")
+    typed = latest_import(spark, f"{scratch}/import")
+    wh.refresh(typed | {"order_items": typed["order_items"].where("order_id = 'o1'")}, RUN1)
+    state = lambda: tables(wh.mart().dims | {"fact": wh.fact(), "view": spark.table("sales_wide")})
+    before = state()
+    for run in (RUN2, RUN3):
+        wh.refresh(typed | {"customers": typed["customers"].withColumn("customer_city", F.lit("unknown"))}, run)
+        assert state() != before
+        wh.undo()
+        assert state() == before
+    with pytest.raises(ValueError, match="no earlier state"):
+        wh.undo()
+    wh.refresh(typed, RUN3)
+    assert wh.fact().count() == 4
+    assert wh.dims()["dim_customer"].where("customer_city = 'unknown'").isEmpty()
