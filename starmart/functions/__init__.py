@@ -1,35 +1 @@
-"""Column expressions: cleaning, strict typing, calendar names and money rounding."""
-
-from starmart.functions.columns import (
-    blank_to_null,
-    exact_mean_2dp,
-    integer_text_ok,
-    null_default,
-    null_safe_differs,
-    padded_day_name,
-    padded_month_name,
-    parse_int,
-    parse_timestamp,
-    round_money,
-    run_time,
-    seconds_between,
-    strip_non_ascii,
-    timestamp_text_ok,
-)
-
-__all__ = [
-    "blank_to_null",
-    "exact_mean_2dp",
-    "integer_text_ok",
-    "null_default",
-    "null_safe_differs",
-    "padded_day_name",
-    "padded_month_name",
-    "parse_int",
-    "parse_timestamp",
-    "round_money",
-    "run_time",
-    "seconds_between",
-    "strip_non_ascii",
-    "timestamp_text_ok",
-]
+"""Column expressions."""

@@ -32,20 +32,6 @@ def strip_non_ascii(c: str | Column) -> Column:
     return F.regexp_replace(col(c), r"[^\x00-\x7F]+", "")
 
 
-def blank_to_null(c: str | Column) -> Column:
-    """The empty string becomes NULL; anything else, spaces included, is kept."""
-    return F.nullif(col(c), F.lit(""))
-
-
-def null_default(c: str | Column, default) -> Column:
-    return F.coalesce(col(c), F.lit(default))
-
-
-def null_safe_differs(a: Column, b: Column) -> Column:
-    """SQL ``a IS DISTINCT FROM b``."""
-    return ~a.eqNullSafe(b)
-
-
 def is_blank(c: str | Column) -> Column:
     c = col(c)
     return c.isNull() | (c == F.lit(""))
@@ -107,11 +93,6 @@ def exact_mean_2dp(total: Column, count: Column, precision: int = 16) -> Column:
     return F.when(count > 0, mean).cast(f"decimal({precision},2)")
 
 
-def round_money(c: Column, precision: int = 17) -> Column:
-    """Round half away from zero to two places (SQL ROUND, not banker's rounding)."""
-    return F.round(c, 2).cast(f"decimal({precision},2)")
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Signed seconds between two timestamp_ntz values, zone-independent."""
     delta = later - earlier  # day-time interval

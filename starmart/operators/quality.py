@@ -22,35 +22,12 @@ def row_key(cols: Sequence[str]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
-def check_unique(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Key values that occur more than once, with their multiplicity."""
-    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
-
-
-def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows with a NULL in any of ``cols``."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNull()
-    return df.where(cond)
-
-
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row (an anti-join)."""
     keys = parent.select(F.col(parent_column).alias(column))
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
-def check_width(df: DataFrame, column: str, width: int) -> DataFrame:
-    """Rows whose text is longer than the declared width."""
-    return df.where(F.length(F.col(column)) > width)
-
-
-def check_parses(df: DataFrame, ok: Column) -> DataFrame:
-    """Rows whose non-blank text does not parse (``ok`` is the parse test for one column)."""
-    return df.where(~ok)
-
-
 def violations(
     rows: DataFrame, table: str, check: str, column: str | None, key: Sequence[str], value: Column | None
 ) -> DataFrame:

@@ -79,7 +79,8 @@ def _row_checks(raw: dict[str, DataFrame]) -> dict[str, list[tuple[str, str, Col
 def validate_sources(raw: dict[str, DataFrame]) -> DataFrame:
     """Every violation of declared keys, references, types and widths in the raw sources.
 
-    One row per (table, check, column, row key); repeated rows give one row.
+    One row per (table, check, column, row key); of several rows with one key, the
+    least offending value is given.
     Row-level checks (NULL keys, types, widths) come out of a single scan per
     table: each row carries an array of its failed checks, which is exploded.
     Repeated keys are an aggregation and references an anti-join per pair.
@@ -132,7 +133,7 @@ def validate_sources(raw: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.dropDuplicates(["table_name", "check_name", "column_name", "row_key"])
+    return out.groupBy("table_name", "check_name", "column_name", "row_key").agg(F.min("value").alias("value"))
 
 
 # -- logistics ---------------------------------------------------------------------------

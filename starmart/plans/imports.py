@@ -72,7 +72,9 @@ def _quarantine(rows: DataFrame, table: str, reason: Column, column: Column, key
 
 
 def _parent_keys(parent: DataFrame, parent_col: str, alias: str) -> DataFrame:
-    return parent.select(F.col(parent_col).alias(alias)).dropDuplicates([alias]).withColumn("__hit_" + alias, F.lit(True))
+    # The parents' keys are declared unique. Grouping them here would keep Spark from
+    # splitting the children of a parent that a large part of all rows refers to.
+    return parent.select(F.col(parent_col).alias(alias), F.lit(True).alias("__hit_" + alias))
 
 
 def _with_references(df: DataFrame, refs: list[tuple[str, DataFrame, str]]) -> tuple[DataFrame, Column]:

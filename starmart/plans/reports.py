@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import exact_mean_2dp
 from starmart.operators.ranking import competition_rank
+from starmart.operators.storage import ensure_checkpoint_dir
 from starmart.plans.warehouse import Mart
 
 TOTAL = "decimal(22,2)"
@@ -112,7 +113,9 @@ def buyer_totals(mart: Mart) -> DataFrame:
 
 def sales_total_by_buyer(mart: Mart) -> DataFrame:
     """Every buyer's total, distinct orders and rank (1 + buyers with a strictly larger total)."""
-    ranked = competition_rank(buyer_totals(mart), "total_sales", "sales_rank")
+    ensure_checkpoint_dir(mart.fact.sparkSession)
+    totals = buyer_totals(mart).checkpoint()  # read twice: for the ranks and to attach them
+    ranked = competition_rank(totals, "total_sales", "sales_rank")
     return ranked.select("customer_unique_id", "total_sales", "order_count", "sales_rank")
 
 

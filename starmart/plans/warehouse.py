@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -337,10 +338,8 @@ def stage_sources(typed: dict[str, DataFrame], staging_dir: str, by_reference: b
     """
     spark = next(iter(typed.values())).sparkSession
     if by_reference:
-        rows = [(name, f) for name in SOURCE_TABLES for f in sorted(typed[name].inputFiles())]
-        spark.createDataFrame(rows, "table_name string, file string").coalesce(1).write.mode("overwrite").json(
-            f"{staging_dir}/manifest"
-        )
+        files = [typed[name].select(F.lit(name).alias("table_name"), F.input_file_name().alias("file")).distinct() for name in SOURCE_TABLES]
+        reduce(DataFrame.union, files).write.mode("overwrite").json(f"{staging_dir}/manifest")
         return {name: typed[name] for name in SOURCE_TABLES}
 
     def stage(name: str) -> DataFrame:

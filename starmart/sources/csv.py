@@ -140,15 +140,6 @@ def clean_ascii(df: DataFrame) -> DataFrame:
     )
 
 
-def csv_clean_ascii(spark: SparkSession, src: str, dst: str, columns) -> DataFrame:
-    """Rewrite a multi-line CSV extract with every character above code point 127 removed.
-
-    Returns the cleaned rows as read back from ``dst``.
-    """
-    csv_write(clean_ascii(csv_read_multiline(spark, src, columns)), dst)
-    return csv_read_multiline(spark, dst, columns)
-
-
 # -- Reference SQL (DuckDB dialect) ------------------------------------------------------
 # What the review extract jobs must read back: the raw rows unchanged, or cleaned.
 
