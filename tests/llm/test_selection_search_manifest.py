@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import manifest, target_resampling, vector_search
+from starmart.llm import manifest, vector_search
 from starmart.llm.target_resampling import importance_ranks, resample, runs_by_piece
 from starmart.llm.vector_search import nearest_vectors
 
