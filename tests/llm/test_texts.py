@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +82,42 @@ def test_page_blocks():
     html = """<html><head><title>no</title><script>var a = "</p><p>no";</script></head><body><nav><a>no</a></nav>
       <article><header><h1>Head &amp; tail</h1></header><p><b>one<br>two <p>three&nbsp; four</b><div class="ad x">no</div><ul><li>a<li>b</ul>
       <form>no</form></article><aside>no</aside><footer>no</footer>"""
-    assert parse_page(html) == (["Head & tail", "one two", "three four", "a", "b"], [])
-    assert parse_page("") == ([], [])
+    assert parse_page(html)[0] == ["Head & tail", "one two", "three four", "a", "b"]
+    assert parse_page("") == ([], [], False)
     assert parse_page("plain < text")[0] == ["plain < text"]
     assert parse_page("<p>open <!-- never closed")[0] == ["open"]
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<div id="main"><header>Site name</header><article><p>Text</p></article><p>Related links</p></div>', "Text"),
+        ('<div class="main">One</div><div role="main">Two</div>', "Two"),
+        ("<main><p>Around</p><article>Text</article></main>", "Text"),
+        ('<p>The <span class="share">price share</span> fell</p>', "The price share fell"),
+        ("""<p class="x" it's>One</p><p>don't</p>""", "One|don't"),
+        ("""<p title="a"b">One</p><p title='>' x>Two</p>""", "One|Two"),
+        ('<p>Text</p><div class="user-comments">no</div><div class="comment-body">no</div><div id="ad-slot">no</div><div class="cookie_bar">no</div>', "Text"),
+        ('<div class="has-sidebar">Text</div>', "Text"),
+        ("<p>a <b hidden>no</b>b</p><div hidden>no</div>", "a b"),
+        ("a < b <p", "a < b <p"),
+    ],
+)
+def test_page_text_without_its_surroundings(html, text):
+    assert "|".join(parse_page(html)[0]) == text
+
+
+def test_equal_subtrees_have_equal_marks():
+    _, subtrees, _ = parse_page("<div class=a><p>One</p><ul><li>x<li>y</ul></div><div class=b><p>One</p></div><div><ul><li>x<li>z</ul></div>")
+    marks = {(first, end): mark for mark, first, end in subtrees}
+    assert set(marks) == {(0, 1), (1, 2), (2, 3), (1, 3), (0, 3), (3, 4), (4, 5), (5, 6), (4, 6)}
+    assert marks[0, 1] == marks[3, 4]
+    assert marks[1, 2] == marks[4, 5]
+    assert len(set(marks.values())) == 7
+
+
+@pytest.mark.parametrize("html", ["<div>" * 20_000 + "x", '<a x="' * 30_000, "<a b='c " * 30_000, "<a " * 50_000, "<b hidden>" * 20_000, "</div>" * 50_000])
+def test_bad_pages_take_no_longer_than_others(html):
+    start = time.perf_counter()
+    parse_page(html)
+    assert time.perf_counter() - start < 5
