@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.storage import stored
+
 
 def normal_url(url: Column) -> Column:
     """Host in lower case and path, without scheme, user, port, query, fragment and closing slash."""
@@ -50,9 +52,12 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     seen = captures.where("url is not null and fetched_at is not null").select("url", "fetched_at").distinct()
     keys = seen.select("url", "fetched_at", F.posexplode(targets(normal_url(F.col("url")))).alias("place", "target"))
-    valid = validity_intervals(entries)
+    # As a stored table its size is known: a small list goes to all tasks, and with a long
+    # one Spark can split the captures of a domain that very many share, such as "com".
+    valid = stored(validity_intervals(entries), "intervals")
     active = keys.join(valid, (keys.target == valid.target) & (keys.fetched_at >= valid.valid_from) & (valid.valid_until.isNull() | (keys.fetched_at < valid.valid_until)))
-    decided = active.groupBy("url", "fetched_at").agg(F.min(F.struct("place", keys.target.alias("target"), "action")).alias("decision"))
+    decision = "_".join(["decision", *captures.columns])  # no column of the captures has this name
+    decided = active.groupBy("url", "fetched_at").agg(F.min(F.struct("place", keys.target.alias("target"), "action")).alias(decision))
     judged = captures.join(decided, ["url", "fetched_at"], "left")
     columns = [captures[c] for c in captures.columns if c not in ("url", "fetched_at", "blocked", "matched_target")]
-    return judged.select("url", "fetched_at", *columns, F.coalesce(F.col("decision.action") == "block", F.lit(False)).alias("blocked"), F.col("decision.target").alias("matched_target"))
+    return judged.select("url", "fetched_at", *columns, F.coalesce(judged[decision]["action"] == "block", F.lit(False)).alias("blocked"), judged[decision]["target"].alias("matched_target"))
