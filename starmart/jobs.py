@@ -39,12 +39,14 @@ DEFAULT_RUN = "2024-01-01 00:00:00"
 
 
 def _code_fingerprint() -> str:
-    """Hash of this package's source, so stored outputs of older code are never reused."""
+    """Hash of the source that imports and warehouses depend on, so stored outputs of older code are never reused."""
     import hashlib
     from pathlib import Path
 
     h = hashlib.sha256()
-    for path in sorted(Path(__file__).parent.rglob("*.py")):
+    package = Path(__file__).parent
+    parts = [package / "jobs.py", package / "schemas.py", *(p for part in ("functions", "operators", "plans", "sources") for p in (package / part).rglob("*.py"))]
+    for path in sorted(parts):
         h.update(path.read_bytes())
     return h.hexdigest()[:12]
 
