@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from starmart.llm.hashing import HashIndex, MULTIPLIER, blocks, mix, span_hashes, text_buffer
 from starmart.llm.storage import small, table
 
-#: Positions that each seed looks at; the first seed of adjacent words finds short items.
+#: Positions that each seed looks at.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7, 9), (0, 2, 3, 5, 8, 9), (0, 4, 5, 7, 8, 11))
+#: The same for items shorter than an overlap. A fifth of their words may differ, so five adjacent ones have one other word at most.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 #: Words of an overlap, and the share of them that must be equal.
 OVERLAP = 13
 SAME = 0.8
@@ -59,12 +61,16 @@ class SeedIndex:
         self.ids = ids
         self.words, self.bounds = word_hashes(*text_buffer(texts))
         item = np.repeat(np.arange(len(ids)), np.diff(self.bounds))
-        found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for number, mask in enumerate(MASKS):
+        short = np.diff(self.bounds)[item] < OVERLAP
+        found, places, self.masks = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+        for number, mask in enumerate(MASKS + SHORT_MASKS):
             hashes = seeds(self.words, mask, number)
-            within = np.flatnonzero(item[: len(hashes)] == item[mask[-1] : mask[-1] + len(hashes)])
-            found.append(hashes[within])
-            places.append(within)
+            fits = item[: len(hashes)] == item[mask[-1] : mask[-1] + len(hashes)]
+            within = np.flatnonzero(fits & (short[: len(hashes)] == (mask in SHORT_MASKS)))
+            if len(within):
+                self.masks.append((number, mask))
+                found.append(hashes[within])
+                places.append(within)
         hashes, places = np.concatenate(found), np.concatenate(places)
         order = np.argsort(hashes, kind="stable")
         distinct, self.first = np.unique(hashes[order], return_index=True)
@@ -77,7 +83,7 @@ class SeedIndex:
         """Text, item, first word in the text, length and equal words of each overlap; ``bounds`` are the texts' first words."""
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         shifts = [np.zeros((0, 3), np.int64)]
-        for number, mask in enumerate(MASKS):
+        for number, mask in self.masks:
             found = self.index.find(seeds(words, mask, number))
             for some in np.array_split(np.flatnonzero(found >= 0), 1 + len(found) // 100_000):
                 counts = self.first[found[some] + 1] - self.first[found[some]]
