@@ -235,8 +235,17 @@ def compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def region_links(docs: DataFrame, nodes: DataFrame, grouped: DataFrame) -> DataFrame:
     """Links ``a``-``b`` that connect all similar documents of each region, unless ``grouped`` already has them in one component.
 
-    Large regions are cut into parts, and each pair of parts is a piece of work of its
-    own, so that regions of any size are compared in full and in bounded memory.
+    """
+    cells = region_cells(docs, nodes, grouped)
+    return cells.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(compare_cells, "a long, b long")
+
+
+def region_cells(docs: DataFrame, nodes: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The documents of each region dealt to the cells that compare them, with their shingles.
+
+    The largest component of a region and the documents outside it are cut into parts.
+    Each part from outside meets every part, so regions of any size are compared in full
+    and in bounded memory, but parts of the largest component do not meet each other.
     """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,8 +262,10 @@ def region_links(docs: DataFrame, nodes: DataFrame, grouped: DataFrame) -> DataF
             for doc, group, regions, shingles in zip(*(batch[c].to_pylist() for c in ("doc_id", "component", "regions")), shingle_sets(batch["text"]), strict=True):
                 raw, dealt = shingles.tobytes(), int(mix(np.array([doc], np.int64).view(np.uint64))[0])
                 for region in regions:
-                    part = dealt % region["parts"]
-                    for other in range(region["parts"]):
+                    inner, outer = region["inner"], region["outer"]
+                    inside = group == region["largest"]
+                    part = dealt % inner if inside else inner + dealt % outer
+                    for other in range(inner if inside else 0, inner + outer):
                         rows.append((region["region"], min(part, other), max(part, other), part, doc, group, raw))
                         size += len(raw)
                         if size > 4 << 20:
@@ -265,11 +276,15 @@ def region_links(docs: DataFrame, nodes: DataFrame, grouped: DataFrame) -> DataF
 
     placed = nodes.join(grouped, nodes.doc_id == grouped.node, "left").select("doc_id", "n", F.coalesce("component", "doc_id").alias("component"), "signature")
     filed = placed.mapInArrow(file, "region long, doc_id long, n long, component long")
-    parts = F.ceil(F.greatest(F.count("*") / PART, F.sum("n") / PART_SHINGLES)).alias("parts")
-    apart = filed.groupBy("region").agg(parts, F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("region", "parts")
-    sought = filed.join(apart, "region").groupBy("doc_id", "component").agg(F.collect_list(F.struct("region", "parts")).alias("regions"))
-    cells = docs.select("doc_id", "text").join(sought.hint("merge"), "doc_id").mapInArrow(spread, "region long, low long, high long, part long, doc_id long, component long, shingles binary")
-    return cells.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(compare_cells, "a long, b long")
+    sizes = filed.groupBy("region", "component").agg(F.count("*").alias("count"), F.sum("n").alias("n"))
+    whole = sizes.groupBy("region").agg(F.max(F.struct("count", "component", "n")).alias("top"), F.sum("count").alias("count"), F.sum("n").alias("n"))
+    parts = lambda count, n: F.ceil(F.greatest(count / PART, n / PART_SHINGLES))
+    apart = whole.where("count > top.count").select(
+        "region", F.col("top.component").alias("largest"), parts(F.col("top.count"), F.col("top.n")).alias("inner"),
+        parts(F.col("count") - F.col("top.count"), F.col("n") - F.col("top.n")).alias("outer"),
+    )
+    sought = filed.join(apart, "region").groupBy("doc_id", "component").agg(F.collect_list(F.struct(*apart.columns)).alias("regions"))
+    return docs.select("doc_id", "text").join(sought.hint("merge"), "doc_id").mapInArrow(spread, "region long, low long, high long, part long, doc_id long, component long, shingles binary")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
