@@ -34,7 +34,7 @@ def learn_rotations(sample: np.ndarray, bits: int, rounds: int = 30, seed: int =
     draw = np.random.default_rng(seed)
     mean = sample.mean(0)
     centred, width = sample - mean, sample.shape[1]
-    rotations = []
+    rotations = [np.zeros((width, 0))]
     for _ in range(-(-bits // width)):
         rotation = np.linalg.qr(draw.normal(size=(width, width)))[0]
         for _ in range(rounds):
@@ -65,11 +65,13 @@ def table_shape(count: int, angle: float, missed: float = 1e-4) -> tuple[int, in
     """Bits of a key and number of tables for ``count`` vectors.
 
     A key has a value for about every 64 vectors. There are so many tables that a
-    pair at the angle shares no key with a chance of ``missed`` at most.
+    pair at the angle shares no key with a chance of ``missed`` at most. Where that
+    would compare as many pairs as there are, one table with a single bucket holds all.
     """
     bits = min(24, max(4, round(math.log2(max(count, 64) / 64))))
     same = (1 - min(angle, 0.9 * math.pi) / math.pi) ** bits
-    return bits, math.ceil(math.log(missed) / math.log(1 - same))
+    tables = math.ceil(math.log(missed) / math.log(1 - same))
+    return (bits, tables) if tables < 1 << bits else (0, 1)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -114,30 +116,39 @@ def compare_cell(rows: dict[str, np.ndarray], similarity: float) -> tuple[np.nda
 def vector_links(vectors: DataFrame, similarity: float = 0.9, max_sample: int = 20_000) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` for every row with ``vec_id`` and ``embedding``.
 
-    Rotations are learned on at most ``max_sample`` vectors, drawn evenly by a hash.
     Null and zero vectors and those with null or non-finite components are alone.
-    Vectors of another length than the commonest link with their exact copies only.
+    Only vectors of one length have a cosine, so each length is searched by itself, with
+    rotations learned on at most ``max_sample`` of its vectors, drawn evenly by a hash.
     """
     kind = vectors.select("vec_id", "embedding")
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = F.col("embedding").isNotNull() & ~odd & F.exists("embedding", lambda x: x != 0)
     groups = kind.where(sound).groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     groups = stored(groups, "vectors")
-    common = groups.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    widths = groups.groupBy(F.size("embedding").alias("width")).count().where("count > 1").orderBy("width").collect()
     alone = kind.where(~F.coalesce(sound, F.lit(False))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if common is None:
-        return alone
-    nodes = groups.where(F.size("embedding") == common["width"])
+    found = groups.sparkSession.createDataFrame([], "vec_id long, links long, root long")
+    for row in widths:
+        found = found.union(links_between(groups.where(F.size("embedding") == row["width"]), row["count"], similarity, max_sample))
+    totals = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
+    grouped = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
+    classes = groups.join(totals, groups["first"] == totals.vec_id, "left").drop("vec_id").join(grouped, F.col("first") == grouped.node, "left")
+    classes = classes.select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
+    return kind.where(sound).join(classes, "embedding").select("vec_id", "n_links", "component_id").union(alone)
+
+
+def links_between(nodes: DataFrame, count: int, similarity: float, max_sample: int) -> DataFrame:
+    """``vec_id``, new ``links`` and ``root`` (smallest id connected there) from each bucket, for ``count`` different vectors of one length."""
     sample = nodes.orderBy(F.xxhash64("first")).limit(max_sample).select("embedding").toPandas()["embedding"]
     sample = unit(np.stack(sample))
-    bits, tables = table_shape(common["count"], centred_angle(sample, similarity))
+    bits, tables = table_shape(count, centred_angle(sample, similarity))
     mean, rotation = learn_rotations(sample, bits * tables)
     weights = 1 << np.arange(bits)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b[first : first + 1024] for b in batches for first in range(0, len(b), 1024)):
             codes = (unit(batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)) - mean) @ rotation > 0 if len(batch) else np.zeros((0, bits * tables))
-            keys = (codes.reshape(-1, tables, bits) @ weights).astype(np.int32)
+            keys = (codes.reshape(len(batch), tables, bits) @ weights).astype(np.int32)
             whole = pa.array([row.tobytes() for row in keys], pa.binary())
             for number in range(tables):
                 yield pa.record_batch([pa.array(np.full(len(batch), number, np.int32)), pa.array(keys[:, number]), whole, *(batch[c] for c in ("first", "copies", "embedding"))], ["number", "key", "keys", "vec_id", "copies", "vector"])
@@ -177,12 +188,7 @@ def vector_links(vectors: DataFrame, similarity: float = 0.9, max_sample: int =
         if kept:
             yield from work(pa.Table.from_batches(kept))
 
-    found = stored(cells.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(compare, "vec_id long, links long, root long"), "links")
-    totals = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    grouped = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    classes = groups.join(totals, groups["first"] == totals.vec_id, "left").drop("vec_id").join(grouped, F.col("first") == grouped.node, "left")
-    classes = classes.select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
-    return kind.where(sound).join(classes, "embedding").select("vec_id", "n_links", "component_id").union(alone)
+    return stored(cells.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(compare, "vec_id long, links long, root long"), "links")
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
