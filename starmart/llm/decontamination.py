@@ -61,12 +61,13 @@ class SeedIndex:
         self.ids = ids
         self.words, self.bounds = word_hashes(*text_buffer(texts))
         item = np.repeat(np.arange(len(ids)), np.diff(self.bounds))
-        short = np.diff(self.bounds)[item] < OVERLAP
+        sizes = np.diff(self.bounds)[item]
         found, places, self.masks = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
         for number, mask in enumerate(MASKS + SHORT_MASKS):
             hashes = seeds(self.words, mask, number)
             fits = item[: len(hashes)] == item[mask[-1] : mask[-1] + len(hashes)]
-            within = np.flatnonzero(fits & (short[: len(hashes)] == (mask in SHORT_MASKS)))
+            low, high = (5, OVERLAP) if mask in SHORT_MASKS else (OVERLAP, len(item) + 1)
+            within = np.flatnonzero(fits & (sizes[: len(hashes)] >= low) & (sizes[: len(hashes)] < high))
             if len(within):
                 self.masks.append((number, mask))
                 found.append(hashes[within])
