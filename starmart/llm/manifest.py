@@ -179,4 +179,4 @@ def checked_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.translate("proof", "*/", ""), 256).alias("proof_sha256"),
         folded("found").alias("folded_root"),
         (folded("found") == F.col("root")).alias("verified"),
-    )
+    )

@@ -86,7 +86,7 @@ def _statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     rest = [
         np.log1p(sizes), np.log1p(words), per(np.bincount(texts, lengths, count), words), np.log1p(longest), per(distinct, words),
         per(np.bincount(texts[1:], again, count), words), per(most, words), per(capitals, words), np.log1p(per(sizes, lines)), per(distinct_lines, lines),
-    ]
+    ]
     return np.column_stack([shares / np.maximum(sizes, 1)[:, None], *rest])
 
 

@@ -19,7 +19,7 @@ from starmart.llm.tokens import TextEncoder
 
 ODD = [
     "a\x1cb  c\n\n d's 'S it's x <|endoftext|> b", "  x  \n", "", None, "-́b “x”!? ¿qué? —a—", "a,b... c--d 1,234.50 x_y é. À!", " ", "a×b ж,д x", "\n\nab \n c",
-]
+]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
