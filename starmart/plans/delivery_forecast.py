@@ -38,7 +38,7 @@ def purchase_features(typed: dict[str, DataFrame]) -> DataFrame:
     sizes = lines.groupBy("order_id").agg(
         F.count("*").alias("items"), F.count_distinct("seller_id").alias("sellers"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight"),
         F.sum("product_weight_g").alias("weight"), F.sum("volume").alias("volume"), farthest.alias("main"),
-    )
+    )
     bought = F.col("order_purchase_timestamp")
     point = lambda who, axis: F.col(who)[f"geolocation_{axis}"]
     known = {
