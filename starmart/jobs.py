@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.storage import CommitConflict, VersionedStore, fingerprint, shared_dir
 from starmart.plans import analytics, approx, assortment, catalog, cities, dashboard, delivery_forecast, dimensions, facts, imports, insights
-from starmart.plans import replay, reports, service, warehouse_checks
+from starmart.plans import postal_map, receivables, replay, reports, service, warehouse_checks
 from starmart.plans.dimension_table import DimensionTable
 from starmart.plans.warehouse import DIMENSION_SOURCE, Mart, Warehouse, publish_view, sales_wide as wide_view
 from starmart.schemas import (
@@ -326,6 +326,16 @@ def standardize_city_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return cities.standardize_city_names(*(read_table(spark, source_dir, name) for name in ("geolocation", "customers", "sellers")))
 
 
+def complete_postal_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A place on the map for every postal prefix of customers, sellers and map points."""
+    return postal_map.complete_postal_map(*(read_table(spark, source_dir, name) for name in ("geolocation", "customers", "sellers")))
+
+
+def installment_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: new payments, parts that fall due, and what is still outstanding."""
+    return receivables.installment_receivables(*(typed_table(spark, source_dir, name) for name in ("order_payments", "shop_orders")))
+
+
 def predict_delivery_days(spark: SparkSession, source_dir: str, since: str = "2018-07-01 00:00:00") -> DataFrame:
     """Predicted and actual delivery days of the orders since a day, learned from those delivered before it."""
     features = delivery_forecast.purchase_features(NeededSources(spark, source_dir))

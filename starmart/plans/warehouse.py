@@ -102,7 +102,9 @@ class Warehouse:
             if int(commit.extra.get("fact_sales_new", 0)):
                 found[commit.run_id] = commit.run_ts
             for old, new in json.loads(commit.extra.get("replaced", "{}")).items():
-                found[new] = found.pop(old)
+                time = found.pop(old)
+                if new:  # else no fact of that load was left
+                    found[new] = time
         return found
 
     def fact_segments(self) -> DataFrame | None:
@@ -276,7 +278,7 @@ class Warehouse:
         """Take back the newest refresh: every table and the wide view return to the state before it, in one commit.
 
         Fails if there is no earlier state: at the first refresh, after an erasure, which
-        must not be undone, and once the earlier tables were removed as unused.
+        must not be undone, after a backfill, and once the earlier tables were removed as unused.
         """
         runs, base = self._refreshes(), self.store.head()
         if len(runs) < 2 or "amended" in runs[-1].extra:
@@ -305,15 +307,61 @@ class Warehouse:
                 counted = self.spark.read.parquet(extra[f"{name}_path"]).agg(F.count("*"), F.count_if("is_current")).first()
                 extra[f"{name}_rows"], extra[f"{name}_current"] = counted
             if loads:
-                names = {old: f"{run_id}~{number}" for number, old in enumerate(loads)}
-                renamed = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-                changed = change(self.fact_segments().where(F.col("load_id").isin(*loads)))
-                changed.withColumn("load_id", renamed[F.col("load_id")]).write.partitionBy("load_id").mode("append").parquet(f"{self.root}/fact_sales")
-                extra["replaced"] = json.dumps(names)
+                extra["replaced"] = self._rewrite_segments(run_id, loads, change)
             self.store.commit(run_id, last.run_ts, "refresh", run_dir, extra, based_on=base)
         finally:
             self.store.abandon(run_id)
 
+    def _rewrite_segments(self, run_id: str, loads: list[str], change: Callable[[DataFrame], DataFrame]) -> str:
+        """Write the changed facts of ``loads`` to new segments; the new names by the old ones, as JSON."""
+        names = {old: f"{run_id}~{number}" for number, old in enumerate(loads)}
+        renamed = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+        changed = change(self.fact_segments().where(F.col("load_id").isin(*loads)))
+        changed.withColumn("load_id", renamed[F.col("load_id")]).write.partitionBy("load_id").mode("append").parquet(f"{self.root}/fact_sales")
+        return json.dumps(names)
+
+    def backfill(self, typed: dict[str, DataFrame], run_ts, first_day: str, last_day: str) -> None:
+        """Rebuild the facts of orders purchased from ``first_day`` to ``last_day`` from corrected sources.
+
+        An order counts if its purchase date lies in the period as stored or as corrected.
+        The dimensions take up the corrections first, in a commit of their own; then all
+        facts of these orders are replaced in one commit, so a stopped backfill leaves the
+        old ones. Facts whose items are gone from the sources go. All other facts stay as
+        they are, and items of other orders wait for the next refresh. A backfill cannot be
+        undone, only repeated.
+        """
+        self.refresh(typed | {"order_items": typed["order_items"].limit(0)}, run_ts)
+        ts, base, last = run_time_text(run_ts), self.store.head(), self._refreshes()[-1].extra
+        run_id, run_dir = self.store.begin(ts, "backfill")
+        try:
+            dims, stored = self.dims(), self.fact_segments()
+            if stored is None:
+                stored = self.spark.createDataFrame([], FACT_SCHEMA + ", load_id string")
+            period = lambda day: day.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+            days = dims["dim_date"].where(period(F.col("date"))).select("date_sk")
+            orders = typed["shop_orders"].where(period(F.to_date("order_purchase_timestamp"))).select("order_id")
+            orders.union(stored.join(days, "date_sk", "left_semi").select("order_id")).distinct().write.parquet(f"{run_dir}/orders")
+            orders = self.spark.read.parquet(f"{run_dir}/orders")
+
+            theirs = {name: typed[name].join(orders, "order_id", "left_semi") for name in ("shop_orders", "order_items", "order_payments", "order_reviews")}
+            sizes = {dim.name: int(last[f"{dim.name}_current"]) for dim in DIMENSIONS}
+            facts, added = new_facts_counted(typed | theirs, dims, ts, None, sizes, int(last["max_sale_sk"]))
+            facts.write.parquet(f"{self.root}/fact_sales/load_id={run_id}")
+
+            extra = {k: v for k, v in last.items() if k != "replaced"} | {"amended": "true", "fact_sales_new": added}
+            marked = stored.join(orders.withColumn("replaced", F.lit(True)), "order_id", "left").groupBy("load_id")
+            old = [row for row in marked.agg(F.count("*").alias("all"), F.count("replaced").alias("replaced")).collect() if row.replaced]  # one row for each load
+            names = {row.load_id: None for row in old}
+            if some := sorted(row.load_id for row in old if row.replaced < row.all):
+                names |= json.loads(self._rewrite_segments(run_id, some, lambda rows: rows.join(orders, "order_id", "left_anti").select(rows.columns)))
+            extra["replaced"] = json.dumps(names)
+            extra["fact_sales_rows"] = int(last["fact_sales_rows"]) - sum(row.replaced for row in old) + added
+            extra["max_sale_sk"] = int(last["max_sale_sk"]) + added
+            self.store.commit(run_id, ts, "refresh", run_dir, extra, based_on=base)
+            publish_view(self.mart())
+        finally:
+            self.store.abandon(run_id)
+
     def summary(self) -> DataFrame:
         """Row counts of the committed state (as recorded by its commit)."""
         runs = self._refreshes()

@@ -179,3 +179,34 @@ def test_undone_refresh_leaves_no_trace(spark, scratch, raw):
     wh.refresh(typed, RUN3)
     assert wh.fact().count() == 4
     assert wh.dims()["dim_customer"].where("customer_city = 'unknown'").isEmpty()
+
+
+def test_backfill_replaces_a_period_only(spark, scratch):
+    orders = [order("o1", purchase="2018-01-10 10:00:00"), order("o2", purchase="2018-02-10 10:00:00"), order("o3", purchase="2018-05-10 10:00:00"), order("o4", purchase="")]
+    lines = [item(f"o{n}", k) for n in (1, 2, 3, 4) for k in (1, 2)]
+    typed = lambda name, orders, lines: import_sources(spark, sources(spark, shop_orders=orders, order_items=lines), f"{scratch}/{name}") and latest_import(spark, f"{scratch}/{name}")
+    first = typed("first", orders, lines)
+    wh = Warehouse(spark, f"{scratch}/mart")
+    wh.refresh(first | {"shop_orders": first["shop_orders"].where("order_id = 'o1'")}, RUN1)  # a load of its own, replaced as a whole
+    wh.refresh(first, RUN2)
+    before = {(r.order_id, r.order_item_id): r for r in wh.fact().collect()}
+
+    # Corrected: o2 was bought in May, o3 in January, every price is 12, and item 2 is gone.
+    moved = [orders[0], order("o2", purchase="2018-05-01 10:00:00"), order("o3", purchase="2018-01-31 23:59:59"), orders[3]]
+    corrected = typed("second", moved, [item(f"o{n}", 1, price="12.00") for n in (1, 2, 3, 4)])
+    commit, wh.store.commit = wh.store.commit, lambda *a, **b: commit(*a, **b) if a[2] == "refresh" and a[0].count("backfill") == 0 and "amended" not in a[4] else 1 / 0
+    with pytest.raises(ZeroDivisionError):  # stopped before the facts are exchanged
+        wh.backfill(corrected, RUN3, "2018-01-01", "2018-02-28")
+    wh.store.commit = commit
+    assert {(r.order_id, r.order_item_id): r for r in wh.fact().collect()} == before
+
+    for _ in range(2):
+        wh.backfill(corrected, RUN3, "2018-01-01", "2018-02-28")
+        after = {(r.order_id, r.order_item_id): r for r in wh.fact().collect()}
+        assert {k: v for k, v in after.items() if k[0] == "o4"} == {k: v for k, v in before.items() if k[0] == "o4"}
+        assert {k: str(v.sale_amount) for k, v in after.items() if k[0] != "o4"} == {("o1", 1): "12.00", ("o2", 1): "12.00", ("o3", 1): "12.00"}
+        assert len({r.sale_sk for r in after.values()}) == len(after) == wh.fact().count() == 5
+        assert {r.table_name: r.rows for r in wh.summary().collect()}["fact_sales"] == 5
+    assert sorted((r.order_id, str(r.purchase_date)) for r in sales_wide(wh.mart()).where("order_id <> 'o4'").collect()) == [("o1", "2018-01-10"), ("o2", "2018-05-01"), ("o3", "2018-01-31")]
+    catalog.publish(spark, wh)
+    assert spark.newSession().table("datamart.sales_wide").count() == 5
