@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.storage import CommitConflict, VersionedStore, fingerprint, shared_dir
 from starmart.plans import analytics, approx, assortment, catalog, cities, dashboard, delivery_forecast, dimensions, facts, imports, insights
-from starmart.plans import postal_map, receivables, replay, reports, service, warehouse_checks
+from starmart.plans import postal_map, receivables, replay, reports, service, sharing, warehouse_checks
 from starmart.plans.dimension_table import DimensionTable
 from starmart.plans.warehouse import DIMENSION_SOURCE, Mart, Warehouse, publish_view, sales_wide as wide_view
 from starmart.schemas import (
@@ -336,6 +336,13 @@ def installment_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
     return receivables.installment_receivables(*(typed_table(spark, source_dir, name) for name in ("order_payments", "shop_orders")))
 
 
+def share_anonymous_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write a copy of the orders without ids and without small groups of buyers to a folder of its own; read it back."""
+    path = f"{scratch_dir(spark, 'shared')}/orders"
+    sharing.anonymous_orders(*(typed_table(spark, source_dir, name) for name in ("shop_orders", "order_items", "customers"))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def predict_delivery_days(spark: SparkSession, source_dir: str, since: str = "2018-07-01 00:00:00") -> DataFrame:
     """Predicted and actual delivery days of the orders since a day, learned from those delivered before it."""
     features = delivery_forecast.purchase_features(NeededSources(spark, source_dir))

@@ -45,14 +45,16 @@ def monthly_category_demand(items: DataFrame, orders: DataFrame, products: DataF
 def demand_forecast_by_category(
     items: DataFrame, orders: DataFrame, products: DataFrame, window: int = 12, horizon: int = 3
 ) -> DataFrame:
-    """Forecast monthly items per category for the ``horizon`` months after the latest sale month.
+    """Forecast monthly items per category for the ``horizon`` months after the last whole month.
 
-    Fits y = a + b*x over the last ``window`` months (x = 0 for the oldest),
+    A month is whole once orders reach its last day; a month under way would look like
+    a slump. Fits y = a + b*x over the last ``window`` months (x = 0 for the oldest),
     counting months without sales as zero, and clips forecasts at zero. Categories
     whose last sale is older keep their row, with a forecast of zero.
     """
     demand = monthly_category_demand(items, orders, products)
-    last = demand.agg(F.max("month_start")).first()[0]
+    day_after = F.date_add(F.max(F.to_date("order_purchase_timestamp")), 1)
+    last = orders.agg(F.add_months(F.trunc(day_after, "month"), -1)).first()[0]
     if last is None:
         return items.sparkSession.createDataFrame(
             [],
@@ -61,7 +63,7 @@ def demand_forecast_by_category(
         )
     first = F.add_months(F.lit(last), -(window - 1))
     x = F.months_between(F.col("month_start"), first).cast("double")
-    recent = demand.withColumn("x", x).withColumn("items", F.when(F.col("month_start") >= first, F.col("items")).otherwise(0))
+    recent = demand.withColumn("x", x).withColumn("items", F.when(F.col("month_start").between(first, F.lit(last)), F.col("items")).otherwise(0))
     n = float(window)
     sum_x = n * (n - 1) / 2.0
     sum_xx = (n - 1) * n * (2 * n - 1) / 6.0

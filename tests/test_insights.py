@@ -17,7 +17,8 @@ def test_forecast_matches_least_squares_with_empty_months_as_zero(spark):
     # Made-up history: category "a" sells 1, 0, 3 items in Jan-Mar 2018 (February empty).
     orders = [order("o1", purchase="2018-01-05 10:00:00"), order("o2", purchase="2018-03-05 10:00:00")]
     orders += [order("o3", purchase="2018-03-06 10:00:00"), order("o4", purchase="2018-03-07 10:00:00")]
-    items = [item(o, 1) for o in ("o1", "o2", "o3", "o4")]
+    items = [item(o, 1) for o in ("o1", "o2", "o3", "o4", "o5")]
+    orders.append(order("o5", purchase="2018-04-02 10:00:00"))  # April is under way, so it is forecast, not fitted
     t = _typed(spark, shop_orders=orders, order_items=items)
     got = demand_forecast_by_category(t["order_items"], t["shop_orders"], t["products"], window=3, horizon=2)
     rows = sorted(got.collect(), key=lambda r: (r.year, r.month))

@@ -12,7 +12,7 @@ import os
 import pytest
 
 from starmart import jobs
-from starmart.plans import analytics, assortment, cities, dashboard, dimensions, imports, postal_map, receivables, reports, service, warehouse
+from starmart.plans import analytics, assortment, cities, dashboard, dimensions, imports, postal_map, receivables, reports, service, sharing, warehouse
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
@@ -69,6 +69,7 @@ CASES = {
     "import_sources": imports.IMPORT_SOURCES_SQL,
     "validate_sources": analytics.VALIDATE_SOURCES_SQL,
     "standardize_city_names": cities.STANDARDIZE_CITY_NAMES_SQL,
+    "share_anonymous_orders": sharing.SHARE_ANONYMOUS_ORDERS_SQL,
     "complete_postal_map": postal_map.COMPLETE_POSTAL_MAP_SQL,
     "installment_receivables": receivables.INSTALLMENT_RECEIVABLES_SQL,
 }
