@@ -85,6 +85,7 @@ def replay_monthly(
             run_ts,
             sources_immutable=sources_immutable,
             source_versions=versions,
+            scans=typed,
         )
     return warehouse
 

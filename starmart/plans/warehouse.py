@@ -161,15 +161,17 @@ class Warehouse:
         on_table_written: Callable[[str], None] | None = None,
         sources_immutable: bool = False,
         source_versions: dict[str, str] | None = None,
+        scans: dict[str, DataFrame] | None = None,
     ) -> DataFrame:
         """Run one refresh at ``run_ts`` and commit it; returns per-table row counts.
 
         ``on_table_written`` is called with each warehouse table's name once it
         is written (progress reporting); an exception raised there stops the
         run before its commit, leaving the committed state untouched.
-        ``sources_immutable`` declares the typed tables plain scans of files
+        ``sources_immutable`` declares that the typed tables read only files
         that are never rewritten (a committed import), so staging records the
-        files instead of copying them. ``source_versions`` optionally names
+        files instead of copying them; if they are filtered, ``scans`` are the plain
+        scans behind them. ``source_versions`` optionally names
         each source's exact content (for example the import's run directory,
         plus any filter); a dimension whose source version and calendar match
         the previous run's cannot change and is kept without merging.
@@ -179,7 +181,7 @@ class Warehouse:
         run_id, run_dir = self.store.begin(ts, "refresh")
         notify = on_table_written or (lambda _name: None)
         try:
-            return self._refresh(run_id, run_dir, typed, ts, calendar_start, notify, sources_immutable, source_versions or {})
+            return self._refresh(run_id, run_dir, typed, ts, calendar_start, notify, (scans or typed) if sources_immutable else None, source_versions or {})
         finally:
             self.store.abandon(run_id)
 
@@ -191,12 +193,12 @@ class Warehouse:
         ts: str,
         calendar_start: str,
         notify: Callable[[str], None],
-        sources_immutable: bool,
+        scans: dict[str, DataFrame] | None,
         versions: dict[str, str],
     ) -> DataFrame:
         spark, base = self.spark, self.store.head()
 
-        staged = stage_sources(typed, f"{run_dir}/staging", by_reference=sources_immutable)
+        staged = stage_sources(typed, f"{run_dir}/staging", scans)
 
         previous = self.dims()
         last = self._refreshes()[-1].extra if previous else {}
@@ -373,20 +375,20 @@ class Warehouse:
         return self.spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def stage_sources(typed: dict[str, DataFrame], staging_dir: str, by_reference: bool = False) -> dict[str, DataFrame]:
+def stage_sources(typed: dict[str, DataFrame], staging_dir: str, scans: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Snapshot the typed sources for one run and return the snapshot.
 
     The run then reads only its own snapshot, so sources that change while it
     runs cannot mix two states into one refresh. By default each table is
-    copied (written side by side). With ``by_reference`` the sources must read
-    only files that are never rewritten (a committed import, possibly
-    filtered): such a plan is already a fixed snapshot, so the run records the
-    files it reads in ``<staging_dir>/manifest`` and uses the plans as they
-    are, copying no source data.
+    copied (written side by side). With ``scans`` the sources must read only
+    these plain scans of files that are never rewritten (a committed import),
+    possibly filtered: such a plan is already a fixed snapshot, so the run
+    records the scanned files in ``<staging_dir>/manifest`` and uses the plans
+    as they are, copying no source data.
     """
     spark = next(iter(typed.values())).sparkSession
-    if by_reference:
-        files = [typed[name].select(F.lit(name).alias("table_name"), F.input_file_name().alias("file")).distinct() for name in SOURCE_TABLES]
+    if scans:
+        files = [scans[name].select(F.lit(name).alias("table_name"), F.input_file_name().alias("file")).distinct() for name in SOURCE_TABLES]
         reduce(DataFrame.union, files).write.mode("overwrite").json(f"{staging_dir}/manifest")
         return {name: typed[name] for name in SOURCE_TABLES}
 
