@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.functions.columns import exact_mean_2dp
+from starmart.plans.imports import import_sources, latest_import
+from starmart.plans.replay import replay_monthly
+from starmart.plans.warehouse import Warehouse
 from starmart.schemas import SOURCE_TABLES
+from tests.sources import item, order, sources
 
 
 @pytest.fixture()
@@ -68,3 +72,14 @@ def test_means_are_rounded_once(spark):
     rows = [(Decimal("20101.00"), 20001), (Decimal("-1.01"), 2), (Decimal("1.01"), 2), (Decimal("5.00"), 0), (None, 3)]
     found = spark.createDataFrame(rows, "total decimal(22,2), n long").select(exact_mean_2dp(F.col("total"), F.col("n")).alias("m")).collect()
     assert [r.m for r in found] == [Decimal("1.00"), Decimal("-0.51"), Decimal("0.51"), None, None]
+
+
+def test_replay_of_a_committed_import(spark, scratch):
+    """Each month's refresh takes the filtered tables of the import as they are and stamps its own facts."""
+    orders = [order("o1", purchase="2018-05-07 10:00:00"), order("o2", purchase="2018-06-01 00:00:00"), order("o3", purchase="")]
+    import_sources(spark, sources(spark, shop_orders=orders, order_items=[item(o, 1) for o in ("o1", "o2", "o3")]), f"{scratch}/import")
+    typed = latest_import(spark, f"{scratch}/import")
+    warehouse = replay_monthly(typed, Warehouse(spark, f"{scratch}/mart"), sources_immutable=True, source_version="one")
+    assert {r.order_id: str(r.loaded_at) for r in warehouse.fact().collect()} == {
+        "o1": "2018-06-01 00:00:00", "o2": "2018-07-01 00:00:00", "o3": "2018-07-01 00:00:00",
+    }
