@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm import near_duplicates, secrets
+from starmart.llm import embedding_duplicates, near_duplicates, secrets
 from starmart.llm.decontamination import SeedIndex, benchmark_overlaps, text_overlaps
 from starmart.llm.embedding_duplicates import vector_links
 from starmart.llm.quality import BYTE_GROUPS, quality_scores, statistics_of
@@ -85,6 +85,22 @@ def test_vectors_of_each_length_are_linked(spark):
     assert found == {i: sum(cosine(a, b) for b in rows) - 1 for i, a in enumerate(rows)}
 
 
+def test_vectors_are_not_copied_to_every_table(spark, monkeypatch):
+    vectors = np.random.default_rng(11).normal(size=(3000, 32))
+    vectors[1] = vectors[0] + 0.01
+    copied, write = [], embedding_duplicates.stored
+
+    def noted(rows, name):
+        table = write(rows, name)
+        copied.extend([table.count()] if {"vector", "embedding"} & set(table.columns) else [])
+        return table
+
+    monkeypatch.setattr(embedding_duplicates, "stored", noted)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in vector_links(frame).where("n_links > 0").collect()} == {0: 1, 1: 1}
+    assert sum(copied) == len(vectors)
+
+
 def plain_statistics(text: str | None) -> list[float]:
     raw = (text or "").encode()
     words, lines = re.findall(rb"[^ \t\n\v\f\r]+", raw), re.findall(rb"[^\n]+", raw)
