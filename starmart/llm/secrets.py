@@ -1,15 +1,18 @@
 """Find secrets in texts: by three fixed patterns, and by a network that judges every long string.
 
 The patterns find keys behind a name (``assign``), access key ids (``access``) and
-long hexadecimal strings (``hex``). What they find in a bounded sample of the
-documents, and ordinary long words and numbers beside it, are the labelled findings that
-the network learns from. It then judges every candidate in its context: what the patterns
+long hexadecimal strings (``hex``). All that they find in the documents, and all
+ordinary long words and numbers beside it, are the labelled findings that the network
+learns from. It then judges every candidate in its context: what the patterns
 found, which stays whatever it says, and all other long strings, of which those it
 accepts are of kind ``learned``.
 """
 
 from __future__ import annotations
 
+import copy
+import itertools
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -31,6 +34,8 @@ KINDS = ("assign", "access", "hex", "learned")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 ORDINARY = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8})(?:[+/_=-]+|$))+")
 BEFORE, INSIDE = 24, 40
+#: Findings that one network of a training round learns from, about.
+PART = 50_000
 
 Span = tuple[int, int, str]
 JudgedSpan = tuple[int, int, str, float]
@@ -79,7 +84,7 @@ class SecretModel:
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
-    """Windows with label 1 around what the patterns find, and with label 0 around a harmless word and a harmless string with digits of each document."""
+    """Windows with label 1 around all that the patterns find, and with label 0 around all harmless words and numbers."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
@@ -89,11 +94,8 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
                 for start, end, kind in found:
                     windows.append(windows_of(text, value_start(text, start, kind), end)[0])
                     labels.append(1)
-                harmless = {}
-                for start, end in other_strings(text or "", found):
-                    if len(harmless) < 2 and ORDINARY.fullmatch(text, start, end):
-                        harmless.setdefault(any(c.isdigit() for c in text[start:end]), (start, end))
-                windows += [windows_of(text, *span)[0] for span in harmless.values()]
+                harmless = [span for span in other_strings(text or "", found) if ORDINARY.fullmatch(text, *span)]
+                windows += [windows_of(text, *span)[0] for span in harmless]
                 labels += [0] * len(harmless)
             order = [zlib.crc32(w.encode()) for w in windows]
             yield pa.record_batch([pa.array(windows, pa.string()), pa.array(labels, pa.int32()), pa.array(order, pa.int64())], ["window", "label", "nth"])
@@ -101,35 +103,81 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(label, "window string, label int, nth long")
 
 
-def fit_secrets(findings: DataFrame, max_findings: int = 6_000, recall: float = 0.99) -> SecretModel:
-    """Train on at most ``max_findings`` findings of each label, drawn evenly by a hash.
+def fit_secrets(findings: DataFrame, recall: float = 0.99, rounds: int = 12) -> SecretModel:
+    """Train on all findings but a fifth, which is kept apart.
 
-    A fifth is kept apart. Its log-odds are calibrated by logistic regression, and the
-    threshold is the highest that still accepts the share ``recall`` of its secrets.
-    Without findings of both labels nothing is accepted.
+    In each round every part of the findings goes on from the same weights, and the mean of
+    what the parts have learned, by their size, is the next round's start. Training ends when
+    the loss of the findings kept apart hardly falls any more. Their log-odds are calibrated
+    by logistic regression, and the threshold is the highest that still accepts the share
+    ``recall`` of their secrets. Without findings of both labels nothing is accepted.
     """
     findings = stored(findings, "findings")
-    draw = [findings.where(F.col("label") == label).orderBy("nth", "window").limit(max_findings) for label in (0, 1)]
-    rows = draw[0].union(draw[1]).toPandas().sort_values(["nth", "window"])
-    labels = rows["label"].to_numpy(float)
-    apart = rows["nth"].to_numpy() % 5 == 0
-    if min(np.bincount(labels[~apart].astype(int), minlength=2).min(), np.bincount(labels[apart].astype(int), minlength=2).min()) == 0:
+    kinds = {(row["apart"], row["label"]): row["count"] for row in findings.groupBy((F.col("nth") % 5 == 0).alias("apart"), "label").count().collect()}
+    if len(kinds) < 4:
         return SecretModel(None)
-    codes = encode_windows(rows["window"].tolist(), BEFORE + INSIDE)
-    bare = codes.copy()
-    bare[:, :BEFORE] = 0  # so that a secret is known without the words before it
-    network = CharacterNetwork(BEFORE)
-    network.fit(np.concatenate([codes[~apart], bare[~apart]]), np.tile(labels[~apart], 2))
-    odds, truth = network.log_odds(codes[apart]), labels[apart]
+    parts = math.ceil(sum(kinds.values()) / PART)
+    findings = findings.withColumn("part", (F.floor(F.col("nth") / 5) % parts).cast("int"))
+    findings = stored(findings.repartitionByRange(parts, "part").sortWithinPartitions("part", "nth", "window", "label"), "findings")
+    network, best = CharacterNetwork(BEFORE), None
+    for number in range(rounds):
+        network = trained(network, findings.where("nth % 5 <> 0"), number)
+        odds, counts = odds_of(network, findings.where("nth % 5 = 0"))
+        loss = (counts * np.logaddexp(0, np.outer([1, -1], odds))).sum(1) @ (0.5 / counts.sum(1))
+        done = best is not None and loss > best[0] - 0.001
+        if best is None or loss < best[0]:
+            best = loss, network, odds, counts
+        if done:
+            break
+    _, network, odds, counts = best
     slope, shift = 1.0, 0.0
     for _ in range(200):
-        error = 1 / (1 + np.exp(-(slope * odds + shift))) - truth
-        slope, shift = max(0.01, slope - 0.05 * (error * odds).mean()), shift - 0.5 * error.mean()
+        error = counts.sum(0) / (1 + np.exp(-(slope * odds + shift))) - counts[1]
+        slope, shift = max(0.01, slope - 0.05 * (error * odds).sum() / counts.sum()), shift - 0.5 * error.sum() / counts.sum()
     model = SecretModel(network, slope=float(slope), shift=float(shift))
-    model.threshold = float(np.quantile(model.calibrated(odds[truth == 1]), 1 - recall, method="lower"))
+    accepted = counts[1][::-1].cumsum()[::-1] >= recall * counts[1].sum()
+    model.threshold = float(model.calibrated(odds[accepted].max()))
     return model
 
 
+def trained(network: CharacterNetwork, findings: DataFrame, number: int) -> CharacterNetwork:
+    """The network after one more round: the mean of the weights that the parts reach from its own."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((part, window, label) for batch in batches for part, window, label in zip(*(batch[c].to_pylist() for c in ("part", "window", "label")), strict=True))
+        for part, group in itertools.groupby(rows, key=lambda row: row[0]):
+            _, windows, labels = zip(*group, strict=True)
+            codes = encode_windows(list(windows), BEFORE + INSIDE)
+            bare = codes.copy()
+            bare[:, :BEFORE] = 0  # so that a secret is known without the words before it
+            own = copy.deepcopy(network)
+            own.fit(np.concatenate([codes, bare]), np.tile(np.array(labels, float), 2), max(1, 20_000 // len(codes)), 0.004 / (1 + number) ** 0.5, seed=number * 1_000_003 + part)
+            values = np.concatenate([w.ravel() for w in own.weights.values()])
+            yield pa.record_batch([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values * len(codes)), pa.array(np.full(len(values), len(codes)))], ["place", "total", "n"])
+
+    learned = findings.select("part", "window", "label").mapInArrow(learn, "place int, total double, n long")
+    exact = F.sum(F.col("total").cast("decimal(28,12)")).cast("double")  # the same in any order
+    values = np.array([row[1] for row in learned.groupBy("place").agg(exact / F.sum("n")).orderBy("place").collect()])  # one row for each weight
+    result = copy.deepcopy(network)
+    sizes = np.cumsum([w.size for w in network.weights.values()])[:-1]
+    result.weights = {key: part.reshape(w.shape) for (key, w), part in zip(network.weights.items(), np.split(values, sizes), strict=True)}
+    return result
+
+
+def odds_of(network: CharacterNetwork, findings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds rounded down to hundredths, ascending, and how many findings of label 0 and 1 have each."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odds = network.log_odds(encode_windows(batch["window"].to_pylist(), BEFORE + INSIDE))
+            yield pa.record_batch([pa.array(np.floor(np.clip(odds, -50, 50) * 100).astype(np.int32)), batch["label"]], ["odds", "label"])
+
+    judged = findings.select("window", "label").mapInArrow(judge, "odds int, label int").groupBy("odds")
+    found = judged.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).orderBy("odds").collect()  # 10,001 rows at most
+    odds, *counts = np.array(found, float).T
+    return odds / 100, np.array(counts)
+
+
 def other_strings(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
     """Start and end of the long strings that touch none of the spans, which come ordered by start."""
     at = reach = 0
