@@ -174,6 +174,31 @@ def test_secret_threshold_keeps_its_recall(spark):
     assert (model.probability(apart) >= model.threshold).mean() >= 0.9
 
 
+def test_all_findings_train_the_network(spark, monkeypatch):
+    """Findings and their parts are made up; every one must reach the network, in training or apart."""
+    monkeypatch.setattr(secrets, "PART", 500)
+    seen = spark.sparkContext.accumulator(0)
+    encode = secrets.encode_windows
+
+    def noted(windows, size):
+        seen.add(len(windows))
+        return encode(windows, size)
+
+    monkeypatch.setattr(secrets, "encode_windows", noted)
+    random = np.random.default_rng(12)
+    rows = [("\0" * secrets.BEFORE + "".join(random.choice(list("XYZ019" if label else "abcdefgh"), 20)), label, i) for i in range(6500) for label in (0, 1)]
+    model = secrets.fit_secrets(spark.createDataFrame(rows, "window string, label int, nth long"), rounds=1)
+    assert seen.value == len(rows)
+    chance = model.probability([[w] for w, *_ in rows[:200]])
+    assert ((chance >= model.threshold) == [label for _, label, _ in rows[:200]]).mean() > 0.95
+
+
+def test_harmless_strings_are_all_labelled(spark):
+    text = "internationally responsibilities acknowledgement 2024-01-31/12 2025-01-31/12 token = abcDEF0123456789"  # made up
+    found = secrets.labelled_findings(spark.createDataFrame([(text,)], "text string")).groupBy("label").count().collect()
+    assert {r["label"]: r["count"] for r in found} == {0: 5, 1: 1}
+
+
 def test_redaction_without_a_length_column(spark):
     docs = spark.createDataFrame([(1, "token = abcDEF0123456789"), (2, None)], "doc_id long, text string")
     assert sorted(map(tuple, secrets.redact(docs).collect())) == [(1, "[SECRET]"), (2, None)]
