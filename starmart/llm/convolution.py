@@ -11,8 +11,8 @@ WIDTH = 5
 def encode_windows(windows: list[str], size: int) -> np.ndarray:
     """Character numbers of equally long windows; shorter ones are padded at the end."""
     raw = "".join(w.ljust(size, "\0")[:size] for w in windows).encode("utf-32-le")
-    codes = np.frombuffer(raw, "<u4").reshape(-1, size).astype(np.int64)
-    return np.where(codes == 0, 0, np.where((codes >= 32) & (codes < 127), codes - 30, 1))
+    codes = np.frombuffer(raw, "<u4").reshape(-1, size)
+    return np.where(codes == 0, 0, np.where((codes >= 32) & (codes < 127), codes - 30, 1)).astype(np.uint8)
 
 
 class CharacterNetwork:
@@ -31,17 +31,17 @@ class CharacterNetwork:
 
     def _forward(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
-        letters = w["letters"][codes]
-        spans = np.lib.stride_tricks.sliding_window_view(letters, WIDTH, 1).transpose(0, 1, 3, 2).reshape(len(codes), -1, len(w["filters"]))
-        answers = spans @ w["filters"] + w["shift"]
-        sides = answers[:, : self.split], answers[:, self.split :]
-        tops = [side.argmax(1) for side in sides]
-        pooled = np.concatenate([np.take_along_axis(side, top[:, None], 1)[:, 0] for side, top in zip(sides, tops, strict=True)], 1)
-        active = np.maximum(pooled, 0)
-        return spans, tops, active, active @ w["output"] + w["bias"]
+        rows, places = len(codes), codes.shape[1] - WIDTH + 1
+        letters = w["letters"].T.astype(np.float32).take(codes, 1)
+        spans = np.stack([letters[:, :, at : at + places] for at in range(WIDTH)])  # each filter then reads along a text
+        answers = (w["filters"].T.astype(np.float32) @ spans.reshape(len(w["filters"]), -1)).reshape(-1, rows, places)
+        tops = np.stack([answers[:, :, : self.split].argmax(2), answers[:, :, self.split :].argmax(2) + self.split])
+        pooled = np.take_along_axis(answers[None], tops[..., None], 3)[..., 0] + w["shift"][:, None]
+        active = np.maximum(pooled, 0).reshape(-1, rows)
+        return tops, active, w["output"] @ active + w["bias"]
 
     def log_odds(self, codes: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.zeros(0), *(self._forward(codes[a : a + 2048])[3] for a in range(0, len(codes), 2048))])
+        return np.concatenate([np.zeros(0), *(self._forward(codes[a : a + 128])[2] for a in range(0, len(codes), 128))])
 
     def fit(self, codes: np.ndarray, labels: np.ndarray, rounds: int = 12, rate: float = 0.004, batch: int = 128, seed: int = 2) -> None:
         """Adam on the logistic loss."""
@@ -60,16 +60,18 @@ class CharacterNetwork:
 
     def _slopes(self, codes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        spans, tops, active, odds = self._forward(codes)
+        tops, active, odds = self._forward(codes)
         error = (1 / (1 + np.exp(-odds)) - labels) / len(codes)
-        back = error[:, None] * w["output"] * (active > 0)
-        filters, count = len(w["shift"]), np.arange(len(codes))[:, None]
-        slopes = {"output": active.T @ error, "bias": error.sum(keepdims=True), "filters": np.zeros_like(w["filters"]), "letters": np.zeros_like(w["letters"])}
-        slopes["shift"] = back[:, :filters].sum(0) + back[:, filters:].sum(0)
-        for side, top in enumerate(tops):
-            place = top + side * self.split
-            part = back[:, side * filters : (side + 1) * filters]
-            slopes["filters"] += np.einsum("nf,nfw->wf", part, spans[count, place])
-            into = (part[:, :, None] * w["filters"].T).reshape(len(codes), filters, WIDTH, -1)
-            np.add.at(slopes["letters"], codes[count[:, :, None], place[:, :, None] + np.arange(WIDTH)], into)
-        return slopes
+        back = (w["output"][:, None] * error * (active > 0)).reshape(tops.shape)
+        # What each filter is to change at each of its places for each letter: the slopes of filters and letters follow from it.
+        filters = len(w["shift"])
+        read = codes[np.arange(len(codes))[:, None], tops[..., None] + np.arange(WIDTH)]
+        cells = (np.arange(filters)[:, None, None] * WIDTH + np.arange(WIDTH)) * LETTERS + read
+        change = np.bincount(cells.ravel(), np.repeat(back.ravel(), WIDTH), filters * WIDTH * LETTERS).reshape(filters, WIDTH, LETTERS)
+        return {
+            "output": active @ error,
+            "bias": error.sum(keepdims=True),
+            "shift": back.sum((0, 2)),
+            "filters": (change @ w["letters"]).reshape(filters, -1).T,
+            "letters": change.reshape(-1, LETTERS).T @ w["filters"].reshape(WIDTH, -1, filters).transpose(2, 0, 1).reshape(filters * WIDTH, -1),
+        }

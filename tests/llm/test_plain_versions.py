@@ -8,12 +8,14 @@ import math
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from starmart.llm import embedding_duplicates, near_duplicates, secrets
+from starmart.llm.convolution import CharacterNetwork, encode_windows
 from starmart.llm.decontamination import SeedIndex, benchmark_overlaps, text_overlaps
 from starmart.llm.embedding_duplicates import vector_links
 from starmart.llm.quality import BYTE_GROUPS, quality_scores, statistics_of
@@ -174,6 +176,25 @@ def test_secret_threshold_keeps_its_recall(spark):
     assert (model.probability(apart) >= model.threshold).mean() >= 0.9
 
 
+def test_slopes_of_the_network_are_those_of_its_loss():
+    random = np.random.default_rng(3)
+    codes = encode_windows(["".join(map(chr, row)) for row in random.integers(32, 127, (50, 20))], 20)
+    assert codes.itemsize == 1  # a part of the findings is held by every task
+    labels = random.integers(0, 2, 50).astype(float)
+    network = CharacterNetwork(8)
+    network.weights["shift"] += 0.1
+    loss = lambda: np.logaddexp(0, np.where(labels == 1, -1, 1) * network.log_odds(codes)).mean()
+    for key, slopes in network._slopes(codes, labels).items():
+        way = random.normal(size=slopes.shape)
+        way /= np.linalg.norm(way)
+        network.weights[key] += 1e-3 * way
+        above = loss()
+        network.weights[key] -= 2e-3 * way
+        measured = (above - loss()) / 2e-3
+        network.weights[key] += 1e-3 * way
+        assert measured == pytest.approx((slopes * way).sum(), rel=0.02, abs=2e-4)
+
+
 def test_all_findings_train_the_network(spark, monkeypatch):
     """Findings and their parts are made up; every one must reach the network, in training or apart."""
     monkeypatch.setattr(secrets, "PART", 500)
