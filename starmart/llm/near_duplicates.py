@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import components
 from starmart.llm.hashing import MULTIPLIER, blocks, mix, span_hashes, text_buffer
-from starmart.llm.storage import small, stored, table
+from starmart.llm.storage import briefly_stored, small, stored, table
 
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER = np.arange(256, dtype=np.uint8)
@@ -313,16 +313,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())], ["doc_id", "shingles"])
 
     # Shuffled at any size: the ids grow with the corpus, so they are no side to broadcast.
-    sets = stored(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi").mapInArrow(gather, "doc_id long, shingles binary"), "sets")
-    member = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    confirm = lambda some: some.select("a", "b").join(member("a"), "a").join(member("b"), "b").mapInArrow(compare, "a long, b long")
-
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a"))
-    links = stored(confirm(best), "confirmed")
-    grouped = components(links)
-    place = lambda name: grouped.select(F.col("node").alias(name), F.col("component").alias(f"in_{name}"))
-    apart = pairs.join(place("a"), "a", "left").join(place("b"), "b", "left").where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b"))
-    links = stored(links.union(confirm(apart.join(best, ["a", "b"], "left_anti"))), "confirmed")
+    sets = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi").mapInArrow(gather, "doc_id long, shingles binary")
+    with briefly_stored(sets, "sets") as sets:  # larger than the texts
+        member = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
+        confirm = lambda some: some.select("a", "b").join(member("a"), "a").join(member("b"), "b").mapInArrow(compare, "a long, b long")
+
+        best = pairs.groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a"))
+        links = stored(confirm(best), "confirmed")
+        grouped = components(links)
+        place = lambda name: grouped.select(F.col("node").alias(name), F.col("component").alias(f"in_{name}"))
+        apart = pairs.join(place("a"), "a", "left").join(place("b"), "b", "left").where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b"))
+        links = stored(links.union(confirm(apart.join(best, ["a", "b"], "left_anti"))), "confirmed")
     grouped = components(links.union(region_links(docs, nodes, components(links))))
 
     found = nodes.join(grouped, nodes.doc_id == grouped.node, "left").select("print", F.coalesce("component", "doc_id").alias("component_id"))

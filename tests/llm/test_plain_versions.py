@@ -75,6 +75,21 @@ def test_one_outsider_does_not_multiply_its_region(spark, monkeypatch):
     assert {r["count"] for r in cells if r.doc_id == 40} == {11}
 
 
+def test_shingle_sets_are_deleted_before_regions_are_compared(spark, monkeypatch):
+    words = [f"w{n}" for n in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[1:])), (3, "alone")], "doc_id long, text string")
+    left, compare = [], near_duplicates.region_links
+
+    def look(*tables):
+        folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        left.extend(Path(folder.removeprefix("file:")).glob("sets-*"))
+        return compare(*tables)
+
+    monkeypatch.setattr(near_duplicates, "region_links", look)
+    assert sorted(near_duplicates.near_duplicate_groups(docs).select("doc_id", "component_id").collect()) == [(1, 1), (2, 1), (3, 3)]
+    assert not left
+
+
 def test_vectors_of_each_length_are_linked(spark):
     random = np.random.default_rng(9)
     rows = []
